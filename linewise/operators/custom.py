@@ -141,7 +141,11 @@ class MergeableAggregate:
         state_names = [f.name for f in state_fields]
         result_names = [f.name for f in result_fields]
         partial_schema = T.StructType(key_fields + state_fields)
-        final_schema = T.StructType(key_fields + result_fields)
+        # Arrow turns a pandas NaN into null; floating results travel with a
+        # NaN flag so a NaN result (such as the mean of an empty state) stays NaN.
+        floating = [f.name for f in result_fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
+        flags = [T.StructField(f"_nan_{n}", T.BooleanType()) for n in floating]
+        final_schema = T.StructType(key_fields + result_fields + flags)
 
         create, add, merge, extract = self.create, self.add, self.merge, self.extract
         flush_keys = self.flush_keys
@@ -172,11 +176,26 @@ class MergeableAggregate:
             partial_states = [dict(zip(state_names, row)) for row in parts[state_names].itertuples(index=False)]
             final = reduce(merge, partial_states, create())
             result = extract(final)
-            return pd.DataFrame([[*key, *(result[n] for n in result_names)]], columns=key_list + result_names)
+            values = [result[n] for n in result_names]
+            nan_flags = [result[n] is not None and result[n] != result[n] for n in floating]
+            return pd.DataFrame(
+                [[*key, *values, *nan_flags]], columns=key_list + result_names + [f"_nan_{n}" for n in floating]
+            )
 
         partial = source.mapInPandas(fold_partitions, partial_schema)
         merged = partial.groupBy(*key_list).applyInPandas(merge_group, final_schema)
-        return merged.drop("_global") if not keys else merged
+        restored = merged.select(
+            *keys,
+            *[
+                F.when(F.col(f"_nan_{n}"), F.lit(float("nan")).cast(merged.schema[n].dataType))
+                .otherwise(F.col(n))
+                .alias(n)
+                if n in floating
+                else F.col(n)
+                for n in result_names
+            ],
+        )
+        return restored
 
 
 def _mean_create() -> dict:
