@@ -44,20 +44,36 @@ def stripped(line: Column | str, sep: str = ",") -> Column:
 def field_count(line: Column | str, sep: str = ",") -> Column:
     """Number of fields of ``line`` under Java split semantics, as an int.
 
-    Counted from separator occurrences, so no array is built.  Null stays null.
+    Null stays null.  Prefer :func:`has_fields` when only a minimum matters:
+    it stops scanning at the last separator it needs.
     """
     _check_sep(sep)
     line = _col(line)
     body = stripped(line, sep)
-    n_seps = F.length(body) - F.length(F.replace(body, F.lit(sep), F.lit("")))
     return (
         F.when(line == "", F.lit(1))
         .when(body == "", F.lit(0))
-        .otherwise(n_seps + 1)
+        .otherwise(F.size(F.split(body, re.escape(sep), -1)))
         .cast("int")
     )
 
 
+def has_fields(line: Column | str, k: int, sep: str = ",") -> Column:
+    """Whether ``line`` has at least ``k`` fields (Java split semantics).
+
+    Looks only as far as the ``k - 1``-th separator and compares byte
+    lengths of string slices, so long lines are not scanned to the end.
+    """
+    _check_sep(sep)
+    line = _col(line)
+    body = stripped(line, sep)
+    if k <= 0:
+        return line.isNotNull()
+    if k == 1:
+        return (line == "") | (body != "")
+    return F.octet_length(F.substring_index(body, sep, k - 1)) < F.octet_length(body)
+
+
 def split_fields(line: Column | str, sep: str = ",") -> Column:
     """All fields of ``line`` as ``array<string>`` under Java split semantics."""
     _check_sep(sep)
@@ -69,16 +85,21 @@ def split_fields(line: Column | str, sep: str = ",") -> Column:
     )
 
 
-def field_at(line: Column | str, position: int, sep: str = ",", n_fields: Column | None = None) -> Column:
+def field_at(line: Column | str, position: int, sep: str = ",", checked: bool = False) -> Column:
     """Field ``position`` (0-based) of ``line``, or null when the line is shorter.
 
-    ``n_fields`` may pass an already computed :func:`field_count` to avoid
-    computing it twice.  Uses ``split_part`` (literal separator, no regex).
+    The field is cut out with ``substring_index``, which scans the line only
+    up to the separator after the field; nothing else of the line is split.
+    ``checked`` says the caller already kept only lines long enough, so the
+    length guard is left out.
     """
     _check_sep(sep)
-    line = _col(line)
-    n = field_count(line, sep) if n_fields is None else n_fields
-    return F.when(n > position, F.split_part(stripped(line, sep), F.lit(sep), F.lit(position + 1)))
+    body = stripped(line, sep)
+    piece = F.substring_index(F.substring_index(body, sep, position + 1), sep, -1)
+    if position == 0:
+        # the first field needs only one cut
+        piece = F.substring_index(body, sep, 1)
+    return piece if checked else F.when(has_fields(line, position + 1, sep), piece)
 
 
 def prefix_before(line: Column | str, sep: str = ",") -> Column:

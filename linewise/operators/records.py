@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linewise.functions.text import field_at, field_count, java_trim, split_fields, token_count
+from linewise.functions.text import field_at, field_count, has_fields, java_trim, split_fields, token_count
 
 SHORT_RECORD_POLICIES = ("fail", "drop", "null")
 
@@ -34,19 +34,16 @@ def with_field_count(df: DataFrame, line: str = "value", sep: str = ",", out: st
     return df.withColumn(out, field_count(line, sep))
 
 
-def require_fields(df: DataFrame, min_fields: int, n_fields: str = "n_fields", line: str = "value") -> DataFrame:
-    """Fail the job on any row with fewer than ``min_fields`` fields.
+def require_fields(df: DataFrame, ok: Column, line: str = "value", min_fields: int | None = None) -> DataFrame:
+    """Fail the job on any row where ``ok`` is false; other rows pass unchanged.
 
-    The check is a filter over every row that raises on a short record, so
-    it runs in the same scan as the rest of the job and cannot be pruned away
-    by column pruning; rows that pass are unchanged.
+    The check is a filter over every row that raises on a bad record, so it
+    runs in the same scan as the rest of the job and cannot be pruned away
+    by column pruning.
     """
-    short = F.col(n_fields) < min_fields
-    message = F.concat(
-        F.lit(f"record with fewer than {min_fields} fields: "),
-        F.coalesce(F.col(line), F.lit("<null>")),
-    )
-    return df.where(F.when(short, F.raise_error(message)).otherwise(F.lit(True)))
+    what = f"fewer than {min_fields} fields" if min_fields is not None else "a failed check"
+    message = F.concat(F.lit(f"record with {what}: "), F.coalesce(F.col(line), F.lit("<null>")))
+    return df.where(F.when(~ok, F.raise_error(message)).otherwise(F.lit(True)))
 
 
 def project_fields(
@@ -65,13 +62,15 @@ def project_fields(
     if policy not in SHORT_RECORD_POLICIES:
         raise ValueError(f"policy must be one of {SHORT_RECORD_POLICIES}")
     need = max(positions.values()) + 1
-    staged = df.withColumn("_n", field_count(line, sep))
+    long_enough = has_fields(line, need, sep)
+    staged = df
     if policy == "fail":
-        staged = require_fields(staged, need, "_n", line)
+        staged = require_fields(df, long_enough, line, need)
     elif policy == "drop":
-        staged = staged.where(F.col("_n") >= need)
+        staged = df.where(long_enough)
+    checked = policy != "null"
     cols = [F.col(k) for k in keep]
-    cols += [field_at(line, pos, sep, F.col("_n")).alias(name) for name, pos in positions.items()]
+    cols += [field_at(line, pos, sep, checked).alias(name) for name, pos in positions.items()]
     return staged.select(*cols)
 
 

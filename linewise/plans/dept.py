@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.functions.render import joined_key, key_value_line
-from linewise.functions.text import field_at, field_count, java_trim
+from linewise.functions.text import field_at, field_count, has_fields, java_trim
 from linewise.operators.aggregates import count_per_key, group_by_key
 from linewise.operators.observe import line_metrics, report, tap_observe
 from linewise.operators.records import require_fields
@@ -41,29 +41,34 @@ BRANCH_LABELS = ("Accounts", "HR")
 QUARANTINE_COLUMNS = ("line_id", "source_file", "line_no", "value")
 
 
+def long_enough(line: str = "value"):
+    """Whether a line has at least four fields."""
+    return has_fields(line, MIN_FIELDS)
+
+
 def with_fields(lines: DataFrame, policy: str = "fail", line: str = "value") -> DataFrame:
-    """Add ``_n`` (field count) and apply the short-line ``policy``.
+    """Apply the short-line ``policy`` to ``lines``.
 
     ``fail`` raises on the first short line, ``drop`` removes short lines and
     ``keep`` leaves them in.
     """
-    staged = lines.withColumn("_n", field_count(line))
     if policy == "fail":
-        return require_fields(staged, MIN_FIELDS, "_n", line)
+        return require_fields(lines, long_enough(line), line, MIN_FIELDS)
     if policy == "drop":
-        return staged.where(F.col("_n") >= MIN_FIELDS)
+        return lines.where(long_enough(line))
     if policy == "keep":
-        return staged
+        return lines
     raise ValueError("policy must be 'fail', 'drop' or 'keep'")
 
 
-def _field(i: int, line: str = "value"):
-    return field_at(line, i, n_fields=F.col("_n"))
+def _field(i: int, line: str = "value", checked: bool = True):
+    """Field ``i``; ``checked`` when short lines are already gone."""
+    return field_at(line, i, checked=checked and i < MIN_FIELDS)
 
 
 def short_lines(lines: DataFrame, columns: Sequence[str] = QUARANTINE_COLUMNS) -> DataFrame:
     """Lines with fewer than four fields, with the chosen columns."""
-    return with_fields(lines, "keep").where(F.col("_n") < MIN_FIELDS).select(*columns)
+    return lines.where(~long_enough()).select(*columns)
 
 
 def name_counts_job(lines: DataFrame, policy: str = "fail", department: str = ACCOUNTS) -> DataFrame:
@@ -105,17 +110,18 @@ def label_counts_job(
 def daily_counts_job(lines: DataFrame) -> DataFrame:
     """label, day, n: lines per trimmed department and field 4 as stored."""
     keyed = with_fields(lines, "drop").select(
-        java_trim(_field(3)).alias("label"), _field(4).alias("day")
+        java_trim(_field(3)).alias("label"), _field(4, checked=False).alias("day")
     )
     return count_per_key(keyed, ["label", "day"])
 
 
 def records_job(lines: DataFrame) -> DataFrame:
     """line_id, the first five fields by name (null where missing) and n_fields."""
-    staged = with_fields(lines, "keep")
     names = ["field_0", "name", "field_2", "department", "field_4"]
-    return staged.select(
-        "line_id", *[_field(i).alias(n) for i, n in enumerate(names)], F.col("_n").alias("n_fields")
+    return lines.select(
+        "line_id",
+        *[_field(i, checked=False).alias(n) for i, n in enumerate(names)],
+        field_count("value").alias("n_fields"),
     )
 
 
@@ -154,10 +160,9 @@ def name_line_lists_job(lines: DataFrame) -> DataFrame:
 
 def file_line_counts_job(lines: DataFrame) -> DataFrame:
     """Per source_file: loaded_at, n_lines, n_empty, n_short and n_accounts."""
-    staged = with_fields(lines, "keep")
-    short = F.col("_n") < MIN_FIELDS
+    short = ~long_enough()
     accounts = (~short) & (_field(3) == ACCOUNTS)
-    return staged.groupBy("source_file").agg(
+    return lines.groupBy("source_file").agg(
         F.max("loaded_at").alias("loaded_at"),
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(F.col("value") == "").alias("n_empty"),
@@ -213,8 +218,7 @@ def dept_branch_counts_lenient(spark: SparkSession, base_dir: str, out_dir: str
 def dept_short_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every line with fewer than four fields, with its field count."""
     lines = _lines(spark, base_dir, QUARANTINE_COLUMNS)
-    staged = with_fields(lines, "keep").where(F.col("_n") < MIN_FIELDS)
-    return staged.select(*QUARANTINE_COLUMNS, F.col("_n").alias("n_fields"))
+    return short_lines(lines).withColumn("n_fields", field_count("value"))
 
 
 def dept_label_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -34,8 +34,8 @@ TABLE_SCHEMA = "name string, n bigint, last_loaded_at timestamp_ntz"
 def batch_counts(lines: DataFrame, department: str = ACCOUNTS) -> DataFrame:
     """name, n, last_loaded_at of one batch of lines (short lines skipped)."""
     staged = with_fields(lines, "drop")
-    kept = staged.where(field_at("value", 3, n_fields=F.col("_n")) == department).select(
-        field_at("value", 1, n_fields=F.col("_n")).alias("name"), "loaded_at"
+    kept = staged.where(field_at("value", 3, checked=True) == department).select(
+        field_at("value", 1, checked=True).alias("name"), "loaded_at"
     )
     return kept.groupBy("name").agg(
         F.count(F.lit(1)).alias("n"), F.max("loaded_at").alias("last_loaded_at")

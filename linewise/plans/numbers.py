@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linewise.functions.text import field_at, field_count, prefix_before
+from linewise.functions.text import field_at, has_fields, prefix_before
 from linewise.operators.aggregates import count_per_key, fold_values, sum_global
 from linewise.sources.tables import read_table
 
@@ -47,11 +47,9 @@ def subject_line_counts_job(lines: DataFrame) -> DataFrame:
 
 def subject_score_means_job(lines: DataFrame) -> DataFrame:
     """subject, n, mean over lines whose field 1 is a whole number."""
-    n = field_count("value")
-    staged = lines.withColumn("_n", n)
-    score = field_at("value", 1, n_fields=F.col("_n"))
-    counted = staged.where((F.col("_n") >= 2) & score.rlike(WHOLE_NUMBER)).select(
-        field_at("value", 0, n_fields=F.col("_n")).alias("subject"),
+    score = field_at("value", 1, checked=True)
+    counted = lines.where(has_fields("value", 2) & score.rlike(WHOLE_NUMBER)).select(
+        field_at("value", 0, checked=True).alias("subject"),
         score.cast("double").alias("score"),
     )
     return counted.groupBy("subject").agg(
