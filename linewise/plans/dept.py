@@ -158,6 +158,28 @@ def name_line_lists_job(lines: DataFrame) -> DataFrame:
     return lists.withColumn("n", F.size("line_ids").cast("bigint"))
 
 
+CHUNK_BITS = 16
+
+
+def name_line_chunks_job(lines: DataFrame, chunk_bits: int = CHUNK_BITS) -> DataFrame:
+    """label, name, chunk, line_ids (ascending), n: the line ids per (label, name) in pages.
+
+    Page ``chunk`` holds the ids in ``[chunk << chunk_bits, (chunk + 1) << chunk_bits)``,
+    so no row holds more than ``2 ** chunk_bits`` ids however hot a name is,
+    and the pages are gathered and sorted in parallel.
+    """
+    keyed = with_fields(lines, "drop").select(
+        java_trim(_field(3)).alias("label"),
+        _field(1).alias("name"),
+        F.shiftright(F.col("line_id"), chunk_bits).alias("chunk"),
+        "line_id",
+    )
+    pages = keyed.groupBy("label", "name", "chunk").agg(
+        F.array_sort(F.collect_list("line_id")).alias("line_ids")
+    )
+    return pages.withColumn("n", F.size("line_ids").cast("bigint"))
+
+
 def file_line_counts_job(lines: DataFrame) -> DataFrame:
     """Per source_file: loaded_at, n_lines, n_empty, n_short and n_accounts."""
     short = ~long_enough()
@@ -251,6 +273,11 @@ def dept_name_line_lists(spark: SparkSession, base_dir: str) -> DataFrame:
     return name_line_lists_job(_lines(spark, base_dir, ("line_id", "value")))
 
 
+def dept_name_line_chunks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sorted line ids per (trimmed label, name) in bounded id-range pages."""
+    return name_line_chunks_job(_lines(spark, base_dir, ("line_id", "value")))
+
+
 def dept_file_line_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load report per department file."""
     return file_line_counts_job(_lines(spark, base_dir, ("source_file", "loaded_at", "value")))

@@ -28,6 +28,7 @@ CASES = [
     (dept.dept_accounts_lines, "accounts_lines"),
     (dept.dept_trimmed_lines, "trimmed_branch_lines"),
     (dept.dept_name_line_lists, "line_ids_per_label_name"),
+    (dept.dept_name_line_chunks, "line_id_pages_per_label_name"),
     (dept.dept_file_line_counts, "file_load_report"),
     (dept.dept_lines_observed, "observed_lines"),
     (dept.dept_daily_counts, "label_day_counts"),
