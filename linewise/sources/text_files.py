@@ -12,9 +12,10 @@ one row per split:
 2. aggregate to one row per split: its first id and its line count;
 3. a window over the splits of each file turns the counts into the number of
    lines before each split;
-4. join that split table back (it is small; adaptive execution broadcasts it
-   when its measured size allows, and keeps a shuffle join otherwise) and add
-   the position within the split.
+4. join that split table back and add the position within the split.  The
+   split table has one row per input split - the same count the driver
+   already plans tasks for - so it is broadcast after its row count is
+   checked against a bound, and joined with a shuffle beyond it.
 
 Lines end at a line feed only.  A carriage return just before the line feed is
 dropped, other carriage returns stay part of the line.
@@ -40,11 +41,21 @@ def read_lines(spark: SparkSession, path: str, strip_cr: bool = False) -> DataFr
     return raw.select(strip_final_cr("value").alias("value")) if strip_cr else raw
 
 
+# Largest number of splits whose offset table is broadcast: one row per
+# input split (file path and three longs), about 150 bytes each, so this
+# bounds the broadcast near 150 MB, reached only around 128 TB of input at
+# 128 MB splits.  Beyond it the line rows are shuffled to the split table.
+MAX_BROADCAST_SPLITS = 1_000_000
+
+
 def number_lines(tagged: DataFrame) -> DataFrame:
     """Add ``line_no`` to lines tagged with ``_file``, ``_block`` and ``_rid``.
 
     ``_rid`` must be consecutive within each (``_file``, ``_block``) split, in
     file order, as ``monotonically_increasing_id`` is inside one scan task.
+    The split table is computed once and checkpointed to the session's shared
+    checkpoint folder (it is one row per split), then broadcast when its row
+    count is within ``MAX_BROADCAST_SPLITS``.
     """
     splits = tagged.groupBy("_file", "_block").agg(
         F.min("_rid").alias("_first_rid"), F.count(F.lit(1)).alias("_n")
@@ -52,8 +63,14 @@ def number_lines(tagged: DataFrame) -> DataFrame:
     before = Window.partitionBy("_file").orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    return tagged.join(splits.drop("_n"), ["_file", "_block"]).withColumn(
+    splits = (
+        splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+        .drop("_n")
+        .checkpoint(eager=True)
+    )
+    if splits.count() <= MAX_BROADCAST_SPLITS:
+        splits = F.broadcast(splits)
+    return tagged.join(splits, ["_file", "_block"]).withColumn(
         "line_no", F.col("_offset") + (F.col("_rid") - F.col("_first_rid")) + 1
     )
 
