@@ -21,9 +21,9 @@ partial row per task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.functions.render import joined_key, key_value_line
@@ -209,12 +209,43 @@ def dept_name_counts(spark: SparkSession, base_dir: str, out_dir: str | None = N
     return publish(name_counts_job(_lines(spark, base_dir), "fail"), out, "line", "shards")
 
 
+def counts_with_quarantine(lines: DataFrame, keys: Mapping[str, Column], keep: Column, out_dir: str) -> DataFrame:
+    """Count kept lines per key and set short lines aside, in one scan.
+
+    Every line is either short (fewer than four fields) or judged by
+    ``keep``.  Short lines carry their own columns, kept lines only their
+    keys; one aggregation counts both (a short line is its own group, since
+    its line_id is unique) and one write, partitioned by kind, stores the
+    counts under ``routed/_kind=count`` and the quarantine under
+    ``routed/_kind=short``.  Returns the stored counts (keys and n).
+    """
+    short = ~long_enough()
+    tagged = lines.where(short | keep).select(
+        F.when(short, F.lit("short")).otherwise(F.lit("count")).alias("_kind"),
+        *[F.when(~short, expr).alias(name) for name, expr in keys.items()],
+        *[F.when(short, F.col(c)).alias(c) for c in QUARANTINE_COLUMNS],
+    )
+    routed = tagged.groupBy("_kind", *keys, *QUARANTINE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    routed.write.partitionBy("_kind").mode("errorifexists").parquet(f"{out_dir}/routed")
+    return read_routed(lines.sparkSession, out_dir, "count").select(*keys, "n")
+
+
+def read_routed(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
+    """One kind (``count`` or ``short``) of the rows stored by :func:`counts_with_quarantine`."""
+    return spark.read.parquet(f"{out_dir}/routed").where(F.col("_kind") == kind).drop("_kind")
+
+
+def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The short lines a lenient job set aside."""
+    return read_routed(spark, out_dir, "short").select(*QUARANTINE_COLUMNS)
+
+
 def dept_name_counts_lenient(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Per-name count of exact-Accounts lines; short lines go to ``quarantine``."""
+    """Per-name count of exact-Accounts lines; short lines go to the quarantine, in one scan."""
     out = out_dir or fresh_dir(spark, "dept_name_counts_lenient")
     lines = _lines(spark, base_dir, QUARANTINE_COLUMNS)
-    write_table(short_lines(lines), f"{out}/quarantine")
-    return publish(name_counts_job(lines, "drop"), out, "line", "shards")
+    counts = counts_with_quarantine(lines, {"name": _field(1)}, _field(3) == ACCOUNTS, out)
+    return publish(counts.withColumn("line", key_value_line("name", "n")), out, "line", "shards")
 
 
 def dept_pair_counts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -230,11 +261,15 @@ def dept_branch_counts(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 
 def dept_branch_counts_lenient(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Accounts and HR branch counts; short lines go to ``quarantine``; one ``.txt`` file."""
+    """Accounts and HR branch counts and the quarantine in one scan; one ``.txt`` file of lines."""
     out = out_dir or fresh_dir(spark, "dept_branch_counts_lenient")
     lines = _lines(spark, base_dir, QUARANTINE_COLUMNS)
-    write_table(short_lines(lines), f"{out}/quarantine")
-    return publish(label_counts_job(lines, "drop"), out, "line", "single")
+    label = java_trim(_field(3))
+    counts = counts_with_quarantine(
+        lines, {"label": label, "name": _field(1)}, label.isin(list(BRANCH_LABELS)), out
+    )
+    line = key_value_line(joined_key("label", "name", ", "), "n")
+    return publish(counts.withColumn("line", line), out, "line", "single")
 
 
 def dept_short_lines(spark: SparkSession, base_dir: str) -> DataFrame:

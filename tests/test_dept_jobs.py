@@ -138,3 +138,15 @@ def test_file_line_counts(spark):
     f0, f1 = got["f0.txt"], got["f1.txt"]
     assert (f0.n_lines, f0.n_empty, f0.n_short, f0.n_accounts) == (3, 1, 1, 2)
     assert (f1.n_lines, f1.n_empty, f1.n_short, f1.n_accounts) == (2, 0, 2, 0)
+
+
+def test_lenient_counts_and_quarantine_in_one_pass(spark, out_dir):
+    df = lines_frame(spark, EDGE_LINES + SHORT_LINES)
+    counts = dept.counts_with_quarantine(
+        df, {"name": dept.field_at("value", 1, checked=True)},
+        dept.field_at("value", 3, checked=True) == "Accounts", out_dir,
+    )
+    assert Counter((r.name, r.n) for r in counts.collect()) == Counter([("Ada", 3), (" Ada", 1), ("", 1)])
+    quarantined = dept.read_quarantine(spark, out_dir).collect()
+    assert sorted(r.value for r in quarantined) == sorted(SHORT_LINES)
+    assert sorted(r.line_id for r in quarantined) == list(range(len(EDGE_LINES), len(EDGE_LINES) + 4))
