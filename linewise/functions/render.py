@@ -25,7 +25,7 @@ def _col(c: Column | str) -> Column:
 
 
 def key_value_line(key: Column | str, value: Column | str) -> Column:
-    """``key: value``, the reference report format."""
+    """``key: value``, the report line format."""
     return F.concat(_col(key), F.lit(": "), _col(value).cast("string"))
 
 

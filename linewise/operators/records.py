@@ -105,3 +105,27 @@ def flat_map_tokens(df: DataFrame, line: str = "value", sep: str = " ", keep: tu
 def with_token_count(df: DataFrame, line: str = "value", sep: str = " ", out: str = "n_tokens") -> DataFrame:
     """Add the number of ``sep``-separated tokens of ``line``."""
     return df.withColumn(out, token_count(line, sep))
+
+
+def map_elements(df: DataFrame, exprs: Mapping[str, Column], keep: tuple[str, ...] = ()) -> DataFrame:
+    """One output row per input row: ``keep`` columns plus ``exprs`` under their names."""
+    return df.select(*keep, *[expr.alias(name) for name, expr in exprs.items()])
+
+
+def explode_map_entries(
+    df: DataFrame, map_col: str, key: str = "entry_key", value: str = "values", keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """One row per entry of map column ``map_col``, as ``key`` and ``value`` columns."""
+    return df.select(*keep, F.explode(map_col).alias(key, value))
+
+
+def gather_map_entries(
+    df: DataFrame, group_keys: tuple[str, ...], key: str, value: str, name: str = "entries"
+) -> DataFrame:
+    """One map per group from its (``key``, ``value``) rows; keys must be unique per group.
+
+    Each group's map is built in one task, so use it for small groups (a
+    handful of entries per map), not for grouping a table by a hot key.
+    """
+    pairs = F.collect_list(F.struct(F.col(key), F.col(value)))
+    return df.groupBy(*group_keys).agg(F.map_from_entries(pairs).alias(name))

@@ -80,7 +80,7 @@ def folder(request, data_dir):
 
 
 @pytest.mark.parametrize("job, sql_name", CASES, ids=[c[1] + ":" + c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, folder, job, sql_name):
+def test_job_matches_sql(spark, folder, job, sql_name):
     df = job(spark, folder)
     cols, expected = duck_rows(folder, load(sql_name))
     assert df.columns == cols

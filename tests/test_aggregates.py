@@ -160,3 +160,19 @@ def test_observe_reports_without_second_read(spark, out_dir):
     observed, observation = tap_observe(df, "probe", line_metrics())
     assert sorted(r.line_id for r in observed.collect()) == [1, 2, 3]
     assert dict(observation.get) == {"rows": 3, "empty_lines": 1, "max_length": 3}
+
+
+def test_map_entries_round_trip(spark, data_dir):
+    import os
+
+    from linewise.operators.records import explode_map_entries, gather_map_entries
+    from linewise.sources.tables import read_table
+
+    entries = read_table(spark, os.path.join(data_dir, "sf0.001"), "int_lists", ["map_id", "entry_key", "values"])
+    maps = gather_map_entries(entries, ("map_id",), "entry_key", "values")
+    back = explode_map_entries(maps, "entries", keep=("map_id",))
+
+    def as_rows(df):
+        return Counter((r.map_id, r.entry_key, None if r["values"] is None else tuple(r["values"])) for r in df.collect())
+
+    assert as_rows(back) == as_rows(entries)

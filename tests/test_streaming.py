@@ -1,4 +1,4 @@
-"""Streaming jobs: files land in rounds, the job restarts after each round.
+"""Streaming jobs: files land in waves, the job restarts after each wave.
 
 The final results must equal the batch jobs over all rows, with no loss and
 no double counting however often the job is restarted.
@@ -18,38 +18,38 @@ from linewise.sources.tables import SCHEMAS
 from linewise.streaming import jobs as streams
 from linewise.streaming.results import AdditiveTable
 
-# Invented department lines, odd ones included, in three arrival rounds.
-DEPT_ROUNDS = [
+# Invented department lines, odd ones included, in three arrival waves.
+DEPT_WAVES = [
     ["1,Ada,x,Accounts,1-01-2024", "2,Bo,x,HR", "", "3,Ada,x, Accounts"],
     ["4,Ada,x,Accounts", "4,Ada,x,Accounts", ",,,", "5,Cy,x,HR\t", "6,,x,Accounts"],
     ["7,Di,x,accounts", "8,Bo,x,HR,2-01-2024", "a,b,c,"],
 ]
-TEXT_ROUNDS = [["a b", "", "   "], ["a  b c", " x", "a\tb"], ["Zeka. zeka", "a b"]]
-READING_ROUNDS = [[("s1", 1.0), ("s2", None)], [("s1", 3.0), ("s1", 3.0)], [("s3", 10.0), ("s2", None)]]
+TEXT_WAVES = [["a b", "", "   "], ["a  b c", " x", "a\tb"], ["Zeka. zeka", "a b"]]
+READING_WAVES = [[("s1", 1.0), ("s2", None)], [("s1", 3.0), ("s1", 3.0)], [("s3", 10.0), ("s2", None)]]
 
 
-def line_rows(rounds):
+def line_rows(waves):
     rows, line_id = [], 0
-    for r, values in enumerate(rounds):
+    for r, values in enumerate(waves):
         for i, v in enumerate(values):
             rows.append((line_id, f"file{r}.txt", i + 1, dt.datetime(2024, 1, 1 + r), v))
             line_id += 1
     return rows
 
 
-def run_rounds(spark, root, table, row_rounds, start, **kwargs):
+def run_waves(spark, root, table, row_waves, start, **kwargs):
     landing, state = f"{root}/landing", f"{root}/state"
-    for rows in row_rounds:
+    for rows in row_waves:
         spark.createDataFrame(rows, SCHEMAS[table]).coalesce(1).write.mode("append").parquet(landing)
         streams.run_to_end(start(spark, landing, state, **kwargs))
     streams.run_to_end(start(spark, landing, state, **kwargs))
     return state
 
 
-def split_line_rounds(rounds):
-    rows = line_rows(rounds)
+def split_line_waves(waves):
+    rows = line_rows(waves)
     out, at = [], 0
-    for values in rounds:
+    for values in waves:
         out.append(rows[at : at + len(values)])
         at += len(values)
     return out, rows
@@ -60,60 +60,60 @@ def bag(df, cols):
 
 
 def test_name_and_branch_count_streams(spark, out_dir):
-    per_round, all_rows = split_line_rounds(DEPT_ROUNDS)
+    per_wave, all_rows = split_line_waves(DEPT_WAVES)
     batch = spark.createDataFrame(all_rows, SCHEMAS["dept_lines"])
-    state = run_rounds(spark, f"{out_dir}/names", "dept_lines", per_round, streams.start_name_counts)
+    state = run_waves(spark, f"{out_dir}/names", "dept_lines", per_wave, streams.start_name_counts)
     got = streams.name_counts_result(spark, state)
     assert bag(got, ["name", "n", "line"]) == bag(dept.name_counts_job(batch, "drop"), ["name", "n", "line"])
     quarantined = Counter(r.value for r in streams.quarantine_result(spark, state).collect())
     assert quarantined == Counter(["", ",,,", "a,b,c,"])
-    state = run_rounds(spark, f"{out_dir}/branches", "dept_lines", per_round, streams.start_branch_counts)
+    state = run_waves(spark, f"{out_dir}/branches", "dept_lines", per_wave, streams.start_branch_counts)
     got = streams.branch_counts_result(spark, state)
     cols = ["label", "name", "n", "line"]
     assert bag(got, cols) == bag(dept.label_counts_job(batch, "drop"), cols)
 
 
 def test_token_streams(spark, out_dir):
-    per_round, all_rows = split_line_rounds(TEXT_ROUNDS)
+    per_wave, all_rows = split_line_waves(TEXT_WAVES)
     batch = spark.createDataFrame(all_rows, SCHEMAS["text_lines"])
-    state = run_rounds(spark, f"{out_dir}/total", "text_lines", per_round, streams.start_token_count)
+    state = run_waves(spark, f"{out_dir}/total", "text_lines", per_wave, streams.start_token_count)
     (row,) = streams.token_count_result(spark, state).collect()
     (want,) = tokens.total_token_count_job(batch).collect()
     assert (row.n_tokens, row.line) == (want.n_tokens, want.line) == (14, "14")
-    state = run_rounds(spark, f"{out_dir}/freq", "text_lines", per_round, streams.start_token_frequencies)
+    state = run_waves(spark, f"{out_dir}/freq", "text_lines", per_wave, streams.start_token_frequencies)
     got = bag(streams.token_frequencies_result(spark, state), ["token", "n"])
     assert got == bag(tokens.token_frequencies_job(batch), ["token", "n"])
 
 
 def test_reading_streams(spark, out_dir):
-    per_round = []
-    for r, values in enumerate(READING_ROUNDS):
+    per_wave = []
+    for r, values in enumerate(READING_WAVES):
         t = dt.datetime(2024, 1, 1 + r)
-        per_round.append([(i, s, t, t, v) for i, (s, v) in enumerate(values)])
-    batch = spark.createDataFrame([row for rows in per_round for row in rows], SCHEMAS["readings"])
-    state = run_rounds(spark, f"{out_dir}/mean", "readings", per_round, streams.start_mean)
+        per_wave.append([(i, s, t, t, v) for i, (s, v) in enumerate(values)])
+    batch = spark.createDataFrame([row for rows in per_wave for row in rows], SCHEMAS["readings"])
+    state = run_waves(spark, f"{out_dir}/mean", "readings", per_wave, streams.start_mean)
     (row,) = streams.mean_result(spark, state).collect()
     (want,) = readings.mean_report_job(batch).collect()
     assert row.mean == pytest.approx(want.mean) and row.line == "Average: 4.25"
-    state = run_rounds(spark, f"{out_dir}/series", "readings", per_round, streams.start_series_means)
+    state = run_waves(spark, f"{out_dir}/series", "readings", per_wave, streams.start_series_means)
     got = {r.series: (r.n, r.mean) for r in streams.series_means_result(spark, state).collect()}
     assert got["s1"] == (3, pytest.approx(7 / 3)) and got["s3"] == (1, 10.0)
     assert got["s2"][0] == 0 and math.isnan(got["s2"][1])
 
 
 def test_line_export_and_file_ingest_streams(spark, out_dir):
-    per_round, all_rows = split_line_rounds(TEXT_ROUNDS)
+    per_wave, all_rows = split_line_waves(TEXT_WAVES)
     target = f"{out_dir}/export"
 
     def start(spark_, landing, state):
         return streams.start_line_export(spark_, landing, state, target)
 
-    run_rounds(spark, f"{out_dir}/exp", "text_lines", per_round, start)
+    run_waves(spark, f"{out_dir}/exp", "text_lines", per_wave, start)
     got = Counter(r.line for r in streams.line_export_result(spark, target).collect())
-    assert got == Counter(v for values in TEXT_ROUNDS for v in values)
+    assert got == Counter(v for values in TEXT_WAVES for v in values)
 
     landing, state = f"{out_dir}/files", f"{out_dir}/ingest"
-    for r, values in enumerate(DEPT_ROUNDS):
+    for r, values in enumerate(DEPT_WAVES):
         lines = spark.createDataFrame([(v,) for v in values], "value string").coalesce(1)
         lines.write.mode("append").text(f"{landing}-staging-{r}")
         staged = spark.read.text(f"{landing}-staging-{r}").inputFiles()
@@ -122,11 +122,11 @@ def test_line_export_and_file_ingest_streams(spark, out_dir):
             src = jvm.org.apache.hadoop.fs.Path(path)
             fs = src.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
             fs.mkdirs(jvm.org.apache.hadoop.fs.Path(landing))
-            fs.rename(src, jvm.org.apache.hadoop.fs.Path(f"{landing}/round{r}.txt"))
+            fs.rename(src, jvm.org.apache.hadoop.fs.Path(f"{landing}/wave{r}.txt"))
         streams.run_to_end(streams.start_file_ingest(spark, landing, state))
     streams.run_to_end(streams.start_file_ingest(spark, landing, state))
     got = {(r.source_file, r.line_no): r.value for r in streams.file_ingest_result(spark, state).collect()}
-    want = {(f"round{r}.txt", i + 1): v for r, values in enumerate(DEPT_ROUNDS) for i, v in enumerate(values)}
+    want = {(f"wave{r}.txt", i + 1): v for r, values in enumerate(DEPT_WAVES) for i, v in enumerate(values)}
     assert got == want
 
 
