@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.functions.render import list_text, number_text
+from linewise.operators.records import map_elements
 from linewise.plans.publish import publish
 from linewise.sources.paths import fresh_dir
 from linewise.sources.tables import read_table
@@ -57,9 +58,8 @@ def export_lines_single(spark: SparkSession, base_dir: str, out_dir: str | None
 def export_score_lines(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raw ``subject,score`` strings through an identity step into one ``.txt`` file."""
     out = out_dir or fresh_dir(spark, "export_score_lines")
-    lines = read_table(spark, base_dir, "score_lines", ["value"]).select(
-        F.col("value").alias("line")
-    )
+    raw = read_table(spark, base_dir, "score_lines", ["value"])
+    lines = map_elements(raw, {"line": F.col("value")})
     return export_lines(lines, "line", out, single=True)
 
 

@@ -49,10 +49,14 @@ def token_frequencies_job(lines: DataFrame, line: str = "value") -> DataFrame:
 
 
 def file_token_counts_job(lines: DataFrame) -> DataFrame:
-    """source_file, n_lines, n_tokens per file."""
-    return lines.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.sum(token_count("value").cast("bigint")).alias("n_tokens"),
+    """source_file, n_lines, n_tokens per file: a constant one and the token count per line, summed per file."""
+    per_line = lines.select(
+        "source_file",
+        F.lit(1).cast("bigint").alias("one"),
+        token_count("value").cast("bigint").alias("tokens"),
+    )
+    return per_line.groupBy("source_file").agg(
+        F.sum("one").alias("n_lines"), F.sum("tokens").alias("n_tokens")
     )
 
 
