@@ -10,7 +10,10 @@ restarts; Structured Streaming's checkpoint decides which batch comes next
 and which input files belong to it.
 
 The current result is the sum of the deltas per key: one shuffle over rows
-that are already aggregated per batch.
+that are already aggregated per batch.  A table without keys (a global
+total) also stores its running total after every batch, in
+``totals/batch_id=<id>``: the previous stored total plus the batch's
+partial, one row, equally idempotent.
 """
 
 from __future__ import annotations
@@ -46,11 +49,44 @@ class AdditiveTable:
     def deltas(self) -> str:
         return f"{self.path}/deltas"
 
+    @property
+    def totals(self) -> str:
+        return f"{self.path}/totals"
+
     def write_batch(self, partial: DataFrame, batch_id: int) -> None:
         """Store the partial states of micro-batch ``batch_id`` (idempotent)."""
         partial.select(*self.keys, *self.states).write.mode("overwrite").parquet(
             f"{self.deltas}/batch_id={batch_id}"
         )
+        if not self.keys:
+            self._write_total(partial.sparkSession, batch_id)
+
+    def _previous_total(self, spark: SparkSession, batch_id: int) -> str | None:
+        jvm = spark.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(self.totals)
+        fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(folder):
+            return None
+        earlier = []
+        for status in fs.listStatus(folder):
+            name = status.getPath().getName()
+            if name.startswith("batch_id=") and name[len("batch_id="):].isdigit():
+                n = int(name[len("batch_id="):])
+                if n < batch_id:
+                    earlier.append(n)
+        return f"{self.totals}/batch_id={max(earlier)}" if earlier else None
+
+    def _write_total(self, spark: SparkSession, batch_id: int) -> None:
+        this = spark.read.parquet(f"{self.deltas}/batch_id={batch_id}")
+        previous = self._previous_total(spark, batch_id)
+        rows = this if previous is None else this.unionByName(spark.read.parquet(previous))
+        total = rows.agg(*[F.sum(s).alias(s) for s in self.states])
+        total.coalesce(1).write.mode("overwrite").parquet(f"{self.totals}/batch_id={batch_id}")
+
+    def running_total(self, spark: SparkSession) -> DataFrame | None:
+        """The stored total after the latest batch (tables without keys only)."""
+        latest = self._previous_total(spark, 1 << 62)
+        return None if latest is None else spark.read.parquet(latest)
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """The summed states per key; ``schema`` types the rows before any batch.

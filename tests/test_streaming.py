@@ -80,6 +80,8 @@ def test_token_streams(spark, out_dir):
     (row,) = streams.token_count_result(spark, state).collect()
     (want,) = tokens.total_token_count_job(batch).collect()
     assert (row.n_tokens, row.line) == (want.n_tokens, want.line) == (14, "14")
+    stored = AdditiveTable(f"{state}/sums", [], ["n_tokens"]).running_total(spark).collect()
+    assert [r.n_tokens for r in stored] == [14]
     state = run_waves(spark, f"{out_dir}/freq", "text_lines", per_wave, streams.start_token_frequencies)
     got = bag(streams.token_frequencies_result(spark, state), ["token", "n"])
     assert got == bag(tokens.token_frequencies_job(batch), ["token", "n"])
