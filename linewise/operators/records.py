@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linewise.functions.text import field_at, field_count, has_fields, java_trim, split_fields, token_count
+from linewise.functions.text import field_at, field_count, has_fields, java_trim, split_fields, token_count, tokens
 
 SHORT_RECORD_POLICIES = ("fail", "drop", "null")
 
@@ -97,8 +97,6 @@ def map_constant(df: DataFrame, value: int = 1, name: str = "one") -> DataFrame:
 
 def flat_map_tokens(df: DataFrame, line: str = "value", sep: str = " ", keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per token of ``line``: ``keep`` columns, ``position`` and ``token``."""
-    from linewise.functions.text import tokens
-
     return df.select(*keep, F.posexplode(tokens(line, sep)).alias("position", "token"))
 
 

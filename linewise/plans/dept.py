@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.functions.render import joined_key, key_value_line
-from linewise.functions.text import field_at, field_count, has_fields, java_trim
+from linewise.functions.text import field_at, field_count, has_fields, java_trim, split_fields
 from linewise.operators.aggregates import count_per_key, group_by_key
 from linewise.operators.observe import line_metrics, report, tap_observe
 from linewise.operators.records import require_fields
@@ -127,8 +127,6 @@ def records_job(lines: DataFrame) -> DataFrame:
 
 def field_rows_job(lines: DataFrame) -> DataFrame:
     """line_id, position, field: one row per field of every line."""
-    from linewise.functions.text import split_fields
-
     return lines.select(
         "line_id", F.posexplode(split_fields("value")).alias("position", "field")
     )

@@ -27,8 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linewise.functions.render import joined_key, key_value_line
-from linewise.functions.text import token_count, tokens
+from linewise.functions.render import double_text, joined_key, key_value_line
+from linewise.functions.text import strip_final_cr
 from linewise.plans.dept import (
     ACCOUNTS,
     BRANCH_LABELS,
@@ -38,10 +38,9 @@ from linewise.plans.dept import (
     short_lines,
 )
 from linewise.plans.readings import AVERAGE_LABEL
+from linewise.plans.tokens import token_frequencies_job, total_token_count_job
 from linewise.sources.tables import SCHEMAS
 from linewise.sources.text_files import TEXT_SCHEMA, number_lines
-from linewise.functions.render import double_text
-from linewise.functions.text import strip_final_cr
 from linewise.streaming.results import AdditiveTable, path_exists
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -153,8 +152,7 @@ def start_token_count(
     table = AdditiveTable(f"{state_dir}/sums", [], ["n_tokens"])
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        partial = batch.agg(F.coalesce(F.sum(token_count("value").cast("bigint")), F.lit(0)).alias("n_tokens"))
-        table.write_batch(partial, batch_id)
+        table.write_batch(total_token_count_job(batch).select("n_tokens"), batch_id)
 
     stream = table_stream(spark, landing, "text_lines", max_files)
     return _start(stream, per_batch, state_dir, trigger, "token_count")
@@ -175,8 +173,7 @@ def start_token_frequencies(
     table = AdditiveTable(f"{state_dir}/counts", ["token"], ["n"])
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        exploded = batch.select(F.explode(tokens("value")).alias("token"))
-        table.write_batch(exploded.groupBy("token").agg(F.count(F.lit(1)).alias("n")), batch_id)
+        table.write_batch(token_frequencies_job(batch), batch_id)
 
     stream = table_stream(spark, landing, "text_lines", max_files)
     return _start(stream, per_batch, state_dir, trigger, "token_frequencies")
@@ -187,7 +184,8 @@ def token_frequencies_result(spark: SparkSession, state_dir: str) -> DataFrame:
     return AdditiveTable(f"{state_dir}/counts", ["token"], ["n"]).read(spark, "token string, n bigint")
 
 
-def _sum_count(values: DataFrame) -> list:
+def _sum_count() -> list:
+    """Partial state of a mean: sum and count of the non-null values."""
     v = F.col("value")
     return [F.coalesce(F.sum(v), F.lit(0.0)).alias("total"), F.count(v).alias("count")]
 
@@ -199,7 +197,7 @@ def start_mean(
     table = AdditiveTable(f"{state_dir}/sums", [], ["total", "count"])
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(batch.agg(*_sum_count(batch)), batch_id)
+        table.write_batch(batch.agg(*_sum_count()), batch_id)
 
     stream = table_stream(spark, landing, "readings", max_files)
     return _start(stream, per_batch, state_dir, trigger, "mean")
@@ -223,7 +221,7 @@ def start_series_means(
     table = AdditiveTable(f"{state_dir}/sums", ["series"], ["total", "count"])
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(batch.groupBy("series").agg(*_sum_count(batch)), batch_id)
+        table.write_batch(batch.groupBy("series").agg(*_sum_count()), batch_id)
 
     stream = table_stream(spark, landing, "readings", max_files)
     return _start(stream, per_batch, state_dir, trigger, "series_means")
