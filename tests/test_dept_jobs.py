@@ -150,3 +150,29 @@ def test_lenient_counts_and_quarantine_in_one_pass(spark, out_dir):
     quarantined = dept.read_quarantine(spark, out_dir).collect()
     assert sorted(r.value for r in quarantined) == sorted(SHORT_LINES)
     assert sorted(r.line_id for r in quarantined) == list(range(len(EDGE_LINES), len(EDGE_LINES) + 4))
+
+
+def _table_folder(spark, folder, values):
+    lines_frame(spark, values).write.parquet(f"{folder}/dept_lines.parquet")
+    return folder
+
+
+def test_strict_query_commits_nothing(spark, out_dir):
+    import os
+
+    base = _table_folder(spark, f"{out_dir}/in", EDGE_LINES + ["a,b"])
+    target = f"{out_dir}/out"
+    with pytest.raises(Exception, match="fewer than 4 fields"):
+        dept.dept_name_counts(spark, base, target)
+    local = target[len("file:"):] if target.startswith("file:") else target
+    committed = [f for _, _, files in os.walk(local) for f in files if f.endswith(".parquet") or f == "_SUCCESS"]
+    assert committed == []
+    assert not os.path.exists(os.path.join(local, "text"))
+
+
+def test_command_line_runs_a_job(spark, out_dir, capsys):
+    from linewise.__main__ import main
+
+    base = _table_folder(spark, f"{out_dir}/in", EDGE_LINES)
+    assert main(["run", "dept_label_counts", base, "--show", "5"]) == 0
+    assert "Accounts" in capsys.readouterr().out
