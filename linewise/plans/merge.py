@@ -6,12 +6,14 @@ the stored table: a new name is inserted, an existing name gets the batch
 count added, and ``last_loaded_at`` keeps the latest arrival time of a
 counted line.
 
-The table is stored as numbered versions (``versions/v=<k>``) plus a ledger
-of merged batches (marker files).  A merge writes version ``k + 1`` from version ``k`` and
-the batch, and only then records the batch in the ledger; the ledger names
-the current version.  A merge that dies half way leaves an unreferenced
-version that the next attempt overwrites, and a batch already in the ledger
-is skipped, so merging the same batch twice changes nothing.
+The table is stored as numbered versions (``versions/v=<k>/attempt=<id>``)
+plus a ledger of merged batches (marker files).  A merge writes version
+``k + 1`` from version ``k`` and the batch into a new attempt folder, and
+only then records the batch, with that attempt, in the ledger; the ledger
+names the current version.  A merge that dies half way leaves an attempt no
+ledger entry names, which readers never see, and a batch already in the
+ledger is skipped, so merging the same batch twice changes nothing.
+Nothing is overwritten or deleted.
 
 The merge is an upsert written as one aggregation: the current rows and the
 batch counts (one row per name in the batch) are unioned and summed per
@@ -27,8 +29,10 @@ from pyspark.sql import functions as F
 
 from linewise.functions.text import field_at
 from linewise.plans.dept import ACCOUNTS, short_lines, with_fields
+from linewise.sources.attempts import ATTEMPT, new_attempt_id, write_attempt
 
 TABLE_SCHEMA = "name string, n bigint, last_loaded_at timestamp_ntz"
+QUARANTINE_SCHEMA = "line_id bigint, source_file string, line_no bigint, value string"
 
 
 def batch_counts(lines: DataFrame, department: str = ACCOUNTS) -> DataFrame:
@@ -46,8 +50,8 @@ class CountTable:
     """Stored per-name counts with a ledger of merged batches.
 
     The ledger is a folder of empty marker files named
-    ``<version>.<batch>``; listing it is a metadata call, so checking and
-    recording a batch costs no Spark job.
+    ``<version>.<attempt>.<batch>``; listing it is a metadata call, so
+    checking and recording a batch costs no Spark job.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -59,16 +63,16 @@ class CountTable:
         hpath = jvm.org.apache.hadoop.fs.Path(path)
         return hpath, hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def ledger(self) -> list[tuple[int, str]]:
-        """(version, batch) of every merged batch."""
+    def ledger(self) -> list[tuple[int, str, str]]:
+        """(version, attempt, batch) of every merged batch, oldest first."""
         folder, fs = self._fs(f"{self.path}/ledger")
         if not fs.exists(folder):
             return []
         entries = []
         for status in fs.listStatus(folder):
-            version, _, batch = status.getPath().getName().partition(".")
-            if version.isdigit():
-                entries.append((int(version), batch))
+            parts = status.getPath().getName().split(".", 2)
+            if len(parts) == 3 and parts[0].isdigit():
+                entries.append((int(parts[0]), parts[1], parts[2]))
         return sorted(entries)
 
     def current_version(self) -> int | None:
@@ -76,23 +80,25 @@ class CountTable:
         return entries[-1][0] if entries else None
 
     def merged(self, batch: str) -> bool:
-        return any(b == _safe(batch) for _, b in self.ledger())
+        return any(b == _safe(batch) for _, _, b in self.ledger())
 
     def read(self) -> DataFrame:
-        version = self.current_version()
-        if version is None:
+        entries = self.ledger()
+        if not entries:
             return self.spark.createDataFrame([], TABLE_SCHEMA)
-        return self.spark.read.parquet(f"{self.path}/versions/v={version}")
+        version, attempt, _ = entries[-1]
+        return self.spark.read.schema(TABLE_SCHEMA).parquet(
+            f"{self.path}/versions/v={version}/{ATTEMPT}{attempt}"
+        )
 
     def merge(self, lines: DataFrame, batch: str, department: str = ACCOUNTS) -> bool:
         """Merge one batch of lines; returns False when ``batch`` was merged before."""
         entries = self.ledger()
-        if any(b == _safe(batch) for _, b in entries):
+        if any(b == _safe(batch) for _, _, b in entries):
             return False
         new_version = entries[-1][0] + 1 if entries else 0
-        short_lines(lines).write.mode("overwrite").parquet(
-            f"{self.path}/quarantine/batch={_safe(batch)}"
-        )
+        attempt = new_attempt_id()
+        write_attempt(short_lines(lines), f"{self.path}/quarantine/batch={_safe(batch)}", attempt)
         incoming = batch_counts(lines, department)
         merged = (
             self.read()
@@ -103,13 +109,19 @@ class CountTable:
                 F.max("last_loaded_at").alias("last_loaded_at"),
             )
         )
-        merged.write.mode("overwrite").parquet(f"{self.path}/versions/v={new_version}")
-        marker, fs = self._fs(f"{self.path}/ledger/{new_version:012d}.{_safe(batch)}")
+        write_attempt(merged, f"{self.path}/versions/v={new_version}", attempt)
+        marker, fs = self._fs(f"{self.path}/ledger/{new_version:012d}.{attempt}.{_safe(batch)}")
         fs.create(marker, False).close()
         return True
 
     def quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/quarantine")
+        """Short lines of every merged batch, from the attempts the ledger names."""
+        paths = [
+            f"{self.path}/quarantine/batch={batch}/{ATTEMPT}{attempt}" for _, attempt, batch in self.ledger()
+        ]
+        if not paths:
+            return self.spark.createDataFrame([], QUARANTINE_SCHEMA)
+        return self.spark.read.schema(QUARANTINE_SCHEMA).parquet(*paths)
 
 
 def _safe(batch: str) -> str:

@@ -41,9 +41,14 @@ from linewise.plans.readings import AVERAGE_LABEL
 from linewise.plans.tokens import token_frequencies_job, total_token_count_job
 from linewise.sources.tables import SCHEMAS
 from linewise.sources.text_files import TEXT_SCHEMA, number_lines
-from linewise.streaming.results import AdditiveTable, path_exists
+from linewise.sources.attempts import read_committed, write_attempt
+from linewise.streaming.results import AdditiveTable
 
 AVAILABLE_NOW = {"availableNow": True}
+TOKEN_TOTAL_SCHEMA = "n_tokens bigint"
+TOKEN_COUNTS_SCHEMA = "token string, n bigint"
+MEAN_STATE_SCHEMA = "total double, count bigint"
+SERIES_STATE_SCHEMA = "series string, total double, count bigint"
 
 
 def table_stream(
@@ -74,15 +79,24 @@ def run_to_end(query: StreamingQuery) -> None:
         raise error
 
 
-def _counts_with_quarantine(state_dir: str, keys: Sequence[str], counts_of):
-    table = AdditiveTable(f"{state_dir}/counts", keys, ["n"])
+NAME_COUNTS = ("name string, n bigint", ["name"])
+BRANCH_COUNTS = ("label string, name string, n bigint", ["label", "name"])
+QUARANTINE_SCHEMA = "line_id bigint, source_file string, line_no bigint, value string"
+INGESTED_SCHEMA = "source_file string, line_no bigint, value string"
+
+
+def _counts_table(state_dir: str, layout) -> AdditiveTable:
+    schema, keys = layout
+    return AdditiveTable(f"{state_dir}/counts", keys, ["n"], schema)
+
+
+def _counts_with_quarantine(state_dir: str, layout, counts_of):
+    table = _counts_table(state_dir, layout)
     quarantine = f"{state_dir}/quarantine"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        short_lines(batch, QUARANTINE_COLUMNS).write.mode("overwrite").parquet(
-            f"{quarantine}/batch_id={batch_id}"
-        )
+        write_attempt(short_lines(batch, QUARANTINE_COLUMNS), f"{quarantine}/batch_id={batch_id}")
         table.write_batch(counts_of(batch), batch_id)
         batch.unpersist()
 
@@ -99,7 +113,7 @@ def start_name_counts(
 ) -> StreamingQuery:
     """Per-name counts of lines whose field 3 is exactly ``department``; short lines quarantined."""
     per_batch = _counts_with_quarantine(
-        state_dir, ["name"], lambda b: name_counts_job(b, "drop", department).select("name", "n")
+        state_dir, NAME_COUNTS, lambda b: name_counts_job(b, "drop", department).select("name", "n")
     )
     stream = table_stream(spark, landing, "dept_lines", max_files)
     return _start(stream, per_batch, state_dir, trigger, "name_counts")
@@ -107,7 +121,7 @@ def start_name_counts(
 
 def name_counts_result(spark: SparkSession, state_dir: str) -> DataFrame:
     """name, n, line from a :func:`start_name_counts` job's state."""
-    counts = AdditiveTable(f"{state_dir}/counts", ["name"], ["n"]).read(spark, "name string, n bigint")
+    counts = _counts_table(state_dir, NAME_COUNTS).read(spark)
     return counts.withColumn("line", key_value_line("name", "n"))
 
 
@@ -122,7 +136,7 @@ def start_branch_counts(
     """Per (trimmed label, name) counts for ``labels``; short lines quarantined."""
     per_batch = _counts_with_quarantine(
         state_dir,
-        ["label", "name"],
+        BRANCH_COUNTS,
         lambda b: label_counts_job(b, "drop", labels).select("label", "name", "n"),
     )
     stream = table_stream(spark, landing, "dept_lines", max_files)
@@ -131,25 +145,20 @@ def start_branch_counts(
 
 def branch_counts_result(spark: SparkSession, state_dir: str) -> DataFrame:
     """label, name, n, line from a :func:`start_branch_counts` job's state."""
-    counts = AdditiveTable(f"{state_dir}/counts", ["label", "name"], ["n"]).read(
-        spark, "label string, name string, n bigint"
-    )
+    counts = _counts_table(state_dir, BRANCH_COUNTS).read(spark)
     return counts.withColumn("line", key_value_line(joined_key("label", "name", ", "), "n"))
 
 
 def quarantine_result(spark: SparkSession, state_dir: str) -> DataFrame:
     """Every short line quarantined by a counting stream."""
-    path = f"{state_dir}/quarantine"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], SCHEMAS["dept_lines"]).select(*QUARANTINE_COLUMNS)
-    return spark.read.parquet(path).select(*QUARANTINE_COLUMNS)
+    return read_committed(spark, f"{state_dir}/quarantine", QUARANTINE_SCHEMA)
 
 
 def start_token_count(
     spark: SparkSession, landing: str, state_dir: str, trigger: dict | None = None, max_files: int | None = None
 ) -> StreamingQuery:
     """Running total of space-separated tokens over landing text lines."""
-    table = AdditiveTable(f"{state_dir}/sums", [], ["n_tokens"])
+    table = AdditiveTable(f"{state_dir}/sums", [], ["n_tokens"], TOKEN_TOTAL_SCHEMA)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         table.write_batch(total_token_count_job(batch).select("n_tokens"), batch_id)
@@ -160,7 +169,7 @@ def start_token_count(
 
 def token_count_result(spark: SparkSession, state_dir: str) -> DataFrame:
     """n_tokens, line from a :func:`start_token_count` job's state."""
-    total = AdditiveTable(f"{state_dir}/sums", [], ["n_tokens"]).read(spark, "n_tokens bigint")
+    total = AdditiveTable(f"{state_dir}/sums", [], ["n_tokens"], TOKEN_TOTAL_SCHEMA).read(spark)
     return total.select(F.col("n_tokens").cast("bigint").alias("n_tokens")).withColumn(
         "line", F.col("n_tokens").cast("string")
     )
@@ -170,7 +179,7 @@ def start_token_frequencies(
     spark: SparkSession, landing: str, state_dir: str, trigger: dict | None = None, max_files: int | None = None
 ) -> StreamingQuery:
     """Running count per distinct token over landing text lines."""
-    table = AdditiveTable(f"{state_dir}/counts", ["token"], ["n"])
+    table = AdditiveTable(f"{state_dir}/counts", ["token"], ["n"], TOKEN_COUNTS_SCHEMA)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         table.write_batch(token_frequencies_job(batch), batch_id)
@@ -181,7 +190,7 @@ def start_token_frequencies(
 
 def token_frequencies_result(spark: SparkSession, state_dir: str) -> DataFrame:
     """token, n from a :func:`start_token_frequencies` job's state."""
-    return AdditiveTable(f"{state_dir}/counts", ["token"], ["n"]).read(spark, "token string, n bigint")
+    return AdditiveTable(f"{state_dir}/counts", ["token"], ["n"], TOKEN_COUNTS_SCHEMA).read(spark)
 
 
 def _sum_count() -> list:
@@ -194,7 +203,7 @@ def start_mean(
     spark: SparkSession, landing: str, state_dir: str, trigger: dict | None = None, max_files: int | None = None
 ) -> StreamingQuery:
     """Running sum and count of all non-null reading values."""
-    table = AdditiveTable(f"{state_dir}/sums", [], ["total", "count"])
+    table = AdditiveTable(f"{state_dir}/sums", [], ["total", "count"], MEAN_STATE_SCHEMA)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         table.write_batch(batch.agg(*_sum_count()), batch_id)
@@ -205,9 +214,7 @@ def start_mean(
 
 def mean_result(spark: SparkSession, state_dir: str) -> DataFrame:
     """mean, line (``Average: x``) from a :func:`start_mean` job; no row without values."""
-    sums = AdditiveTable(f"{state_dir}/sums", [], ["total", "count"]).read(
-        spark, "total double, count bigint"
-    )
+    sums = AdditiveTable(f"{state_dir}/sums", [], ["total", "count"], MEAN_STATE_SCHEMA).read(spark)
     mean = sums.where(F.col("count") > 0).select(
         (F.col("total") / F.col("count")).alias("mean")
     )
@@ -218,7 +225,7 @@ def start_series_means(
     spark: SparkSession, landing: str, state_dir: str, trigger: dict | None = None, max_files: int | None = None
 ) -> StreamingQuery:
     """Running per-series sum and count of non-null reading values."""
-    table = AdditiveTable(f"{state_dir}/sums", ["series"], ["total", "count"])
+    table = AdditiveTable(f"{state_dir}/sums", ["series"], ["total", "count"], SERIES_STATE_SCHEMA)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         table.write_batch(batch.groupBy("series").agg(*_sum_count()), batch_id)
@@ -229,9 +236,7 @@ def start_series_means(
 
 def series_means_result(spark: SparkSession, state_dir: str) -> DataFrame:
     """series, n, mean (NaN when n is 0) from a :func:`start_series_means` job."""
-    sums = AdditiveTable(f"{state_dir}/sums", ["series"], ["total", "count"]).read(
-        spark, "series string, total double, count bigint"
-    )
+    sums = AdditiveTable(f"{state_dir}/sums", ["series"], ["total", "count"], SERIES_STATE_SCHEMA).read(spark)
     n = F.col("count").cast("bigint")
     return sums.select(
         "series",
@@ -291,7 +296,7 @@ def start_file_ingest(
         numbered = number_lines(tagged).select(
             F.col("_name").alias("source_file"), F.col("line_no").cast("bigint"), "value"
         )
-        numbered.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        write_attempt(numbered, f"{table}/batch_id={batch_id}")
         tagged.unpersist()
 
     return _start(stream, per_batch, state_dir, trigger, "file_ingest")
@@ -299,7 +304,4 @@ def start_file_ingest(
 
 def file_ingest_result(spark: SparkSession, state_dir: str) -> DataFrame:
     """source_file, line_no, value of every ingested line."""
-    path = f"{state_dir}/table"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], "source_file string, line_no bigint, value string")
-    return spark.read.parquet(path).select("source_file", "line_no", "value")
+    return read_committed(spark, f"{state_dir}/table", INGESTED_SCHEMA)

@@ -3,17 +3,19 @@
 Every streaming job here keeps mergeable partial states: counts, token
 totals, or (sum, count) pairs for means.  Each micro-batch is aggregated on
 its own (a partial aggregate, so hot keys cost one row per task) and the
-batch's partial states are written to ``deltas/batch_id=<id>``.  A batch that
-is replayed after a failure overwrites its own folder with identical rows, so
-every batch counts exactly once however often the job stops, crashes or
-restarts; Structured Streaming's checkpoint decides which batch comes next
-and which input files belong to it.
+batch's partial states are written to a new attempt folder of
+``deltas/batch_id=<id>`` (see :mod:`linewise.sources.attempts`).  A batch
+that is replayed after a failure writes another attempt with the same rows,
+and readers take one committed attempt per batch, so every batch counts
+exactly once however often the job stops, crashes or restarts.  Structured
+Streaming's checkpoint decides which batch comes next and which input files
+belong to it.
 
 The current result is the sum of the deltas per key: one shuffle over rows
 that are already aggregated per batch.  A table without keys (a global
 total) also stores its running total after every batch, in
 ``totals/batch_id=<id>``: the previous stored total plus the batch's
-partial, one row, equally idempotent.
+partial, one row.
 """
 
 from __future__ import annotations
@@ -23,6 +25,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linewise.sources.attempts import committed_attempts, read_committed, write_attempt
+
+BATCH = "batch_id="
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (HDFS, object store, local)."""
@@ -35,15 +41,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 class AdditiveTable:
     """A per-key table of summed states maintained batch by batch.
 
-    ``keys`` are the grouping columns (empty for a global total) and
-    ``states`` the additive columns.  Rows written for one batch replace any
-    earlier attempt of the same batch.
+    ``keys`` are the grouping columns (empty for a global total), ``states``
+    the additive columns and ``schema`` the DDL schema of keys and states.
     """
 
-    def __init__(self, path: str, keys: Sequence[str], states: Sequence[str]):
+    def __init__(self, path: str, keys: Sequence[str], states: Sequence[str], schema: str):
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.states = list(states)
+        self.schema = schema
 
     @property
     def deltas(self) -> str:
@@ -54,49 +60,31 @@ class AdditiveTable:
         return f"{self.path}/totals"
 
     def write_batch(self, partial: DataFrame, batch_id: int) -> None:
-        """Store the partial states of micro-batch ``batch_id`` (idempotent)."""
-        partial.select(*self.keys, *self.states).write.mode("overwrite").parquet(
-            f"{self.deltas}/batch_id={batch_id}"
-        )
+        """Store the partial states of micro-batch ``batch_id`` as a new attempt."""
+        written = write_attempt(partial.select(*self.keys, *self.states), f"{self.deltas}/{BATCH}{batch_id}")
         if not self.keys:
-            self._write_total(partial.sparkSession, batch_id)
-
-    def _previous_total(self, spark: SparkSession, batch_id: int) -> str | None:
-        jvm = spark.sparkContext._jvm
-        folder = jvm.org.apache.hadoop.fs.Path(self.totals)
-        fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(folder):
+            spark = partial.sparkSession
+            this = spark.read.schema(self.schema).parquet(written)
+            previous = self._latest_total(spark, below=batch_id)
+            rows = this if previous is None else this.unionByName(previous)
+            total = rows.agg(*[F.sum(s).alias(s) for s in self.states])
+            write_attempt(total.coalesce(1), f"{self.totals}/{BATCH}{batch_id}")
+
+    def _latest_total(self, spark: SparkSession, below: int | None = None) -> DataFrame | None:
+        attempts = committed_attempts(spark, self.totals)
+        ids = [int(unit[len(BATCH):]) for unit in attempts if unit.startswith(BATCH)]
+        ids = [i for i in ids if below is None or i < below]
+        if not ids:
             return None
-        earlier = []
-        for status in fs.listStatus(folder):
-            name = status.getPath().getName()
-            if name.startswith("batch_id=") and name[len("batch_id="):].isdigit():
-                n = int(name[len("batch_id="):])
-                if n < batch_id:
-                    earlier.append(n)
-        return f"{self.totals}/batch_id={max(earlier)}" if earlier else None
-
-    def _write_total(self, spark: SparkSession, batch_id: int) -> None:
-        this = spark.read.parquet(f"{self.deltas}/batch_id={batch_id}")
-        previous = self._previous_total(spark, batch_id)
-        rows = this if previous is None else this.unionByName(spark.read.parquet(previous))
-        total = rows.agg(*[F.sum(s).alias(s) for s in self.states])
-        total.coalesce(1).write.mode("overwrite").parquet(f"{self.totals}/batch_id={batch_id}")
+        return spark.read.schema(self.schema).parquet(attempts[f"{BATCH}{max(ids)}"])
 
     def running_total(self, spark: SparkSession) -> DataFrame | None:
         """The stored total after the latest batch (tables without keys only)."""
-        latest = self._previous_total(spark, 1 << 62)
-        return None if latest is None else spark.read.parquet(latest)
-
-    def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        """The summed states per key; ``schema`` types the rows before any batch.
-
-        Without keys the result is one row even before any batch (zeros).
-        """
-        if path_exists(spark, self.deltas):
-            rows = spark.read.parquet(self.deltas).select(*self.keys, *self.states)
-        else:
-            rows = spark.createDataFrame([], schema)
+        return self._latest_total(spark)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The summed states per key.  Without keys: one row, zeros before any batch."""
+        rows = read_committed(spark, self.deltas, self.schema).select(*self.keys, *self.states)
         sums = [F.sum(s).alias(s) for s in self.states]
         if not self.keys:
             summed = rows.agg(*sums)

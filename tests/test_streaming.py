@@ -80,7 +80,7 @@ def test_token_streams(spark, out_dir):
     (row,) = streams.token_count_result(spark, state).collect()
     (want,) = tokens.total_token_count_job(batch).collect()
     assert (row.n_tokens, row.line) == (want.n_tokens, want.line) == (14, "14")
-    stored = AdditiveTable(f"{state}/sums", [], ["n_tokens"]).running_total(spark).collect()
+    stored = AdditiveTable(f"{state}/sums", [], ["n_tokens"], "n_tokens bigint").running_total(spark).collect()
     assert [r.n_tokens for r in stored] == [14]
     state = run_waves(spark, f"{out_dir}/freq", "text_lines", per_wave, streams.start_token_frequencies)
     got = bag(streams.token_frequencies_result(spark, state), ["token", "n"])
@@ -133,10 +133,25 @@ def test_line_export_and_file_ingest_streams(spark, out_dir):
 
 
 def test_replayed_batch_counts_once(spark, out_dir):
-    table = AdditiveTable(f"{out_dir}/t", ["k"], ["n"])
+    table = AdditiveTable(f"{out_dir}/t", ["k"], ["n"], "k string, n bigint")
     part = spark.createDataFrame([("a", 2), ("b", 1)], "k string, n bigint")
     table.write_batch(part, 0)
     table.write_batch(part, 0)
     table.write_batch(part.where(F.col("k") == "a"), 1)
-    got = {r.k: r.n for r in table.read(spark, "k string, n bigint").collect()}
+    got = {r.k: r.n for r in table.read(spark).collect()}
     assert got == {"a": 4, "b": 1}
+
+
+def test_uncommitted_attempt_is_ignored(spark, out_dir):
+    import os
+
+    table = AdditiveTable(f"{out_dir}/t", [], ["n"], "n bigint")
+    table.write_batch(spark.createDataFrame([(5,)], "n bigint"), 0)
+    # an attempt that died before its commit: data files but no _SUCCESS marker
+    dead = f"{out_dir}/t/deltas/batch_id=1/attempt=99999999999999999999-dead"
+    spark.createDataFrame([(1000,)], "n bigint").write.parquet(dead)
+    local = dead[len("file:"):] if dead.startswith("file:") else dead
+    os.remove(os.path.join(local, "_SUCCESS"))
+    table.write_batch(spark.createDataFrame([(7,)], "n bigint"), 1)
+    assert table.read(spark).collect()[0].n == 12
+    assert table.running_total(spark).collect()[0].n == 12
