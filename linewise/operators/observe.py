@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import logging
+import threading
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -35,15 +36,34 @@ def tap_observe(df: DataFrame, name: str, metrics: Mapping[str, Column]) -> tupl
 
 
 def report(observation: Observation, path: str | None = None, spark=None) -> dict:
-    """Log the observed figures (blocking until the consuming action has run).
+    """Log the observed figures, blocking until the consuming action has run.
 
     When ``path`` is given the figures are also written there as one JSON
-    line through Spark, so they land next to the job's output.
+    line, through the file-system API (no Spark job), next to the job's
+    output.
     """
     figures = dict(observation.get)
-    log.info("observed %s", figures)
+    log.info("observed %s: %s", path or "metrics", figures)
     if path is not None and spark is not None:
-        spark.createDataFrame([(json.dumps(figures, sort_keys=True),)], "value string").coalesce(
-            1
-        ).write.mode("errorifexists").text(path)
+        jvm = spark.sparkContext._jvm
+        target = jvm.org.apache.hadoop.fs.Path(path)
+        fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        stream = fs.create(target, False)
+        try:
+            stream.write(bytearray((json.dumps(figures, sort_keys=True) + "\n").encode("utf-8")))
+        finally:
+            stream.close()
     return figures
+
+
+def report_when_done(observation: Observation, path: str | None = None, spark=None) -> threading.Thread:
+    """Report the figures in the background once the first action on the observed frame ends.
+
+    The observed frame stays lazy and is read exactly once, by whatever
+    action the caller runs on it.
+    """
+    worker = threading.Thread(
+        target=report, args=(observation, path, spark), name="linewise-observe", daemon=True
+    )
+    worker.start()
+    return worker

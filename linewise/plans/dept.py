@@ -23,15 +23,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.functions.render import joined_key, key_value_line
 from linewise.functions.text import field_at, field_count, has_fields, java_trim, split_fields
 from linewise.operators.aggregates import count_per_key, group_by_key
-from linewise.operators.observe import line_metrics, report, tap_observe
+from linewise.operators.observe import line_metrics, report_when_done, tap_observe
 from linewise.operators.records import require_fields
-from linewise.plans.publish import publish, write_table
+from linewise.plans.publish import publish
 from linewise.sources.paths import fresh_dir
 from linewise.sources.tables import read_table
 
@@ -321,15 +321,20 @@ def dept_daily_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return daily_counts_job(_lines(spark, base_dir))
 
 
+def observed_lines_job(lines: DataFrame) -> tuple[DataFrame, Observation]:
+    """line_id, value unchanged, with row count, empty lines and longest line observed."""
+    return tap_observe(lines.select("line_id", "value"), "dept_lines", line_metrics("value"))
+
+
 def dept_lines_observed(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The lines, unchanged, stored once while row count, empty lines and longest line are observed.
+    """The lines passed through unchanged; the figures are reported when they have passed.
 
-    The figures are logged and written to ``metrics`` next to the stored lines.
+    The returned frame is lazy: the caller's action (a write, a collect) is
+    the one read of the input, and it computes the row count, the number of
+    empty lines and the longest line on the way.  The figures are then logged
+    and written to ``metrics.json`` in the run folder.
     """
     out = out_dir or fresh_dir(spark, "dept_lines_observed")
-    observed, observation = tap_observe(
-        _lines(spark, base_dir, ("line_id", "value")), "dept_lines", line_metrics("value")
-    )
-    stored = write_table(observed, f"{out}/table")
-    report(observation, f"{out}/metrics", spark)
-    return stored
+    observed, observation = observed_lines_job(_lines(spark, base_dir, ("line_id", "value")))
+    report_when_done(observation, f"{out}/metrics.json", spark)
+    return observed

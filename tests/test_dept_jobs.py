@@ -176,3 +176,22 @@ def test_command_line_runs_a_job(spark, out_dir, capsys):
     base = _table_folder(spark, f"{out_dir}/in", EDGE_LINES)
     assert main(["run", "dept_label_counts", base, "--show", "5"]) == 0
     assert "Accounts" in capsys.readouterr().out
+
+
+def test_observed_lines_pass_through_and_report(spark, out_dir):
+    import json
+    import os
+    import time
+
+    base = _table_folder(spark, f"{out_dir}/in", EDGE_LINES + ["", "x" * 40])
+    observed = dept.dept_lines_observed(spark, base, f"{out_dir}/run")
+    rows = observed.collect()
+    assert sorted(r.value for r in rows) == sorted(EDGE_LINES + ["", "x" * 40])
+    metrics = f"{out_dir}/run/metrics.json"
+    local = metrics[len("file:"):] if metrics.startswith("file:") else metrics
+    for _ in range(100):
+        if os.path.exists(local) and os.path.getsize(local) > 0:
+            break
+        time.sleep(0.1)
+    with open(local) as fh:
+        assert json.loads(fh.read()) == {"empty_lines": 1, "max_length": 40, "rows": len(EDGE_LINES) + 2}
