@@ -191,6 +191,35 @@ def file_line_counts_job(lines: DataFrame) -> DataFrame:
     )
 
 
+# A recorded day as stored in field 4: day of month, two-digit month, year.
+DAY_PATTERN = r"\A[0-9]{1,2}-[0-9]{2}-[0-9]{4}\z"
+DAY_FORMAT = "d-MM-yyyy"
+
+
+def recorded_day(line: str = "value"):
+    """Field 4 as a date when it is exactly ``d-mm-yyyy`` and a real day, else null."""
+    text = _field(4, line, checked=False)
+    return F.when(text.rlike(DAY_PATTERN), F.try_to_date(text, DAY_FORMAT))
+
+
+def late_files_job(lines: DataFrame) -> DataFrame:
+    """Per source_file: arrival, line counts, first and last recorded day, and days_late.
+
+    ``days_late`` is the number of days from the last day a file records to
+    the day it landed; a file of one day's attendance that lands that day is
+    0 days late.  Lines without a readable day do not count towards the days.
+    """
+    day = recorded_day()
+    per_file = lines.groupBy("source_file").agg(
+        F.max("loaded_at").alias("loaded_at"),
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count(day).alias("n_dated"),
+        F.min(day).alias("first_day"),
+        F.max(day).alias("last_day"),
+    )
+    return per_file.withColumn("days_late", F.datediff(F.to_date("loaded_at"), F.col("last_day")))
+
+
 # Queries over the dept_lines table in ``base_dir``.
 
 
@@ -311,6 +340,11 @@ def dept_name_line_chunks(spark: SparkSession, base_dir: str) -> DataFrame:
     return name_line_chunks_job(_lines(spark, base_dir, ("line_id", "value")))
 
 
+def dept_late_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per file: how many days after the last day it records it landed."""
+    return late_files_job(_lines(spark, base_dir, ("source_file", "loaded_at", "value")))
+
+
 def dept_file_line_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load report per department file."""
     return file_line_counts_job(_lines(spark, base_dir, ("source_file", "loaded_at", "value")))

@@ -30,6 +30,7 @@ CASES = [
     (dept.dept_name_line_lists, "line_ids_per_label_name"),
     (dept.dept_name_line_chunks, "line_id_pages_per_label_name"),
     (dept.dept_file_line_counts, "file_load_report"),
+    (dept.dept_late_files, "file_arrival_delays"),
     (dept.dept_lines_observed, "observed_lines"),
     (dept.dept_daily_counts, "label_day_counts"),
     (exports.export_lines_sharded, "note_lines"),

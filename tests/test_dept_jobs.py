@@ -195,3 +195,21 @@ def test_observed_lines_pass_through_and_report(spark, out_dir):
         time.sleep(0.1)
     with open(local) as fh:
         assert json.loads(fh.read()) == {"empty_lines": 1, "max_length": 40, "rows": len(EDGE_LINES) + 2}
+
+
+def test_late_files_report(spark):
+    import datetime as dt
+
+    rows = [
+        (1, "a.txt", 1, dt.datetime(2024, 1, 3, 9), "1,A,x,HR,1-01-2024"),
+        (2, "a.txt", 2, dt.datetime(2024, 1, 3, 9), "2,B,x,HR,2-01-2024"),
+        (3, "a.txt", 3, dt.datetime(2024, 1, 3, 9), "3,C,x,HR,2-01-2024\r"),
+        (4, "b.txt", 1, dt.datetime(2024, 2, 1, 9), "4,D,x,HR,31-02-2024"),
+        (5, "b.txt", 2, dt.datetime(2024, 2, 1, 9), "5,E,x,HR"),
+        (6, "b.txt", 3, dt.datetime(2024, 2, 1, 9), "6,F,x,HR,1-1-2024"),
+    ]
+    df = spark.createDataFrame(rows, "line_id bigint, source_file string, line_no bigint, loaded_at timestamp_ntz, value string")
+    got = {r.source_file: r for r in dept.late_files_job(df).collect()}
+    a, b = got["a.txt"], got["b.txt"]
+    assert (a.n_lines, a.n_dated, str(a.first_day), str(a.last_day), a.days_late) == (3, 2, "2024-01-01", "2024-01-02", 1)
+    assert (b.n_lines, b.n_dated, b.last_day, b.days_late) == (3, 0, None, None)
