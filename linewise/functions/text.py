@@ -51,7 +51,8 @@ def field_count(line: Column | str, sep: str = ",") -> Column:
     line = _col(line)
     body = stripped(line, sep)
     return (
-        F.when(line == "", F.lit(1))
+        F.when(line.isNull(), F.lit(None))
+        .when(line == "", F.lit(1))
         .when(body == "", F.lit(0))
         .otherwise(F.size(F.split(body, re.escape(sep), -1)))
         .cast("int")

@@ -53,6 +53,12 @@ def test_field_split_matches_java(spark):
         assert row.n == len(expected), row.value
 
 
+def test_null_lines_stay_null(spark):
+    df = spark.createDataFrame([(None,)], "value string")
+    row = df.select(field_count("value").alias("n"), token_count("value").alias("t"), field_at("value", 0).alias("f")).first()
+    assert (row.n, row.t, row.f) == (None, None, None)
+
+
 def test_field_at_null_when_short(spark):
     df = spark.createDataFrame([(v,) for v in ["a,b,c,", "a,b,c,d", "", ",,,"]], "value string")
     got = [r[0] for r in df.select(field_at("value", 3)).collect()]
