@@ -5,7 +5,8 @@
 
 Jobs read ``<base_dir>/<table>.parquet``.  Jobs that write files put them in
 ``--out`` or, without it, in a fresh folder under ``spark.checkpoint.dir``.
-Submit with ``spark-submit -m linewise`` or run where PySpark is installed.
+Run it with ``python -m linewise`` where PySpark is installed, or pass
+``linewise/__main__.py`` to ``spark-submit`` with the package on the path.
 """
 
 from __future__ import annotations

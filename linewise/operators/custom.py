@@ -165,7 +165,7 @@ class MergeableAggregate:
                     key = key if isinstance(key, tuple) else (key,)
                     key = tuple(None if pd.isna(k) else k for k in key)
                     values = rows["_v"][rows["_valid"].to_numpy(dtype=bool)]
-                    states[key] = add(states.get(key) or create(), values)
+                    states[key] = add(states[key] if key in states else create(), values)
                 if len(states) >= flush_keys:
                     yield to_frame(states)
                     states = {}
