@@ -12,7 +12,10 @@ Streaming's checkpoint decides which batch comes next and which input files
 belong to it.
 
 The current result is the sum of the deltas per key: one shuffle over rows
-that are already aggregated per batch.  A table without keys (a global
+that are already aggregated per batch.  :meth:`AdditiveTable.compact` folds
+everything up to the latest batch into ``snapshots/upto=<id>``; readers then
+start from the latest snapshot and add only the later deltas, so reading
+stays bounded however long the stream runs.  A table without keys (a global
 total) also stores its running total after every batch, in
 ``totals/batch_id=<id>``: the previous stored total plus the batch's
 partial, one row.
@@ -25,7 +28,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linewise.sources.attempts import committed_attempts, read_committed, write_attempt
+from linewise.sources.attempts import committed_attempts, write_attempt
 
 BATCH = "batch_id="
 
@@ -43,13 +46,17 @@ class AdditiveTable:
 
     ``keys`` are the grouping columns (empty for a global total), ``states``
     the additive columns and ``schema`` the DDL schema of keys and states.
+    Every ``compact_every`` batches the table folds itself into a snapshot.
     """
 
-    def __init__(self, path: str, keys: Sequence[str], states: Sequence[str], schema: str):
+    def __init__(
+        self, path: str, keys: Sequence[str], states: Sequence[str], schema: str, compact_every: int | None = 50
+    ):
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.states = list(states)
         self.schema = schema
+        self.compact_every = compact_every
 
     @property
     def deltas(self) -> str:
@@ -69,6 +76,8 @@ class AdditiveTable:
             rows = this if previous is None else this.unionByName(previous)
             total = rows.agg(*[F.sum(s).alias(s) for s in self.states])
             write_attempt(total.coalesce(1), f"{self.totals}/{BATCH}{batch_id}")
+        if self.keys and self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact(partial.sparkSession)
 
     def _latest_total(self, spark: SparkSession, below: int | None = None) -> DataFrame | None:
         attempts = committed_attempts(spark, self.totals)
@@ -82,9 +91,43 @@ class AdditiveTable:
         """The stored total after the latest batch (tables without keys only)."""
         return self._latest_total(spark)
 
+    @property
+    def snapshots(self) -> str:
+        return f"{self.path}/snapshots"
+
+    def _rows(self, spark: SparkSession) -> tuple[DataFrame, int | None]:
+        """Rows to sum: the latest snapshot plus the deltas after it; and the last batch id."""
+        snaps = {
+            int(unit[len("upto="):]): path
+            for unit, path in committed_attempts(spark, self.snapshots).items()
+            if unit.startswith("upto=")
+        }
+        base = max(snaps) if snaps else -1
+        deltas = {
+            int(unit[len(BATCH):]): path
+            for unit, path in committed_attempts(spark, self.deltas).items()
+            if unit.startswith(BATCH)
+        }
+        paths = [path for batch, path in sorted(deltas.items()) if batch > base]
+        if base >= 0:
+            paths.append(snaps[base])
+        last = max([base, *deltas]) if (deltas or snaps) else None
+        if not paths:
+            return spark.createDataFrame([], self.schema), last
+        return spark.read.schema(self.schema).parquet(*paths).select(*self.keys, *self.states), last
+
+    def compact(self, spark: SparkSession) -> int | None:
+        """Fold all committed batches into a new snapshot; returns the last batch id folded."""
+        rows, last = self._rows(spark)
+        if last is None:
+            return None
+        summed = rows.groupBy(*self.keys).agg(*[F.sum(s).alias(s) for s in self.states])
+        write_attempt(summed, f"{self.snapshots}/upto={last}")
+        return last
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The summed states per key.  Without keys: one row, zeros before any batch."""
-        rows = read_committed(spark, self.deltas, self.schema).select(*self.keys, *self.states)
+        rows, _ = self._rows(spark)
         sums = [F.sum(s).alias(s) for s in self.states]
         if not self.keys:
             summed = rows.agg(*sums)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from linewise.plans import dept, readings, tokens
 from linewise.sources.tables import SCHEMAS
 from linewise.streaming import jobs as streams
+from linewise.sources.attempts import committed_attempts
 from linewise.streaming.results import AdditiveTable
 
 # Invented department lines, odd ones included, in three arrival waves.
@@ -155,3 +156,17 @@ def test_uncommitted_attempt_is_ignored(spark, out_dir):
     table.write_batch(spark.createDataFrame([(7,)], "n bigint"), 1)
     assert table.read(spark).collect()[0].n == 12
     assert table.running_total(spark).collect()[0].n == 12
+
+
+def test_compaction_keeps_the_sums(spark, out_dir):
+    table = AdditiveTable(f"{out_dir}/t", ["k"], ["n"], "k string, n bigint", compact_every=3)
+    for batch in range(4):
+        table.write_batch(spark.createDataFrame([("a", 1), (f"b{batch % 2}", 2)], "k string, n bigint"), batch)
+        if batch == 1:
+            assert table.compact(spark) == 1
+    assert {r.k: r.n for r in table.read(spark).collect()} == {"a": 4, "b0": 4, "b1": 4}
+    assert sorted(committed_attempts(spark, f"{out_dir}/t/snapshots")) == ["upto=1", "upto=2"]
+    assert table.compact(spark) == 3
+    assert table.compact(spark) == 3
+    table.write_batch(spark.createDataFrame([("a", 10)], "k string, n bigint"), 4)
+    assert {r.k: r.n for r in table.read(spark).collect()} == {"a": 14, "b0": 4, "b1": 4}
