@@ -36,9 +36,8 @@ def publish(
     df.write.mode("errorifexists").parquet(table_dir)
     stored = spark.read.parquet(table_dir)
     if layout is not None:
-        lines = stored.where(stored[line].isNotNull())
         writer = write_text_shards if layout == "shards" else write_text_single
-        writer(lines, line, f"{out_dir}/text")
+        writer(stored, line, f"{out_dir}/text", nulls="skip")
     return stored
 
 

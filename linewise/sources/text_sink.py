@@ -11,30 +11,69 @@ files.  Two layouts are offered:
   whole plan into one task, as ``coalesce(1)`` would), but one task writes
   every line, so it suits results whose size is bounded (reports, totals).
 
-The text writer refuses null lines; callers filter them out or render them
-first.  Reading back uses :func:`linewise.sources.text_files.read_lines`.
+Null lines are refused or skipped, never written as blank lines.
+:func:`name_shards` gives the committed files ``prefix-SSSSS-of-NNNNN``
+names after the write, for consumers that expect them.  Reading back uses
+:func:`linewise.sources.text_files.read_lines`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _line_frame(df: DataFrame, line: Column | str) -> DataFrame:
-    c = F.col(line) if isinstance(line, str) else line
-    return df.select(c.cast("string").alias("value"))
+NULL_POLICIES = ("fail", "skip")
 
 
-def write_text_shards(df: DataFrame, line: Column | str, out_dir: str) -> str:
-    """Write column ``line`` of ``df`` as ``.txt`` shards in ``out_dir``."""
-    _line_frame(df, line).write.option("lineSep", "\n").mode("errorifexists").text(out_dir)
+def _line_frame(df: DataFrame, line: Column | str, nulls: str) -> DataFrame:
+    if nulls not in NULL_POLICIES:
+        raise ValueError(f"nulls must be one of {NULL_POLICIES}")
+    c = (F.col(line) if isinstance(line, str) else line).cast("string")
+    lines = df.select(c.alias("value"))
+    if nulls == "skip":
+        return lines.where(F.col("value").isNotNull())
+    message = F.lit("null line: render nulls explicitly or skip them")
+    return lines.where(F.when(F.col("value").isNull(), F.raise_error(message)).otherwise(F.lit(True)))
+
+
+def write_text_shards(df: DataFrame, line: Column | str, out_dir: str, nulls: str = "fail") -> str:
+    """Write column ``line`` of ``df`` as ``.txt`` shards in ``out_dir``.
+
+    A null line fails the job (``nulls="fail"``) or is left out (``"skip"``);
+    it is never written as a blank line that would read back as a value.
+    """
+    _line_frame(df, line, nulls).write.option("lineSep", "\n").mode("errorifexists").text(out_dir)
     return out_dir
 
 
-def write_text_single(df: DataFrame, line: Column | str, out_dir: str) -> str:
+def write_text_single(df: DataFrame, line: Column | str, out_dir: str, nulls: str = "fail") -> str:
     """Write column ``line`` of ``df`` into exactly one ``.txt`` file in ``out_dir``."""
-    _line_frame(df, line).repartition(1).write.option("lineSep", "\n").mode(
+    _line_frame(df, line, nulls).repartition(1).write.option("lineSep", "\n").mode(
         "errorifexists"
     ).text(out_dir)
     return out_dir
+
+
+def name_shards(spark: SparkSession, out_dir: str, prefix: str, suffix: str = ".txt") -> list[str]:
+    """Rename the committed part files in ``out_dir`` to ``<prefix>-SSSSS-of-NNNNN<suffix>``.
+
+    ``NNNNN`` is the number of files actually written; a single file becomes
+    ``<prefix><suffix>``.  Renames are metadata operations on the files this
+    job wrote; on object stores they are copies and not atomic.
+    """
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(out_dir)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    parts = sorted(
+        (st.getPath() for st in fs.listStatus(folder) if st.getPath().getName().startswith("part-")),
+        key=lambda p: p.getName(),
+    )
+    names = (
+        [f"{prefix}{suffix}"]
+        if len(parts) == 1
+        else [f"{prefix}-{i:05d}-of-{len(parts):05d}{suffix}" for i in range(len(parts))]
+    )
+    for part, name in zip(parts, names):
+        fs.rename(part, jvm.org.apache.hadoop.fs.Path(folder, name))
+    return names

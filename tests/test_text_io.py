@@ -84,3 +84,27 @@ def test_inline_sources(spark):
     assert [r.value for r in integer_range(spark, 1, 10).collect()] == list(range(1, 10))
     df = inline_table(spark, [15.0, 5.0, 5.0], "double")
     assert sorted(r.value for r in df.collect()) == [5.0, 5.0, 15.0]
+
+
+def test_sinks_refuse_or_skip_null_lines(spark, out_dir):
+    import pytest
+
+    df = spark.createDataFrame([("a",), (None,)], "value string")
+    with pytest.raises(Exception, match="null line"):
+        write_text_shards(df, "value", f"{out_dir}/refused")
+    write_text_single(df, "value", f"{out_dir}/skipped", nulls="skip")
+    assert [r.value for r in read_lines(spark, f"{out_dir}/skipped").collect()] == ["a"]
+
+
+def test_name_shards(spark, out_dir):
+    from linewise.sources.text_sink import name_shards
+
+    df = inline_table(spark, [str(i) for i in range(20)]).repartition(3)
+    write_text_shards(df, "value", f"{out_dir}/many")
+    names = name_shards(spark, f"{out_dir}/many", "output")
+    assert names == [f"output-{i:05d}-of-00003.txt" for i in range(3)]
+    listed = os.listdir(local(f"{out_dir}/many"))
+    assert set(names) <= set(listed) and not [f for f in listed if f.startswith("part-")]
+    assert sorted(r.value for r in read_lines(spark, f"{out_dir}/many").collect()) == sorted(str(i) for i in range(20))
+    write_text_single(df, "value", f"{out_dir}/one")
+    assert name_shards(spark, f"{out_dir}/one", "both", ".txt") == ["both.txt"]
