@@ -49,9 +49,8 @@ def write_text_shards(df: DataFrame, line: Column | str, out_dir: str, nulls: st
 
 def write_text_single(df: DataFrame, line: Column | str, out_dir: str, nulls: str = "fail") -> str:
     """Write column ``line`` of ``df`` into exactly one ``.txt`` file in ``out_dir``."""
-    _line_frame(df, line, nulls).repartition(1).write.option("lineSep", "\n").mode(
-        "errorifexists"
-    ).text(out_dir)
+    writer = _line_frame(df, line, nulls).repartition(1).write
+    writer.option("lineSep", "\n").option("maxRecordsPerFile", 0).mode("errorifexists").text(out_dir)
     return out_dir
 
 
