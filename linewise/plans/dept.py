@@ -31,7 +31,7 @@ from linewise.functions.text import field_at, field_count, has_fields, java_trim
 from linewise.operators.aggregates import count_per_key, group_by_key
 from linewise.operators.observe import line_metrics, report_when_done, tap_observe
 from linewise.operators.records import require_fields
-from linewise.plans.publish import publish
+from linewise.plans.publish import publish, publish_stored
 from linewise.sources.paths import fresh_dir
 from linewise.sources.tables import read_table
 
@@ -228,7 +228,8 @@ def counts_with_quarantine(lines: DataFrame, keys: Mapping[str, Column], keep: C
     keys; one aggregation counts both (a short line is its own group, since
     its line_id is unique) and one write, partitioned by kind, stores the
     counts under ``routed/_kind=count`` and the quarantine under
-    ``routed/_kind=short``.  Returns the stored counts (keys and n).
+    ``routed/_kind=short``.  Returns the stored counts (keys and n), read
+    back from the written table.
     """
     short = ~long_enough()
     tagged = lines.where(short | keep).select(
@@ -277,7 +278,7 @@ def dept_name_counts_lenient(spark: SparkSession, base_dir: str, out_dir: str |
     out = out_dir or fresh_dir(spark, "dept_name_counts_lenient")
     lines = _lines(spark, base_dir, QUARANTINE_COLUMNS)
     counts = counts_with_quarantine(lines, {"name": _field(1)}, _field(3) == ACCOUNTS, out)
-    return publish(counts.withColumn("line", key_value_line("name", "n")), out, "line", "shards")
+    return publish_stored(counts.withColumn("line", key_value_line("name", "n")), out, "line", "shards")
 
 
 def dept_pair_counts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -301,7 +302,7 @@ def dept_branch_counts_lenient(spark: SparkSession, base_dir: str, out_dir: str
         lines, {"label": label, "name": _field(1)}, label.isin(list(BRANCH_LABELS)), out
     )
     line = key_value_line(joined_key("label", "name", ", "), "n")
-    return publish(counts.withColumn("line", line), out, "line", "single")
+    return publish_stored(counts.withColumn("line", line), out, "line", "single")
 
 
 def dept_short_lines(spark: SparkSession, base_dir: str) -> DataFrame:

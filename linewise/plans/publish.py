@@ -41,6 +41,19 @@ def publish(
     return stored
 
 
+def publish_stored(stored: DataFrame, out_dir: str, line: str, layout: str) -> DataFrame:
+    """Write column ``line`` of an already stored result as text; returns ``stored``.
+
+    For results read back from a table the job wrote itself, so the text
+    comes from the stored rows and the plan is not run again.
+    """
+    if layout not in TEXT_LAYOUTS[1:]:
+        raise ValueError(f"layout must be one of {TEXT_LAYOUTS[1:]}")
+    writer = write_text_shards if layout == "shards" else write_text_single
+    writer(stored, line, f"{out_dir}/text", nulls="skip")
+    return stored
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Store ``df`` as Parquet at ``path`` and return a frame reading it back."""
     df.write.mode("errorifexists").parquet(path)
