@@ -170,3 +170,31 @@ def test_compaction_keeps_the_sums(spark, out_dir):
     assert table.compact(spark) == 3
     table.write_batch(spark.createDataFrame([("a", 10)], "k string, n bigint"), 4)
     assert {r.k: r.n for r in table.read(spark).collect()} == {"a": 14, "b0": 4, "b1": 4}
+
+
+def test_crash_after_writing_a_batch_does_not_double_count(spark, out_dir, monkeypatch):
+    per_wave, all_rows = split_line_waves(DEPT_WAVES)
+    batch = spark.createDataFrame(all_rows, SCHEMAS["dept_lines"])
+    original = AdditiveTable.write_batch
+    crashed = []
+
+    def crash_once(self, partial, batch_id):
+        original(self, partial, batch_id)
+        if batch_id == 1 and not crashed:
+            crashed.append(batch_id)
+            raise RuntimeError("made-up crash after the batch was stored, before it was committed")
+
+    monkeypatch.setattr(AdditiveTable, "write_batch", crash_once)
+    landing, state = f"{out_dir}/landing", f"{out_dir}/state"
+    for k, rows in enumerate(per_wave):
+        spark.createDataFrame(rows, SCHEMAS["dept_lines"]).coalesce(1).write.mode("append").parquet(landing)
+        try:
+            streams.run_to_end(streams.start_name_counts(spark, landing, state))
+        except Exception:
+            assert k == 1
+            streams.run_to_end(streams.start_name_counts(spark, landing, state))
+    assert crashed == [1]
+    got = bag(streams.name_counts_result(spark, state), ["name", "n", "line"])
+    assert got == bag(dept.name_counts_job(batch, "drop"), ["name", "n", "line"])
+    quarantined = Counter(r.value for r in streams.quarantine_result(spark, state).collect())
+    assert quarantined == Counter(["", ",,,", "a,b,c,"])
