@@ -126,10 +126,16 @@ class AdditiveTable:
         return last
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The summed states per key.  Without keys: one row, zeros before any batch."""
-        rows, _ = self._rows(spark)
+        """The summed states per key.
+
+        Without keys: the stored running total of the latest batch, one row,
+        or zeros before any batch.
+        """
         sums = [F.sum(s).alias(s) for s in self.states]
         if not self.keys:
+            stored = self._latest_total(spark)
+            rows = stored if stored is not None else spark.createDataFrame([], self.schema)
             summed = rows.agg(*sums)
             return summed.select(*[F.coalesce(F.col(s), F.lit(0)).alias(s) for s in self.states])
+        rows, _ = self._rows(spark)
         return rows.groupBy(*self.keys).agg(*sums)
