@@ -125,4 +125,5 @@ class CountTable:
 
 
 def _safe(batch: str) -> str:
-    return "".join(ch if ch.isalnum() else "_" for ch in batch)
+    """A file-name form of a batch id that no other id shares (hex of its UTF-8 bytes)."""
+    return batch.encode("utf-8").hex()
