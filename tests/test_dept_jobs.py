@@ -213,3 +213,16 @@ def test_late_files_report(spark):
     a, b = got["a.txt"], got["b.txt"]
     assert (a.n_lines, a.n_dated, str(a.first_day), str(a.last_day), a.days_late) == (3, 2, "2024-01-01", "2024-01-02", 1)
     assert (b.n_lines, b.n_dated, b.last_day, b.days_late) == (3, 0, None, None)
+
+
+def test_project_fields_short_record_policies(spark):
+    from linewise.operators.records import project_fields
+
+    df = spark.createDataFrame([("1,Ada,x,HR",), ("1,Bo",), ("",)], "value string")
+    positions = {"name": 1, "department": 3}
+    nulls = project_fields(df, positions, policy="null").collect()
+    assert [(r.name, r.department) for r in nulls] == [("Ada", "HR"), ("Bo", None), (None, None)]
+    dropped = project_fields(df, positions, policy="drop").collect()
+    assert [(r.name, r.department) for r in dropped] == [("Ada", "HR")]
+    with pytest.raises(Exception, match="fewer than 4 fields"):
+        project_fields(df, positions, policy="fail").collect()
