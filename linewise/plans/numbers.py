@@ -57,6 +57,18 @@ def subject_score_means_job(lines: DataFrame) -> DataFrame:
     )
 
 
+def subject_score_rejects_job(lines: DataFrame) -> DataFrame:
+    """line_id, value, reason of the score lines the means set aside.
+
+    ``reason`` is ``fields`` for a line with fewer than two fields and
+    ``score`` for a line whose field 1 is not a whole number.
+    """
+    two = has_fields("value", 2)
+    score = field_at("value", 1, checked=True)
+    reason = F.when(~two, F.lit("fields")).when(~score.rlike(WHOLE_NUMBER), F.lit("score"))
+    return lines.select("line_id", "value", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
 def int_value_total(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact 64-bit total of all integers."""
     return int_total_job(read_table(spark, base_dir, "int_values", ["value"]))
@@ -74,6 +86,11 @@ def subject_line_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return subject_line_counts_job(read_table(spark, base_dir, "score_lines", ["value"]))
 
 
+def subject_score_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score lines not counted by the subject means, with the reason."""
+    return subject_score_rejects_job(read_table(spark, base_dir, "score_lines", ["line_id", "value"]))
+
+
 def subject_score_means(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean whole-number score per subject."""
     return subject_score_means_job(read_table(spark, base_dir, "score_lines", ["value"]))

@@ -46,6 +46,7 @@ CASES = [
     (numbers.int_value_total, "integer_total"),
     (numbers.int_list_sums, "integer_list_sums"),
     (numbers.subject_score_means, "subject_whole_score_means"),
+    (numbers.subject_score_rejects, "score_line_rejects"),
     (numbers.subject_line_counts, "subject_counts"),
     (tokens.total_token_count, "total_tokens"),
     (tokens.token_rows, "token_positions"),

@@ -176,3 +176,18 @@ def test_map_entries_round_trip(spark, data_dir):
         return Counter((r.map_id, r.entry_key, None if r["values"] is None else tuple(r["values"])) for r in df.collect())
 
     assert as_rows(back) == as_rows(entries)
+
+
+def test_score_means_and_rejects_split_the_lines(spark):
+    from linewise.plans.numbers import subject_score_means_job, subject_score_rejects_job
+
+    # Invented score lines, malformed ones included.
+    values = ["maths,52", "maths,48", " maths,70", "maths, 70", "maths,70.5", "maths,n/a", "maths",
+              "", "art,-3,retake", "art,7\r", "art,", ",5"]
+    df = spark.createDataFrame(list(enumerate(values)), "line_id bigint, value string")
+    means = {r.subject: (r.n, r.mean) for r in subject_score_means_job(df).collect()}
+    assert means == {"maths": (2, 50.0), " maths": (1, 70.0), "art": (1, -3.0), "": (1, 5.0)}
+    rejects = {values[r.line_id]: r.reason for r in subject_score_rejects_job(df).collect()}
+    assert rejects == {"maths, 70": "score", "maths,70.5": "score", "maths,n/a": "score", "maths": "fields",
+                       "": "fields", "art,7\r": "score", "art,": "fields"}
+    assert sum(n for n, _ in means.values()) + len(rejects) == len(values)
