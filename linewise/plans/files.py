@@ -4,8 +4,9 @@
   (source_file, line_no, value), numbering lines without sending a file
   through one task (see :mod:`linewise.sources.text_files`).
 * :func:`record_name_counts` and :func:`record_branch_counts` run the
-  department counts over record lines read from text files, skipping lines
-  too short to hold a department.
+  department counts over record lines read from text files; lines too short
+  to hold a department are skipped (``policy="drop"``) or stop the job
+  (``policy="fail"``).
 """
 
 from __future__ import annotations
@@ -24,18 +25,20 @@ def ingest_text_files(spark: SparkSession, folder: str, out_dir: str) -> DataFra
     return write_table(read_numbered_lines(spark, folder), f"{out_dir}/table")
 
 
-def record_name_counts(spark: SparkSession, folder: str, department: str, out_dir: str) -> DataFrame:
+def record_name_counts(
+    spark: SparkSession, folder: str, department: str, out_dir: str, policy: str = "drop"
+) -> DataFrame:
     """name, n, line: record lines whose field 3 is exactly ``department``, per field 1.
 
-    Written as text shards of ``name: n``; short lines neither count nor stop the job.
+    Written as text shards of ``name: n``.
     """
     lines = read_lines(spark, folder, strip_cr=True)
-    return publish(name_counts_job(lines, "drop", department), out_dir, "line", "shards")
+    return publish(name_counts_job(lines, policy, department), out_dir, "line", "shards")
 
 
 def record_branch_counts(
-    spark: SparkSession, folder: str, labels: Sequence[str], out_dir: str
+    spark: SparkSession, folder: str, labels: Sequence[str], out_dir: str, policy: str = "drop"
 ) -> DataFrame:
     """label, name, n, line for the trimmed field 3 in ``labels``, in one ``.txt`` file."""
     lines = read_lines(spark, folder, strip_cr=True)
-    return publish(label_counts_job(lines, "drop", labels), out_dir, "line", "single")
+    return publish(label_counts_job(lines, policy, labels), out_dir, "line", "single")

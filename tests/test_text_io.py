@@ -108,3 +108,21 @@ def test_name_shards(spark, out_dir):
     assert sorted(r.value for r in read_lines(spark, f"{out_dir}/many").collect()) == sorted(str(i) for i in range(20))
     write_text_single(df, "value", f"{out_dir}/one")
     assert name_shards(spark, f"{out_dir}/one", "both", ".txt") == ["both.txt"]
+
+
+def test_record_counts_from_text_files(spark, out_dir):
+    import pytest
+
+    from linewise.plans.files import record_branch_counts, record_name_counts
+
+    # Invented record files, one with a short line.
+    write_files(f"{out_dir}/ok", {"a.txt": b"1,Ada,x,Accounts\r\n2,Bo,x, HR\n", "b.txt": b"3,Ada,x,Accounts\n"})
+    write_files(f"{out_dir}/bad", {"a.txt": b"1,Ada,x,Accounts\n1,Ada\n"})
+    names = record_name_counts(spark, f"{out_dir}/ok", "Accounts", f"{out_dir}/r1", policy="fail")
+    assert sorted(r.line for r in names.collect()) == ["Ada: 2"]
+    branches = record_branch_counts(spark, f"{out_dir}/ok", ("Accounts", "HR"), f"{out_dir}/r2")
+    assert sorted(r.line for r in branches.collect()) == ["Accounts, Ada: 2", "HR, Bo: 1"]
+    with pytest.raises(Exception, match="fewer than 4 fields"):
+        record_name_counts(spark, f"{out_dir}/bad", "Accounts", f"{out_dir}/r3", policy="fail")
+    lenient = record_name_counts(spark, f"{out_dir}/bad", "Accounts", f"{out_dir}/r4")
+    assert [r.line for r in lenient.collect()] == ["Ada: 1"]
