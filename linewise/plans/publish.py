@@ -34,7 +34,7 @@ def publish(
     spark = df.sparkSession
     table_dir = f"{out_dir}/{table}"
     df.write.mode("errorifexists").parquet(table_dir)
-    stored = spark.read.parquet(table_dir)
+    stored = spark.read.schema(df.schema).parquet(table_dir)
     if layout is not None:
         writer = write_text_shards if layout == "shards" else write_text_single
         writer(stored, line, f"{out_dir}/text", nulls="skip")
@@ -57,4 +57,4 @@ def publish_stored(stored: DataFrame, out_dir: str, line: str, layout: str) -> D
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Store ``df`` as Parquet at ``path`` and return a frame reading it back."""
     df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
