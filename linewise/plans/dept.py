@@ -231,15 +231,24 @@ def counts_with_quarantine(lines: DataFrame, keys: Mapping[str, Column], keep: C
     ``routed/_kind=short``.  Returns the stored counts (keys and n), read
     back from the written table.
     """
+    routed = routed_counts(lines, keys, keep)
+    routed.write.partitionBy("_kind").mode("errorifexists").parquet(f"{out_dir}/routed")
+    return read_routed(lines.sparkSession, out_dir, "count").select(*keys, "n")
+
+
+def routed_counts(lines: DataFrame, keys: Mapping[str, Column], keep: Column) -> DataFrame:
+    """Counts of kept lines per key and the short lines, as rows of one aggregation.
+
+    ``_kind`` is ``count`` for a key row (keys and n) and ``short`` for a
+    short line (its quarantine columns, n = 1).
+    """
     short = ~long_enough()
     tagged = lines.where(short | keep).select(
         F.when(short, F.lit("short")).otherwise(F.lit("count")).alias("_kind"),
         *[F.when(~short, expr).alias(name) for name, expr in keys.items()],
         *[F.when(short, F.col(c)).alias(c) for c in QUARANTINE_COLUMNS],
     )
-    routed = tagged.groupBy("_kind", *keys, *QUARANTINE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    routed.write.partitionBy("_kind").mode("errorifexists").parquet(f"{out_dir}/routed")
-    return read_routed(lines.sparkSession, out_dir, "count").select(*keys, "n")
+    return tagged.groupBy("_kind", *keys, *QUARANTINE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
 
 
 def read_routed(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:

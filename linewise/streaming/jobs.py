@@ -15,8 +15,8 @@ and stops (``availableNow``), which suits scheduled runs; pass
 read with the matching ``*_result`` function at any time.
 
 Folder layout under ``state_dir``: ``checkpoint`` (the stream's progress),
-``counts`` or ``sums`` (result deltas), ``quarantine`` (short lines),
-``table`` (ingested lines).
+``counts`` or ``sums`` (result deltas and snapshots), ``routed`` (each
+batch's key counts and short lines), ``table`` (ingested lines).
 """
 
 from __future__ import annotations
@@ -28,15 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linewise.functions.render import double_text, joined_key, key_value_line
-from linewise.functions.text import strip_final_cr
-from linewise.plans.dept import (
-    ACCOUNTS,
-    BRANCH_LABELS,
-    QUARANTINE_COLUMNS,
-    label_counts_job,
-    name_counts_job,
-    short_lines,
-)
+from linewise.functions.text import field_at, java_trim, strip_final_cr
+from linewise.plans.dept import ACCOUNTS, BRANCH_LABELS, QUARANTINE_COLUMNS, routed_counts
 from linewise.plans.readings import AVERAGE_LABEL
 from linewise.plans.tokens import token_frequencies_job, total_token_count_job
 from linewise.sources.tables import SCHEMAS
@@ -45,6 +38,9 @@ from linewise.sources.attempts import read_committed, write_attempt
 from linewise.streaming.results import AdditiveTable
 
 AVAILABLE_NOW = {"availableNow": True}
+# Bound on the files one micro-batch reads, so a backlog is worked off in
+# batches of a known size.
+MAX_FILES = 1000
 TOKEN_TOTAL_SCHEMA = "n_tokens bigint"
 TOKEN_COUNTS_SCHEMA = "token string, n bigint"
 MEAN_STATE_SCHEMA = "total double, count bigint"
@@ -52,7 +48,7 @@ SERIES_STATE_SCHEMA = "series string, total double, count bigint"
 
 
 def table_stream(
-    spark: SparkSession, landing: str, table: str, max_files: int | None = None
+    spark: SparkSession, landing: str, table: str, max_files: int | None = MAX_FILES
 ) -> DataFrame:
     """Rows of ``table``'s schema from Parquet files landing in ``landing``."""
     reader = spark.readStream.schema(SCHEMAS[table])
@@ -90,15 +86,23 @@ def _counts_table(state_dir: str, layout) -> AdditiveTable:
     return AdditiveTable(f"{state_dir}/counts", keys, ["n"], schema)
 
 
-def _counts_with_quarantine(state_dir: str, layout, counts_of):
+def _counts_with_quarantine(state_dir: str, layout, keys_and_keep):
+    """A batch function: one pass over the batch gives its counts and its short lines.
+
+    The routed rows (key counts and short lines, see
+    :func:`linewise.plans.dept.routed_counts`) are stored as an attempt of
+    ``routed/batch_id=<id>``; the counts are then added to the result table
+    from that small stored output, so the batch's input is read once and
+    never cached.
+    """
     table = _counts_table(state_dir, layout)
-    quarantine = f"{state_dir}/quarantine"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        write_attempt(short_lines(batch, QUARANTINE_COLUMNS), f"{quarantine}/batch_id={batch_id}")
-        table.write_batch(counts_of(batch), batch_id)
-        batch.unpersist()
+        keys, keep = keys_and_keep()
+        routed = routed_counts(batch, keys, keep)
+        path = write_attempt(routed, f"{state_dir}/routed/batch_id={batch_id}")
+        stored = batch.sparkSession.read.schema(routed.schema).parquet(path)
+        table.write_batch(stored.where(F.col("_kind") == "count").select(*keys, "n"), batch_id)
 
     return per_batch
 
@@ -109,11 +113,12 @@ def start_name_counts(
     state_dir: str,
     department: str = ACCOUNTS,
     trigger: dict | None = None,
-    max_files: int | None = None,
+    max_files: int | None = MAX_FILES,
 ) -> StreamingQuery:
     """Per-name counts of lines whose field 3 is exactly ``department``; short lines quarantined."""
     per_batch = _counts_with_quarantine(
-        state_dir, NAME_COUNTS, lambda b: name_counts_job(b, "drop", department).select("name", "n")
+        state_dir, NAME_COUNTS, lambda: ({"name": field_at("value", 1, checked=True)},
+                                         field_at("value", 3, checked=True) == department)
     )
     stream = table_stream(spark, landing, "dept_lines", max_files)
     return _start(stream, per_batch, state_dir, trigger, "name_counts")
@@ -131,14 +136,14 @@ def start_branch_counts(
     state_dir: str,
     labels: Sequence[str] = BRANCH_LABELS,
     trigger: dict | None = None,
-    max_files: int | None = None,
+    max_files: int | None = MAX_FILES,
 ) -> StreamingQuery:
     """Per (trimmed label, name) counts for ``labels``; short lines quarantined."""
-    per_batch = _counts_with_quarantine(
-        state_dir,
-        BRANCH_COUNTS,
-        lambda b: label_counts_job(b, "drop", labels).select("label", "name", "n"),
-    )
+    def keys_and_keep():
+        label = java_trim(field_at("value", 3, checked=True))
+        return {"label": label, "name": field_at("value", 1, checked=True)}, label.isin(list(labels))
+
+    per_batch = _counts_with_quarantine(state_dir, BRANCH_COUNTS, keys_and_keep)
     stream = table_stream(spark, landing, "dept_lines", max_files)
     return _start(stream, per_batch, state_dir, trigger, "branch_counts")
 
@@ -151,11 +156,13 @@ def branch_counts_result(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def quarantine_result(spark: SparkSession, state_dir: str) -> DataFrame:
     """Every short line quarantined by a counting stream."""
-    return read_committed(spark, f"{state_dir}/quarantine", QUARANTINE_SCHEMA)
+    routed_schema = f"_kind string, {QUARANTINE_SCHEMA}"
+    routed = read_committed(spark, f"{state_dir}/routed", routed_schema)
+    return routed.where(F.col("_kind") == "short").select(*QUARANTINE_COLUMNS)
 
 
 def start_token_count(
-    spark: SparkSession, landing: str, state_dir: str, trigger: dict | None = None, max_files: int | None = None
+    spark: SparkSession, landing: str, state_dir: str, trigger: dict | None = None, max_files: int | None = MAX_FILES
 ) -> StreamingQuery:
     """Running total of space-separated tokens over landing text lines."""
     table = AdditiveTable(f"{state_dir}/sums", [], ["n_tokens"], TOKEN_TOTAL_SCHEMA)
@@ -176,7 +183,7 @@ def token_count_result(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def start_token_frequencies(
-    spark: SparkSession, landing: str, state_dir: str, trigger: dict | None = None, max_files: int | None = None
+    spark: SparkSession, landing: str, state_dir: str, trigger: dict | None = None, max_files: int | None = MAX_FILES
 ) -> StreamingQuery:
     """Running count per distinct token over landing text lines."""
     table = AdditiveTable(f"{state_dir}/counts", ["token"], ["n"], TOKEN_COUNTS_SCHEMA)
@@ -200,7 +207,7 @@ def _sum_count() -> list:
 
 
 def start_mean(
-    spark: SparkSession, landing: str, state_dir: str, trigger: dict | None = None, max_files: int | None = None
+    spark: SparkSession, landing: str, state_dir: str, trigger: dict | None = None, max_files: int | None = MAX_FILES
 ) -> StreamingQuery:
     """Running sum and count of all non-null reading values."""
     table = AdditiveTable(f"{state_dir}/sums", [], ["total", "count"], MEAN_STATE_SCHEMA)
@@ -222,7 +229,7 @@ def mean_result(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def start_series_means(
-    spark: SparkSession, landing: str, state_dir: str, trigger: dict | None = None, max_files: int | None = None
+    spark: SparkSession, landing: str, state_dir: str, trigger: dict | None = None, max_files: int | None = MAX_FILES
 ) -> StreamingQuery:
     """Running per-series sum and count of non-null reading values."""
     table = AdditiveTable(f"{state_dir}/sums", ["series"], ["total", "count"], SERIES_STATE_SCHEMA)
@@ -247,7 +254,7 @@ def series_means_result(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def start_line_export(
     spark: SparkSession, landing: str, state_dir: str, out_dir: str, trigger: dict | None = None,
-    max_files: int | None = None,
+    max_files: int | None = MAX_FILES,
 ) -> StreamingQuery:
     """Append the value of every landing text line to text files in ``out_dir``.
 
@@ -273,7 +280,7 @@ def line_export_result(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def start_file_ingest(
-    spark: SparkSession, landing: str, state_dir: str, trigger: dict | None = None, max_files: int | None = None
+    spark: SparkSession, landing: str, state_dir: str, trigger: dict | None = None, max_files: int | None = MAX_FILES
 ) -> StreamingQuery:
     """Append the lines of each newly landed text file, with file name and line number.
 
@@ -292,12 +299,11 @@ def start_file_ingest(
     table = f"{state_dir}/table"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("_rid", F.monotonically_increasing_id()).persist()
+        tagged = batch.withColumn("_rid", F.monotonically_increasing_id())
         numbered = number_lines(tagged).select(
             F.col("_name").alias("source_file"), F.col("line_no").cast("bigint"), "value"
         )
         write_attempt(numbered, f"{table}/batch_id={batch_id}")
-        tagged.unpersist()
 
     return _start(stream, per_batch, state_dir, trigger, "file_ingest")
 
