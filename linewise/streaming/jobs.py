@@ -45,6 +45,11 @@ TOKEN_TOTAL_SCHEMA = "n_tokens bigint"
 TOKEN_COUNTS_SCHEMA = "token string, n bigint"
 MEAN_STATE_SCHEMA = "total double, count bigint"
 SERIES_STATE_SCHEMA = "series string, total double, count bigint"
+# (schema, keys) of the counting streams' result tables
+NAME_COUNTS = ("name string, n bigint", ["name"])
+BRANCH_COUNTS = ("label string, name string, n bigint", ["label", "name"])
+QUARANTINE_SCHEMA = "line_id bigint, source_file string, line_no bigint, value string"
+INGESTED_SCHEMA = "source_file string, line_no bigint, value string"
 
 
 def table_stream(
@@ -75,12 +80,6 @@ def run_to_end(query: StreamingQuery) -> None:
         raise error
 
 
-NAME_COUNTS = ("name string, n bigint", ["name"])
-BRANCH_COUNTS = ("label string, name string, n bigint", ["label", "name"])
-QUARANTINE_SCHEMA = "line_id bigint, source_file string, line_no bigint, value string"
-INGESTED_SCHEMA = "source_file string, line_no bigint, value string"
-
-
 def _counts_table(state_dir: str, layout) -> AdditiveTable:
     schema, keys = layout
     return AdditiveTable(f"{state_dir}/counts", keys, ["n"], schema)
@@ -116,10 +115,12 @@ def start_name_counts(
     max_files: int | None = MAX_FILES,
 ) -> StreamingQuery:
     """Per-name counts of lines whose field 3 is exactly ``department``; short lines quarantined."""
-    per_batch = _counts_with_quarantine(
-        state_dir, NAME_COUNTS, lambda: ({"name": field_at("value", 1, checked=True)},
-                                         field_at("value", 3, checked=True) == department)
-    )
+
+    def keys_and_keep():
+        name = field_at("value", 1, checked=True)
+        return {"name": name}, field_at("value", 3, checked=True) == department
+
+    per_batch = _counts_with_quarantine(state_dir, NAME_COUNTS, keys_and_keep)
     stream = table_stream(spark, landing, "dept_lines", max_files)
     return _start(stream, per_batch, state_dir, trigger, "name_counts")
 
@@ -139,6 +140,7 @@ def start_branch_counts(
     max_files: int | None = MAX_FILES,
 ) -> StreamingQuery:
     """Per (trimmed label, name) counts for ``labels``; short lines quarantined."""
+
     def keys_and_keep():
         label = java_trim(field_at("value", 3, checked=True))
         return {"label": label, "name": field_at("value", 1, checked=True)}, label.isin(list(labels))
