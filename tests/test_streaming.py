@@ -198,3 +198,14 @@ def test_crash_after_writing_a_batch_does_not_double_count(spark, out_dir, monke
     assert got == bag(dept.name_counts_job(batch, "drop"), ["name", "n", "line"])
     quarantined = Counter(r.value for r in streams.quarantine_result(spark, state).collect())
     assert quarantined == Counter(["", ",,,", "a,b,c,"])
+
+
+def test_command_line_runs_a_stream(spark, out_dir, capsys):
+    from linewise.__main__ import main
+
+    per_wave, _ = split_line_waves(TEXT_WAVES)
+    landing = f"{out_dir}/landing"
+    for rows in per_wave:
+        spark.createDataFrame(rows, SCHEMAS["text_lines"]).coalesce(1).write.mode("append").parquet(landing)
+    assert main(["stream", "token_count", landing, f"{out_dir}/state"]) == 0
+    assert "14" in capsys.readouterr().out
