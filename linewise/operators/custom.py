@@ -4,7 +4,7 @@ and mergeable aggregates.
 Prefer expressing user logic as Column -> Column functions built from
 ``pyspark.sql.functions``; they run inside the JVM with code generation.
 When Python is unavoidable, everything here moves data in Arrow batches
-(pandas UDFs, ``mapInPandas``, ``applyInPandas``), never row by row through
+(pandas UDFs, ``mapInPandas``), never row by row through
 pickle.
 
 Mergeable aggregates come in two forms:
@@ -15,8 +15,9 @@ Mergeable aggregates come in two forms:
 * :class:`MergeableAggregate` - four Python callbacks (create, add, merge,
   extract).  Each task folds its rows into one state per key with
   ``mapInPandas`` and flushes states at a size limit, so a task never holds
-  more than ``flush_keys`` states; only states are shuffled, and
-  ``applyInPandas`` merges the few states of each key and extracts the result.
+  more than ``flush_keys`` states; only states are shuffled (hash-partitioned
+  by key), and a second ``mapInPandas`` merges the few states of each key in
+  its partition and extracts the result, many keys per Arrow batch.
   A hot key costs one state per task, not its rows.  ``merge`` must be
   associative and commutative, since states meet in any order.
 """
@@ -25,7 +26,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -172,18 +172,28 @@ class MergeableAggregate:
             if states:
                 yield to_frame(states)
 
-        def merge_group(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
-            partial_states = [dict(zip(state_names, row)) for row in parts[state_names].itertuples(index=False)]
-            final = reduce(merge, partial_states, create())
-            result = extract(final)
-            values = [result[n] for n in result_names]
-            nan_flags = [result[n] is not None and result[n] != result[n] for n in floating]
-            return pd.DataFrame(
-                [[*key, *values, *nan_flags]], columns=key_list + result_names + [f"_nan_{n}" for n in floating]
-            )
+        out_columns = key_list + result_names + [f"_nan_{n}" for n in floating]
+
+        def merge_partitions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            # every partial state of a key arrives in this task; fold them as they come
+            merged_states: dict = {}
+            for batch in batches:
+                keys_part = batch[key_list].itertuples(index=False, name=None)
+                states_part = batch[state_names].itertuples(index=False, name=None)
+                for key, row in zip(keys_part, states_part):
+                    key = tuple(None if pd.isna(k) else k for k in key)
+                    state = dict(zip(state_names, row))
+                    merged_states[key] = merge(merged_states[key], state) if key in merged_states else state
+            rows = []
+            for key, state in merged_states.items():
+                result = extract(merge(create(), state))
+                values = [result[n] for n in result_names]
+                nan_flags = [result[n] is not None and result[n] != result[n] for n in floating]
+                rows.append([*key, *values, *nan_flags])
+            yield pd.DataFrame(rows, columns=out_columns)
 
         partial = source.mapInPandas(fold_partitions, partial_schema)
-        merged = partial.groupBy(*key_list).applyInPandas(merge_group, final_schema)
+        merged = partial.repartition(*key_list).mapInPandas(merge_partitions, final_schema)
         restored = merged.select(
             *keys,
             *[
