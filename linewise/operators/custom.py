@@ -85,6 +85,7 @@ class ExpressionAggregate:
     finish: Mapping[str, Callable[[Mapping[str, Column]], Column]]
 
     def run(self, df: DataFrame, value: Column | str, keys: Sequence[str] = ()) -> DataFrame:
+        """Aggregate ``value`` of ``df`` globally or per ``keys``; one row per key."""
         v = F.col(value) if isinstance(value, str) else value
         agg = df.groupBy(*keys).agg(*[make(v).alias(name) for name, make in self.partials.items()])
         state = {name: F.col(name) for name in self.partials}

@@ -76,13 +76,16 @@ class CountTable:
         return sorted(entries)
 
     def current_version(self) -> int | None:
+        """Number of the current stored version, None before the first merge."""
         entries = self.ledger()
         return entries[-1][0] if entries else None
 
     def merged(self, batch: str) -> bool:
+        """Whether ``batch`` is already in the ledger."""
         return any(b == _safe(batch) for _, _, b in self.ledger())
 
     def read(self) -> DataFrame:
+        """The current counts: name, n, last_loaded_at."""
         entries = self.ledger()
         if not entries:
             return self.spark.createDataFrame([], TABLE_SCHEMA)

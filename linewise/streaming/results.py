@@ -60,10 +60,12 @@ class AdditiveTable:
 
     @property
     def deltas(self) -> str:
+        """Folder of the per-batch partial states."""
         return f"{self.path}/deltas"
 
     @property
     def totals(self) -> str:
+        """Folder of the running totals (tables without keys)."""
         return f"{self.path}/totals"
 
     def write_batch(self, partial: DataFrame, batch_id: int) -> None:
@@ -93,6 +95,7 @@ class AdditiveTable:
 
     @property
     def snapshots(self) -> str:
+        """Folder of the compacted snapshots."""
         return f"{self.path}/snapshots"
 
     def _rows(self, spark: SparkSession) -> tuple[DataFrame, int | None]:
