@@ -126,3 +126,34 @@ def test_record_counts_from_text_files(spark, out_dir):
         record_name_counts(spark, f"{out_dir}/bad", "Accounts", f"{out_dir}/r3", policy="fail")
     lenient = record_name_counts(spark, f"{out_dir}/bad", "Accounts", f"{out_dir}/r4")
     assert [r.line for r in lenient.collect()] == ["Ada: 1"]
+
+
+def test_exports_of_inline_collections(spark, out_dir):
+    from pyspark.sql import functions as F
+
+    from linewise.operators.records import explode_map_entries
+    from linewise.plans.exports import export_lines, int_list_lines_job, int_value_lines_job
+
+    # a map of lists, exploded into entries and rendered as key: [v1, ...]
+    maps = spark.createDataFrame([({"row1": [1, 2, 3, 4, 5], "row2": [1, 2, 3, 4, 5]},)], "m map<string,array<int>>")
+    entries = explode_map_entries(maps, "m").withColumn("entry_id", F.monotonically_increasing_id())
+    lines = export_lines(int_list_lines_job(entries), "line", f"{out_dir}/maps", single=True)
+    assert sorted(r.line for r in lines.collect()) == ["row1: [1, 2, 3, 4, 5]", "row2: [1, 2, 3, 4, 5]"]
+    # the integers 1 to 9 rendered in decimal
+    ints = integer_range(spark, 1, 10).withColumn("value_id", F.col("value").cast("bigint"))
+    rendered = export_lines(int_value_lines_job(ints), "line", f"{out_dir}/ints", single=True)
+    assert sorted(r.line for r in rendered.collect()) == [str(i) for i in range(1, 10)]
+    # made-up sentences and subject,score strings pass through unchanged
+    sentences = ["One line.", "Two lines, here.", "", "Last  one"]
+    scores = ["maths,52", "art,70", "maths,48", "music,n/a", "art,70"]
+    for name, values in (("sentences", sentences), ("scores", scores)):
+        back = export_lines(inline_table(spark, values), "value", f"{out_dir}/{name}")
+        assert Counter(r.line for r in back.collect()) == Counter(values)
+
+
+def test_per_key_sum_of_nothing_has_no_rows(spark):
+    from linewise.operators.aggregates import count_per_key, sum_per_key
+
+    empty = spark.createDataFrame([], "k string, v int")
+    assert count_per_key(empty, ["k"]).collect() == []
+    assert sum_per_key(empty, ["k"], "v").collect() == []
