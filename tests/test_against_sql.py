@@ -68,6 +68,34 @@ def bag(rows):
     return Counter(tuple(_norm(x) for x in r) for r in rows)
 
 
+AVERAGE = "Average: "
+
+
+def _split(row):
+    """(exact part, approximate floats) of a row; rendered means count as floats."""
+    exact, approx = [], []
+    for v in row:
+        if isinstance(v, float) and not math.isnan(v):
+            approx.append(v)
+        elif isinstance(v, str) and v.startswith(AVERAGE):
+            approx.append(float(v[len(AVERAGE):]))
+        else:
+            exact.append(_norm(v))
+    return tuple(exact), approx
+
+
+def same_rows(rows_a, rows_b, rel: float = 1e-9) -> bool:
+    """Equal as bags: exact columns exactly, doubles to ``rel`` relative tolerance."""
+    if len(rows_a) != len(rows_b):
+        return False
+    left = sorted((_split(r) for r in rows_a), key=lambda t: repr(t[0]))
+    right = sorted((_split(r) for r in rows_b), key=lambda t: repr(t[0]))
+    return all(
+        ea == eb and len(fa) == len(fb) and all(math.isclose(x, y, rel_tol=rel, abs_tol=1e-12) for x, y in zip(fa, fb))
+        for (ea, fa), (eb, fb) in zip(left, right)
+    )
+
+
 def duck_rows(folder: str, sql: str):
     con = duckdb.connect()
     for t in TABLES:
@@ -86,13 +114,8 @@ def test_job_matches_sql(spark, folder, job, sql_name):
     df = job(spark, folder)
     cols, expected = duck_rows(folder, load(sql_name))
     assert df.columns == cols
-    got = bag(tuple(r) for r in df.collect())
-    want = bag(expected)
-    if "mean" in cols and "line" in cols:
-        # the rendered mean may differ in its last digits with summation order
-        got = Counter(k[:1] for k in got.elements())
-        want = Counter(k[:1] for k in want.elements())
-    assert got == want
+    got = [tuple(r) for r in df.collect()]
+    assert bag(got) == bag(expected) or same_rows(got, expected)
 
 
 @pytest.mark.parametrize("job", [dept.dept_name_counts, dept.dept_pair_counts, dept.dept_branch_counts])
