@@ -291,9 +291,9 @@ def dept_name_counts_lenient(spark: SparkSession, base_dir: str, out_dir: str |
 
 
 def dept_pair_counts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Strict count per (department, name) of exact-Accounts lines, as a report table."""
+    """Strict count per (department, name) of exact-Accounts lines, reported as one text file."""
     out = out_dir or fresh_dir(spark, "dept_pair_counts")
-    return publish(pair_counts_job(_lines(spark, base_dir), "fail"), out)
+    return publish(pair_counts_job(_lines(spark, base_dir), "fail"), out, "line", "single")
 
 
 def dept_branch_counts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
