@@ -226,3 +226,18 @@ def test_project_fields_short_record_policies(spark):
     assert [(r.name, r.department) for r in dropped] == [("Ada", "HR")]
     with pytest.raises(Exception, match="fewer than 4 fields"):
         project_fields(df, positions, policy="fail").collect()
+
+
+def test_strict_queries_succeed_on_lines_long_enough(spark, out_dir):
+    base = _table_folder(spark, f"{out_dir}/in", EDGE_LINES)
+    cases = {
+        dept.dept_name_counts: ["Ada: 3", " Ada: 1", ": 1"],
+        dept.dept_pair_counts: ["Accounts,Ada: 3", "Accounts, Ada: 1", "Accounts,: 1"],
+        dept.dept_branch_counts: ["Accounts, Ada: 3", "Accounts,  Ada: 1", "Accounts, : 1", "Accounts, Bo: 1",
+                                  "HR, Ada: 1", "HR, Cy: 1"],
+    }
+    for i, (query, lines) in enumerate(cases.items()):
+        target = f"{out_dir}/out{i}"
+        got = query(spark, base, target)
+        assert Counter(r.line for r in got.collect()) == Counter(lines)
+        assert Counter(r.value for r in read_lines(spark, f"{target}/text").collect()) == Counter(lines)
