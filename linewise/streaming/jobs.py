@@ -21,6 +21,7 @@ batch's key counts and short lines), ``table`` (ingested lines).
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,9 +63,14 @@ def table_stream(
     return reader.parquet(landing)
 
 
+def _query_name(name: str) -> str:
+    """A query name for monitoring, unique so that two runs can be active at once."""
+    return f"{name}-{uuid.uuid4().hex[:8]}"
+
+
 def _start(stream: DataFrame, per_batch, state_dir: str, trigger: dict | None, name: str) -> StreamingQuery:
     writer = (
-        stream.writeStream.queryName(name)
+        stream.writeStream.queryName(_query_name(name))
         .foreachBatch(per_batch)
         .option("checkpointLocation", f"{state_dir}/checkpoint")
         .trigger(**(trigger or AVAILABLE_NOW))
@@ -265,7 +271,7 @@ def start_line_export(
     """
     stream = table_stream(spark, landing, "text_lines", max_files).select("value")
     return (
-        stream.writeStream.queryName("line_export")
+        stream.writeStream.queryName(_query_name("line_export"))
         .format("text")
         .option("path", out_dir)
         .option("checkpointLocation", f"{state_dir}/checkpoint")
