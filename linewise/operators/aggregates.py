@@ -56,7 +56,9 @@ def mean_global(df: DataFrame, value: Column | str, name: str = "mean", keep_def
     return agg.select(mean.alias(name))
 
 
-def mean_per_key(df: DataFrame, keys: Sequence[str], value: Column | str, name: str = "mean", count_name: str = "n") -> DataFrame:
+def mean_per_key(
+    df: DataFrame, keys: Sequence[str], value: Column | str, name: str = "mean", count_name: str = "n"
+) -> DataFrame:
     """Per-key count of non-null values and their mean; NaN where the count is 0."""
     v = _col(value).cast("double")
     agg = df.groupBy(*keys).agg(F.sum(v).alias("_sum"), F.count(v).alias(count_name))

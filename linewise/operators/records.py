@@ -84,7 +84,9 @@ def filter_trimmed_equals(df: DataFrame, column: Column | str, values: list[str]
     return df.where(java_trim(column).isin(list(values)))
 
 
-def key_by(df: DataFrame, keys: Mapping[str, Column | str], value: Column | int = 1, value_name: str = "value") -> DataFrame:
+def key_by(
+    df: DataFrame, keys: Mapping[str, Column | str], value: Column | int = 1, value_name: str = "value"
+) -> DataFrame:
     """Pair each row's key columns with a value (a constant 1 by default)."""
     v = F.lit(value) if isinstance(value, int) else value
     return df.select(*[_col(c).alias(k) for k, c in keys.items()], v.alias(value_name))
