@@ -124,3 +124,13 @@ def test_strict_jobs_fail_on_tables_with_short_lines(spark, folder, job):
     assert short, "the test tables hold short lines"
     with pytest.raises(Exception, match="fewer than 4 fields"):
         job(spark, folder).collect()
+
+
+def test_lenient_quarantine_holds_every_short_line(spark, folder):
+    from linewise.sources.paths import fresh_dir
+
+    out = fresh_dir(spark, "quarantine-test")
+    dept.dept_name_counts_lenient(spark, folder, out)
+    got = bag(tuple(r) for r in dept.read_quarantine(spark, out).collect())
+    _, short = duck_rows(folder, load("short_lines"))
+    assert got == bag(row[:4] for row in short)
