@@ -157,3 +157,14 @@ def test_per_key_sum_of_nothing_has_no_rows(spark):
     empty = spark.createDataFrame([], "k string, v int")
     assert count_per_key(empty, ["k"]).collect() == []
     assert sum_per_key(empty, ["k"], "v").collect() == []
+
+
+def test_ingest_text_files_stores_numbered_lines(spark, out_dir):
+    from linewise.plans.files import ingest_text_files
+
+    # invented note files: CRLF endings, an empty line and a line of spaces
+    write_files(f"{out_dir}/notes", {"n1.txt": b"Pabe zeka.\r\n\r\n   \n", "n2.txt": b"one\n"})
+    table = ingest_text_files(spark, f"{out_dir}/notes", f"{out_dir}/ingested")
+    got = {(r.source_file, r.line_no): r.value for r in table.collect()}
+    assert got == {("n1.txt", 1): "Pabe zeka.", ("n1.txt", 2): "", ("n1.txt", 3): "   ", ("n2.txt", 1): "one"}
+    assert table.columns == ["source_file", "line_no", "value"]
