@@ -48,14 +48,14 @@ def read_lines(spark: SparkSession, path: str, strip_cr: bool = False) -> DataFr
 MAX_BROADCAST_SPLITS = 1_000_000
 
 
-def number_lines(tagged: DataFrame) -> DataFrame:
+def number_lines(tagged: DataFrame, max_broadcast_splits: int = MAX_BROADCAST_SPLITS) -> DataFrame:
     """Add ``line_no`` to lines tagged with ``_file``, ``_block`` and ``_rid``.
 
     ``_rid`` must be consecutive within each (``_file``, ``_block``) split, in
     file order, as ``monotonically_increasing_id`` is inside one scan task.
     The split table is computed once and checkpointed to the session's shared
     checkpoint folder (it is one row per split), then broadcast when its row
-    count is within ``MAX_BROADCAST_SPLITS``.
+    count is within ``max_broadcast_splits``.
     """
     splits = tagged.groupBy("_file", "_block").agg(
         F.min("_rid").alias("_first_rid"), F.count(F.lit(1)).alias("_n")
@@ -68,14 +68,16 @@ def number_lines(tagged: DataFrame) -> DataFrame:
         .drop("_n")
         .checkpoint(eager=True)
     )
-    if splits.count() <= MAX_BROADCAST_SPLITS:
+    if splits.count() <= max_broadcast_splits:
         splits = F.broadcast(splits)
     return tagged.join(splits, ["_file", "_block"]).withColumn(
         "line_no", F.col("_offset") + (F.col("_rid") - F.col("_first_rid")) + 1
     )
 
 
-def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+def read_numbered_lines(
+    spark: SparkSession, folder: str, max_broadcast_splits: int = MAX_BROADCAST_SPLITS
+) -> DataFrame:
     """Every line of every text file in ``folder``: source_file, line_no, value.
 
     ``source_file`` is the file name without its folder and ``line_no`` the
@@ -89,7 +91,7 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
         F.monotonically_increasing_id().alias("_rid"),
         strip_final_cr("value").alias("value"),
     )
-    return number_lines(tagged).select(
+    return number_lines(tagged, max_broadcast_splits).select(
         F.col("_name").alias("source_file"),
         F.col("line_no").cast("bigint").alias("line_no"),
         "value",

@@ -168,3 +168,23 @@ def test_ingest_text_files_stores_numbered_lines(spark, out_dir):
     got = {(r.source_file, r.line_no): r.value for r in table.collect()}
     assert got == {("n1.txt", 1): "Pabe zeka.", ("n1.txt", 2): "", ("n1.txt", 3): "   ", ("n2.txt", 1): "one"}
     assert table.columns == ["source_file", "line_no", "value"]
+
+
+def test_numbering_without_broadcast_gives_the_same_lines(spark, out_dir):
+    write_files(f"{out_dir}/in", {"a.txt": ("\n".join(f"l{i}" for i in range(300)) + "\n").encode()})
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    old = {k: spark.conf.get(k, None) for k in keys}
+    with small_splits(spark, 200):
+        broadcast = read_numbered_lines(spark, f"{out_dir}/in").collect()
+        for k in keys:
+            spark.conf.set(k, "-1")  # no automatic broadcast: the split table is shuffled
+        try:
+            joined = read_numbered_lines(spark, f"{out_dir}/in", max_broadcast_splits=0).collect()
+        finally:
+            for k, v in old.items():
+                if v is None:
+                    spark.conf.unset(k)
+                else:
+                    spark.conf.set(k, v)
+    assert sorted(map(tuple, joined)) == sorted(map(tuple, broadcast))
+    assert sorted(r.line_no for r in joined) == list(range(1, 301))
