@@ -67,3 +67,13 @@ def test_int_list_fold_stays_in_jvm(spark, folder):
     entries = read_table(spark, folder, "int_lists", ["entry_id", "map_id", "entry_key", "values"])
     text = plan(numbers.int_list_sums_job(entries))
     assert "EvalPython" not in text and "Exchange" not in text
+
+
+def test_lenient_counts_and_quarantine_share_one_scan(spark, folder):
+    lines = read_table(spark, folder, "dept_lines", list(dept.QUARANTINE_COLUMNS))
+    routed = dept.routed_counts(lines, {"name": dept.field_at("value", 1, checked=True)},
+                                dept.field_at("value", 3, checked=True) == dept.ACCOUNTS)
+    text = plan(routed)
+    assert scans(text) == 1
+    assert "Join" not in text and "Union" not in text
+    assert "partial_count" in text and "EvalPython" not in text
