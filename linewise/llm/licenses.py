@@ -19,7 +19,7 @@ from linewise.llm.spans import count_words, let, match_spans
 from linewise.sources.tables import read_table
 
 #: Licenses: label | keyword | SPDX identifiers | address | names.  The last
-#: three are regular expressions; a space stands for white space or a hyphen.
+#: three are regular expressions; a space stands for white space or hyphens.
 LICENSES = r"""
 mit | mit | MIT(-0)? | opensource\.org/licenses?/mit | (the )?MIT(/X11)?
 apache | apache | Apache-[12]\.[01] | apache\.org/licenses | (the )?Apache( software)?( license)?,? (version )?[12](\.[01])?|(the )?Apache( software)?
@@ -64,7 +64,7 @@ cc-by-nd | cc by | CC-BY-ND-[1234]\.[05] | creativecommons\.org/licenses/by-nd |
 cc-by-nc-sa | cc by | CC-BY-NC-SA-[1234]\.[05] | creativecommons\.org/licenses/by-nc-sa | CC BY NC SA( [1234]\.[05])?
 cc-by-nc-nd | cc by | CC-BY-NC-ND-[1234]\.[05] | creativecommons\.org/licenses/by-nc-nd | CC BY NC ND( [1234]\.[05])?
 cc-by | creative commons | CC-BY-[1234]\.[05]-\w+ | creativecommons\.org/licenses/by\b | (a |the )?creative commons attribution( [1234]\.[05])?( international)?
-cc-by-sa | share ?alike | CC-BY-SA-[1234]\.[05]-\w+ | creativecommons\.org/licenses/sa | (a |the )?creative commons attribution share ?alike
+cc-by-sa | alike | CC-BY-SA-[1234]\.[05]-\w+ | creativecommons\.org/licenses/sa | (a |the )?creative commons attribution share ?alike
 cc-by-nc | commercial | CC-NC-[12]\.0 | creativecommons\.org/licenses/nc | (a |the )?creative commons attribution non ?commercial
 public-domain | public domain | (PDDL|CC-PDDC)(-1\.0)? | creativecommons\.org/publicdomain/mark | (the )?public domain
 proprietary | rights reserved | LicenseRef-(Proprietary|Commercial) | example\.invalid/proprietary | all rights reserved
@@ -74,12 +74,12 @@ proprietary | proprietary | LicenseRef-Scancode-proprietary\S{0,40} | example\.i
 #: Forms of a signature, in order of priority: what surrounds the identifier
 #: (i), address (a) or name (n), and how sure a match is.
 FORMS = (
-    (r"SPDX-License-Identifier: {{0,9}}(?:{i})(?![\w.-])", 1.0),
+    (r"SPDX-License-Identifier:\s{{0,9}}(?:{i})(?![\w.-])", 1.0),
     (r"(?:https?://)?(?:www\.)?(?:{a})[^\s<>\"']{{0,80}}", 0.95),
     (r"(?:licen[sc]ed|released|distributed|published|provided|available|covered) (?:under|by|to you under) "
      r"(?:the )?(?:terms of )?(?:{n})(?: licen[sc]e)?(?!\w)(?:,? (?:version |v)?\d(?:\.\d)?)?", 0.9),
     (r"(?<!\w)(?:{n}) licen[sc]e(?!\w)", 0.8),
-    (r"licen[sc]e ?: {{0,9}}[\"']?(?:{n}|{i})(?!\w)", 0.8),
+    (r"licen[sc]e ?:\s{{0,9}}[\"']?(?:{n}|{i})(?!\w)", 0.8),
 )
 #: Every passage with a signature holds at least one of these, in any case.
 GENERAL = "licens licenc spdx commons copyleft reserved domain gpl cc0 :// www.".split() + ["cc by", "cc-by"]
@@ -103,7 +103,8 @@ def signature_rules() -> list[tuple[str, str, str, int, float]]:
     for line in LICENSES.strip().splitlines():
         label, keyword, identifier, address, name = (x.strip() for x in line.split(" | ", 4))
         for priority, (form, confidence) in enumerate(FORMS):
-            pattern = form.format(i=identifier, a=address, n=name).replace(" ", r"[\s-]{1,9}")
+            pattern = form.format(i=identifier, a=address, n=name)
+            pattern = pattern.replace(" ?", r"[\s-]{0,9}").replace(" ", r"[\s-]{1,9}")
             # A tag or an address need not hold the keyword of the name.
             key = {0: "spdx", 1: address.split("\\")[0]}.get(priority, keyword)
             rules.append((label, key, f"(?i){pattern}", priority, confidence))
@@ -121,7 +122,7 @@ def _rule_table() -> Column:
         *(
             F.struct(
                 F.lit(label).alias("label"),
-                F.lit(keyword.replace(" ?", "")).alias("keyword"),
+                F.lit(keyword).alias("keyword"),
                 F.lit(pattern).alias("pattern"),
                 F.lit(priority).alias("priority"),
                 F.lit(confidence).alias("confidence"),
@@ -176,8 +177,10 @@ def license_detections(text: Column) -> Column:
                     lambda d: d.withField("start", d["start"] + shift).withField("end", d["end"] + shift),
                 )
 
-            found = let(F.concat(before, passage, after), lambda p: _detections(p, rules))
-            return F.when(_holds_general(passage), let(found, placed))
+            return let(
+                F.concat(before, passage, after),
+                lambda p: F.when(_holds_general(p), let(_detections(p, rules), placed)),
+            )
 
         return F.array_sort(F.flatten(F.array_compact(F.transform(passages, one))))
 
