@@ -76,38 +76,30 @@ def without_default(agg: DataFrame, count_col: str = "_n") -> DataFrame:
     return agg.where(F.col(count_col) > 0).drop(count_col)
 
 
+PAGE_BITS = 16
+
+
 def group_by_key(
     df: DataFrame,
     keys: Sequence[str],
     value: str,
     name: str = "values",
-    ordered: bool = True,
-    chunk_bits: int = 20,
+    page: Column | None = None,
+    page_name: str = "page",
 ) -> DataFrame:
-    """Gather each key's values into one array.
-
-    Use this only when the values themselves are wanted: the result row of a
-    key holds all its values.  The gathering is split so that no task sorts
-    or buffers a hot key alone: values are first collected per key and value
-    range (``value >> chunk_bits`` for integral values), each chunk sorted in
-    parallel, and the sorted chunks concatenated in range order.  Only the
-    final concatenation touches a whole group.
+    """Gather each key's values, of any type, into sorted pages.
+
+    Use this only when the values themselves are wanted.  A key has as many
+    rows as it has pages, so no row and no task holds a hot key whole.  By
+    default a page takes at most ``2 ** PAGE_BITS`` rows that lie together in
+    the input; ``page`` gives another rule, such as a range of the values.
     """
-    v = F.col(value)
-    if ordered:
-        chunk = F.shiftright(v.cast("bigint"), chunk_bits)
-        chunks = df.groupBy(*keys, chunk.alias("_chunk")).agg(
-            F.array_sort(F.collect_list(v)).alias("_part")
-        )
-        return chunks.groupBy(*keys).agg(
-            F.flatten(
-                F.transform(
-                    F.array_sort(F.collect_list(F.struct("_chunk", "_part"))),
-                    lambda s: s["_part"],
-                )
-            ).alias(name)
-        )
-    return df.groupBy(*keys).agg(F.collect_list(v).alias(name))
+    pages = F.shiftright(F.monotonically_increasing_id(), PAGE_BITS) if page is None else page
+    return (
+        df.withColumn(page_name, pages)
+        .groupBy(*keys, page_name)
+        .agg(F.array_sort(F.collect_list(value)).alias(name))
+    )
 
 
 def fold_values(values: Column | str, zero: Column | int = 0, step=None) -> Column:

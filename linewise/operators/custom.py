@@ -28,9 +28,11 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 
 def udf_scalar(fn: Callable, return_type: str, vectorized: bool = True) -> Callable[..., Column]:
@@ -59,18 +61,29 @@ def udtf_rows(
 ) -> DataFrame:
     """Run a row generator: ``fn(row)`` yields any number of output tuples.
 
-    Rows are handed over in Arrow batches with ``mapInPandas``; ``schema`` is
-    the DDL schema of the output tuples.
+    Rows are handed over in Arrow batches, as dicts of plain values; ``schema``
+    is the DDL schema of the output tuples.
     """
     source = df.select(*columns) if columns else df
-    out_names = [f.name for f in T._parse_datatype_string(schema).fields]
+    arrow = to_arrow_schema(T._parse_datatype_string(schema))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [out for record in batch.to_dict("records") for out in fn(record)]
-            yield pd.DataFrame.from_records(rows, columns=out_names)
+            yield _batch([out for record in batch.to_pylist() for out in fn(record)], arrow)
 
-    return source.mapInPandas(run, schema)
+    return source.mapInArrow(run, schema)
+
+
+def _batch(rows: Sequence[Sequence], schema: pa.Schema) -> pa.RecordBatch:
+    """Rows of plain values as an Arrow batch; null, NaN and large integers stay as they are."""
+    columns = zip(*rows, strict=True) if rows else [()] * len(schema)
+    arrays = [pa.array(c, field.type, from_pandas=False) for c, field in zip(columns, schema, strict=True)]
+    return pa.RecordBatch.from_arrays(arrays, schema=schema)
+
+
+def _comparable(key: Sequence) -> tuple:
+    """A key that equals itself even where it holds NaN."""
+    return tuple("NaN" if isinstance(k, float) and k != k else (k,) for k in key)
 
 
 @dataclass(frozen=True)
@@ -134,79 +147,63 @@ class MergeableAggregate:
         source = df.select(*keys, F.col(value).alias("_v"))
         if not keys:
             source = source.withColumn("_global", F.lit(0))
-        source = source.withColumn("_valid", F.col("_v").isNotNull())
-
         key_fields = [source.schema[k] for k in key_list]
-        state_fields = T._parse_datatype_string(self.state_schema).fields
-        result_fields = T._parse_datatype_string(self.result_schema).fields
-        state_names = [f.name for f in state_fields]
-        result_names = [f.name for f in result_fields]
-        partial_schema = T.StructType(key_fields + state_fields)
-        # Arrow turns a pandas NaN into null; floating results travel with a
-        # NaN flag so a NaN result (such as the mean of an empty state) stays NaN.
-        floating = [f.name for f in result_fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
-        flags = [T.StructField(f"_nan_{n}", T.BooleanType()) for n in floating]
-        final_schema = T.StructType(key_fields + result_fields + flags)
-
+        states = T._parse_datatype_string(self.state_schema)
+        results = T._parse_datatype_string(self.result_schema)
+        partial_schema = T.StructType(key_fields + states.fields)
+        final_schema = T.StructType(key_fields + results.fields)
+        partial_arrow, final_arrow = to_arrow_schema(partial_schema), to_arrow_schema(final_schema)
         create, add, merge, extract = self.create, self.add, self.merge, self.extract
         flush_keys = self.flush_keys
 
-        def to_frame(states: dict) -> pd.DataFrame:
-            rows = [
-                (*(k if isinstance(k, tuple) else (k,)), *(s[n] for n in state_names))
-                for k, s in states.items()
-            ]
-            return pd.DataFrame.from_records(rows, columns=key_list + state_names)
+        def fold_partitions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            open_states: dict[tuple, tuple] = {}
+
+            def flush() -> pa.RecordBatch:
+                rows = [(*key, *(state[n] for n in states.names)) for key, state in open_states.values()]
+                open_states.clear()
+                return _batch(rows, partial_arrow)
 
-        def fold_partitions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            states: dict = {}
             for batch in batches:
-                grouped = batch.groupby(key_list, dropna=False, sort=False)
-                for key, rows in grouped:
-                    key = key if isinstance(key, tuple) else (key,)
-                    key = tuple(None if pd.isna(k) else k for k in key)
-                    values = rows["_v"][rows["_valid"].to_numpy(dtype=bool)]
-                    states[key] = add(states[key] if key in states else create(), values)
-                if len(states) >= flush_keys:
-                    yield to_frame(states)
-                    states = {}
-            if states:
-                yield to_frame(states)
-
-        out_columns = key_list + result_names + [f"_nan_{n}" for n in floating]
-
-        def merge_partitions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            # every partial state of a key arrives in this task; fold them as they come
-            merged_states: dict = {}
+                rows_of: dict[tuple, tuple[tuple, list[int]]] = {}
+                for i, key in enumerate(zip(*(batch.column(k).to_pylist() for k in key_list), strict=True)):
+                    rows_of.setdefault(_comparable(key), (key, []))[1].append(i)
+                for same, (key, rows) in rows_of.items():
+                    values = batch.column("_v").take(pa.array(rows)).drop_null().to_pandas()
+                    state = open_states[same][1] if same in open_states else create()
+                    open_states[same] = key, add(state, values)
+                if len(open_states) >= flush_keys:
+                    yield flush()
+            yield flush()
+
+        def merge_partitions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            # States come sorted by key, so a key is complete when the next one starts.
+            key = state = same = None
             for batch in batches:
-                keys_part = batch[key_list].itertuples(index=False, name=None)
-                states_part = batch[state_names].itertuples(index=False, name=None)
-                for key, row in zip(keys_part, states_part):
-                    key = tuple(None if pd.isna(k) else k for k in key)
-                    state = dict(zip(state_names, row))
-                    merged_states[key] = merge(merged_states[key], state) if key in merged_states else state
-            rows = []
-            for key, state in merged_states.items():
-                result = extract(merge(create(), state))
-                values = [result[n] for n in result_names]
-                nan_flags = [result[n] is not None and result[n] != result[n] for n in floating]
-                rows.append([*key, *values, *nan_flags])
-            yield pd.DataFrame(rows, columns=out_columns)
-
-        partial = source.mapInPandas(fold_partitions, partial_schema)
-        merged = partial.repartition(*key_list).mapInPandas(merge_partitions, final_schema)
-        restored = merged.select(
-            *keys,
-            *[
-                F.when(F.col(f"_nan_{n}"), F.lit(float("nan")).cast(merged.schema[n].dataType))
-                .otherwise(F.col(n))
-                .alias(n)
-                if n in floating
-                else F.col(n)
-                for n in result_names
-            ],
+                done = []
+                for row in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                    new_key, new = row[: len(key_list)], dict(zip(states.names, row[len(key_list) :], strict=True))
+                    if _comparable(new_key) == same:
+                        state = merge(state, new)
+                        continue
+                    if same is not None:
+                        done.append((*key, *finished(state)))
+                    key, state, same = new_key, new, _comparable(new_key)
+                yield _batch(done, final_arrow)
+            if same is not None:
+                yield _batch([(*key, *finished(state))], final_arrow)
+
+        def finished(state: dict) -> list:
+            result = extract(merge(create(), state))
+            return [result[n] for n in results.names]
+
+        return (
+            source.mapInArrow(fold_partitions, partial_schema)
+            .repartition(*key_list)
+            .sortWithinPartitions(*key_list)
+            .mapInArrow(merge_partitions, final_schema)
+            .select(*keys, *results.names)
         )
-        return restored
 
 
 def _mean_create() -> dict:

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import json
 import logging
-import threading
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -54,16 +53,3 @@ def report(observation: Observation, path: str | None = None, spark=None) -> dic
         finally:
             stream.close()
     return figures
-
-
-def report_when_done(observation: Observation, path: str | None = None, spark=None) -> threading.Thread:
-    """Report the figures in the background once the first action on the observed frame ends.
-
-    The observed frame stays lazy and is read exactly once, by whatever
-    action the caller runs on it.
-    """
-    worker = threading.Thread(
-        target=report, args=(observation, path, spark), name="linewise-observe", daemon=True
-    )
-    worker.start()
-    return worker

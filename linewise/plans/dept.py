@@ -25,13 +25,15 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from linewise.functions.render import joined_key, key_value_line
 from linewise.functions.text import field_at, field_count, has_fields, java_trim, split_fields
 from linewise.operators.aggregates import count_per_key, group_by_key
-from linewise.operators.observe import line_metrics, report_when_done, tap_observe
+from linewise.operators.observe import line_metrics, report, tap_observe
 from linewise.operators.records import require_fields
-from linewise.plans.publish import publish, publish_stored
+from linewise.operators.setops import branch_labels
+from linewise.plans.publish import publish, publish_stored, write_table
 from linewise.sources.paths import fresh_dir
 from linewise.sources.tables import read_table
 
@@ -39,6 +41,7 @@ MIN_FIELDS = 4
 ACCOUNTS = "Accounts"
 BRANCH_LABELS = ("Accounts", "HR")
 QUARANTINE_COLUMNS = ("line_id", "source_file", "line_no", "value")
+QUARANTINE_SCHEMA = "line_id bigint, source_file string, line_no bigint, value string"
 
 
 def long_enough(line: str = "value"):
@@ -149,11 +152,13 @@ def trimmed_lines_job(lines: DataFrame, labels: Sequence[str] = BRANCH_LABELS) -
 
 def name_line_lists_job(lines: DataFrame) -> DataFrame:
     """label, name, line_ids (ascending), n: the ids of every line per (label, name)."""
-    keyed = with_fields(lines, "drop").select(
-        java_trim(_field(3)).alias("label"), _field(1).alias("name"), "line_id"
+    pages = name_line_chunks_job(lines).groupBy("label", "name").agg(
+        F.array_sort(F.collect_list(F.struct("chunk", "line_ids"))).alias("pages")
+    )
+    line_ids = F.flatten(F.transform("pages", lambda page: page["line_ids"]))
+    return pages.select("label", "name", line_ids.alias("line_ids")).withColumn(
+        "n", F.size("line_ids").cast("bigint")
     )
-    lists = group_by_key(keyed, ["label", "name"], "line_id", name="line_ids")
-    return lists.withColumn("n", F.size("line_ids").cast("bigint"))
 
 
 CHUNK_BITS = 16
@@ -167,14 +172,10 @@ def name_line_chunks_job(lines: DataFrame, chunk_bits: int = CHUNK_BITS) -> Data
     and the pages are gathered and sorted in parallel.
     """
     keyed = with_fields(lines, "drop").select(
-        java_trim(_field(3)).alias("label"),
-        _field(1).alias("name"),
-        F.shiftright(F.col("line_id"), chunk_bits).alias("chunk"),
-        "line_id",
-    )
-    pages = keyed.groupBy("label", "name", "chunk").agg(
-        F.array_sort(F.collect_list("line_id")).alias("line_ids")
+        java_trim(_field(3)).alias("label"), _field(1).alias("name"), "line_id"
     )
+    chunk = F.shiftright(F.col("line_id"), chunk_bits)
+    pages = group_by_key(keyed, ["label", "name"], "line_id", "line_ids", page=chunk, page_name="chunk")
     return pages.withColumn("n", F.size("line_ids").cast("bigint"))
 
 
@@ -191,6 +192,20 @@ def file_line_counts_job(lines: DataFrame) -> DataFrame:
     )
 
 
+def line_checks_job(lines: DataFrame) -> DataFrame:
+    """source_file, check_name, n: lines of each file that meet a check; one line may meet several."""
+    department = _field(3)
+    checks = {
+        "empty": F.col("value") == "",
+        "short": ~long_enough(),
+        "padded": long_enough() & (java_trim(department) != department),
+        "carriage_return": F.endswith("value", F.lit("\r")),
+        "quoted": F.contains("value", F.lit('"')),
+    }
+    checked = branch_labels(lines.select("source_file", "value"), checks, label="check_name")
+    return count_per_key(checked, ["source_file", "check_name"])
+
+
 # A recorded day as stored in field 4: day of month, two-digit month, year.
 DAY_PATTERN = r"\A[0-9]{1,2}-[0-9]{2}-[0-9]{4}\z"
 DAY_FORMAT = "d-MM-yyyy"
@@ -220,6 +235,33 @@ def late_files_job(lines: DataFrame) -> DataFrame:
     return per_file.withColumn("days_late", F.datediff(F.to_date("loaded_at"), F.col("last_day")))
 
 
+def attendance_job(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Monthly attendance per department, and the lines that could not be read.
+
+    An attendance is a distinct department, employee (field 0) and day, so a
+    file delivered twice changes nothing.  The report has label, month,
+    n_employees and n_attendances.
+    """
+    day = F.when(has_fields("value", 5), F.when(_trimmed_day().rlike(DAY_PATTERN), F.try_to_date(_trimmed_day(), DAY_FORMAT)))
+    dated = lines.withColumn("_day", day)
+    days = dated.where("_day is not null").select(
+        java_trim(_field(3)).alias("label"), _field(0).alias("employee"), F.col("_day").alias("day")
+    )
+    per_employee = (
+        days.distinct()
+        .groupBy("label", F.trunc("day", "month").alias("month"), "employee")
+        .agg(F.count(F.lit(1)).alias("days"))
+    )
+    report = per_employee.groupBy("label", "month").agg(
+        F.count(F.lit(1)).alias("n_employees"), F.sum("days").alias("n_attendances")
+    )
+    return report, dated.where("_day is null").select(*QUARANTINE_COLUMNS)
+
+
+def _trimmed_day() -> Column:
+    return java_trim(_field(4, checked=False))
+
+
 def counts_with_quarantine(lines: DataFrame, keys: Mapping[str, Column], keep: Column, out_dir: str) -> DataFrame:
     """Count kept lines per key and set short lines aside, in one scan.
 
@@ -233,7 +275,7 @@ def counts_with_quarantine(lines: DataFrame, keys: Mapping[str, Column], keep: C
     """
     routed = routed_counts(lines, keys, keep)
     routed.write.partitionBy("_kind").mode("errorifexists").parquet(f"{out_dir}/routed")
-    return read_routed(lines.sparkSession, out_dir, "count").select(*keys, "n")
+    return read_routed(lines.sparkSession, out_dir, "count", routed.schema).select(*keys, "n")
 
 
 def routed_counts(lines: DataFrame, keys: Mapping[str, Column], keep: Column) -> DataFrame:
@@ -251,14 +293,19 @@ def routed_counts(lines: DataFrame, keys: Mapping[str, Column], keep: Column) ->
     return tagged.groupBy("_kind", *keys, *QUARANTINE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
 
 
-def read_routed(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
-    """One kind (``count`` or ``short``) of the rows stored by :func:`counts_with_quarantine`."""
-    return spark.read.parquet(f"{out_dir}/routed").where(F.col("_kind") == kind).drop("_kind")
+def read_routed(spark: SparkSession, out_dir: str, kind: str, schema: StructType | str) -> DataFrame:
+    """One kind (``count`` or ``short``) of the rows stored by :func:`counts_with_quarantine`.
+
+    ``schema`` names the stored columns wanted and ``_kind``; it makes a job
+    that stored no rows read back as an empty table.
+    """
+    stored = spark.read.schema(schema).parquet(f"{out_dir}/routed")
+    return stored.where(F.col("_kind") == kind).drop("_kind")
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     """The short lines a lenient job set aside."""
-    return read_routed(spark, out_dir, "short").select(*QUARANTINE_COLUMNS)
+    return read_routed(spark, out_dir, "short", f"{QUARANTINE_SCHEMA}, _kind string")
 
 
 def observed_lines_job(lines: DataFrame) -> tuple[DataFrame, Observation]:
@@ -273,13 +320,18 @@ def _lines(spark: SparkSession, base_dir: str, columns=("value",)) -> DataFrame:
     return read_table(spark, base_dir, "dept_lines", list(columns))
 
 
+def _checked_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "dept_checked_lines", ["value"])
+
+
 def dept_name_counts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Strict per-name count of exact-Accounts lines; text shards of ``name: n``.
 
-    Fails, writing nothing, when any line has fewer than four fields.
+    Reads files that were checked for short lines before; fails, writing
+    nothing, when any line still has fewer than four fields.
     """
     out = out_dir or fresh_dir(spark, "dept_name_counts")
-    return publish(name_counts_job(_lines(spark, base_dir), "fail"), out, "line", "shards")
+    return publish(name_counts_job(_checked_lines(spark, base_dir), "fail"), out, "line", "shards")
 
 
 def dept_name_counts_lenient(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -293,13 +345,44 @@ def dept_name_counts_lenient(spark: SparkSession, base_dir: str, out_dir: str |
 def dept_pair_counts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Strict count per (department, name) of exact-Accounts lines, reported as one text file."""
     out = out_dir or fresh_dir(spark, "dept_pair_counts")
-    return publish(pair_counts_job(_lines(spark, base_dir), "fail"), out, "line", "single")
+    return publish(pair_counts_job(_checked_lines(spark, base_dir), "fail"), out, "line", "single")
+
+
+def dept_pair_counts_lenient(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Count per (department, name) of exact-Accounts lines; short lines go to the quarantine."""
+    out = out_dir or fresh_dir(spark, "dept_pair_counts_lenient")
+    lines = _lines(spark, base_dir, QUARANTINE_COLUMNS)
+    counts = counts_with_quarantine(
+        lines, {"department": _field(3), "name": _field(1)}, _field(3) == ACCOUNTS, out
+    )
+    line = key_value_line(joined_key("department", "name", ","), "n")
+    return publish_stored(counts.withColumn("line", line), out, "line", "shards")
+
+
+def dept_quarantine(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The lines that the lenient name counts set aside, as stored for review."""
+    out = out_dir or fresh_dir(spark, "dept_quarantine")
+    dept_name_counts_lenient(spark, base_dir, out)
+    return read_quarantine(spark, out)
+
+
+def dept_line_checks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per file, how many lines are empty, short, padded, quoted or end in a carriage return."""
+    return line_checks_job(_lines(spark, base_dir, ("source_file", "value")))
+
+
+def dept_attendance_monthly(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Monthly attendance per department; lines without a readable day go to ``unreadable``."""
+    out = out_dir or fresh_dir(spark, "dept_attendance_monthly")
+    report, unreadable = attendance_job(_lines(spark, base_dir, QUARANTINE_COLUMNS))
+    write_table(unreadable, f"{out}/unreadable")
+    return write_table(report, f"{out}/report")
 
 
 def dept_branch_counts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Strict Accounts and HR branch counts in one scan; one ``.txt`` file of lines."""
     out = out_dir or fresh_dir(spark, "dept_branch_counts")
-    return publish(label_counts_job(_lines(spark, base_dir), "fail"), out, "line", "single")
+    return publish(label_counts_job(_checked_lines(spark, base_dir), "fail"), out, "line", "single")
 
 
 def dept_branch_counts_lenient(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -371,14 +454,14 @@ def dept_daily_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dept_lines_observed(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The lines passed through unchanged; the figures are reported when they have passed.
+    """The lines passed through unchanged, with figures on all of them.
 
-    The returned frame is lazy: the caller's action (a write, a collect) is
-    the one read of the input, and it computes the row count, the number of
-    empty lines and the longest line on the way.  The figures are then logged
-    and written to ``metrics.json`` in the run folder.
+    One pass over the input stores the lines and counts the rows, the empty
+    lines and the longest line on the way.  The figures are logged and written
+    to ``metrics.json`` in the run folder before the stored lines are returned.
     """
     out = out_dir or fresh_dir(spark, "dept_lines_observed")
     observed, observation = observed_lines_job(_lines(spark, base_dir, ("line_id", "value")))
-    report_when_done(observation, f"{out}/metrics.json", spark)
-    return observed
+    stored = write_table(observed, f"{out}/lines")
+    report(observation, f"{out}/metrics.json", spark)
+    return stored

@@ -17,6 +17,7 @@ from linewise.functions.render import list_text, number_text
 from linewise.operators.records import map_elements
 from linewise.plans.publish import publish
 from linewise.sources.paths import fresh_dir
+from linewise.operators.setops import union_all
 from linewise.sources.tables import read_table
 from linewise.sources.text_files import read_lines
 from linewise.sources.text_sink import write_text_shards, write_text_single
@@ -75,3 +76,23 @@ def export_int_values(spark: SparkSession, base_dir: str, out_dir: str | None =
     out = out_dir or fresh_dir(spark, "export_int_values")
     values = read_table(spark, base_dir, "int_values", ["value_id", "value"])
     return publish(int_value_lines_job(values), out, "line", "single")
+
+
+def export_collections_sharded(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Score lines, integer lists and integers as text, each in its own folder of shards.
+
+    Returns collection (the table's name) and line, read back from the files.
+    Null integers are left out.
+    """
+    out = out_dir or fresh_dir(spark, "export_collections_sharded")
+    collections = {
+        "score_lines": read_table(spark, base_dir, "score_lines", ["value"]).withColumnRenamed("value", "line"),
+        "int_lists": int_list_lines_job(read_table(spark, base_dir, "int_lists")),
+        "int_values": int_value_lines_job(read_table(spark, base_dir, "int_values")).where("line is not null"),
+    }
+    return union_all(
+        [
+            export_lines(lines, "line", f"{out}/{name}").select(F.lit(name).alias("collection"), "line")
+            for name, lines in collections.items()
+        ]
+    )

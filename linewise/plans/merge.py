@@ -7,12 +7,13 @@ count added, and ``last_loaded_at`` keeps the latest arrival time of a
 counted line.
 
 The table is stored as numbered versions (``versions/v=<k>/attempt=<id>``)
-plus a ledger of merged batches (marker files).  A merge writes version
-``k + 1`` from version ``k`` and the batch into a new attempt folder, and
-only then records the batch, with that attempt, in the ledger; the ledger
-names the current version.  A merge that dies half way leaves an attempt no
-ledger entry names, which readers never see, and a batch already in the
-ledger is skipped, so merging the same batch twice changes nothing.
+plus a ledger with one marker file per version, which names the merged batch
+and its attempt.  A merge writes version ``k + 1`` from version ``k`` and the
+batch into a new attempt folder, and only then claims the version by creating
+its marker.  Of two merges at the same time one gets the marker; the other
+starts again from the new version, so no batch is lost.  A merge that dies half
+way leaves an attempt no marker names, which readers never see, and a batch
+already in the ledger is skipped, so merging it twice changes nothing.
 Nothing is overwritten or deleted.
 
 The merge is an upsert written as one aggregation: the current rows and the
@@ -24,6 +25,9 @@ join.
 
 from __future__ import annotations
 
+import time
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,14 +53,14 @@ def batch_counts(lines: DataFrame, department: str = ACCOUNTS) -> DataFrame:
 class CountTable:
     """Stored per-name counts with a ledger of merged batches.
 
-    The ledger is a folder of empty marker files named
-    ``<version>.<attempt>.<batch>``; listing it is a metadata call, so
+    Markers never change, so each one is read once per ``CountTable``;
     checking and recording a batch costs no Spark job.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._entries: list[tuple[int, str, str]] = []
 
     def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
@@ -65,15 +69,34 @@ class CountTable:
 
     def ledger(self) -> list[tuple[int, str, str]]:
         """(version, attempt, batch) of every merged batch, oldest first."""
-        folder, fs = self._fs(f"{self.path}/ledger")
-        if not fs.exists(folder):
-            return []
-        entries = []
-        for status in fs.listStatus(folder):
-            parts = status.getPath().getName().split(".", 2)
-            if len(parts) == 3 and parts[0].isdigit():
-                entries.append((int(parts[0]), parts[1], parts[2]))
-        return sorted(entries)
+        while True:
+            version = len(self._entries)
+            marker, fs = self._fs(f"{self.path}/ledger/{version:012d}")
+            if not fs.exists(marker):
+                return list(self._entries)
+            stream = fs.open(marker)
+            try:
+                text = bytes(stream.readAllBytes()).decode()
+            finally:
+                stream.close()
+            if text.endswith("\n"):
+                attempt, batch = text.rstrip("\n").split(".", 1)
+                self._entries.append((version, attempt, batch))
+            else:  # its writer has created the marker and is about to fill it
+                time.sleep(0.05)
+
+    def _claim(self, version: int, attempt: str, batch: str) -> bool:
+        """Create the marker of ``version``; False if another merge has."""
+        marker, fs = self._fs(f"{self.path}/ledger/{version:012d}")
+        try:
+            stream = fs.create(marker, False)
+        except Py4JJavaError:
+            if fs.exists(marker):
+                return False
+            raise
+        stream.write(bytearray(f"{attempt}.{_safe(batch)}\n".encode()))
+        stream.close()
+        return True
 
     def current_version(self) -> int | None:
         """Number of the current stored version, None before the first merge."""
@@ -96,26 +119,24 @@ class CountTable:
 
     def merge(self, lines: DataFrame, batch: str, department: str = ACCOUNTS) -> bool:
         """Merge one batch of lines; returns False when ``batch`` was merged before."""
-        entries = self.ledger()
-        if any(b == _safe(batch) for _, _, b in entries):
-            return False
-        new_version = entries[-1][0] + 1 if entries else 0
-        attempt = new_attempt_id()
-        write_attempt(short_lines(lines), f"{self.path}/quarantine/batch={_safe(batch)}", attempt)
-        incoming = batch_counts(lines, department)
-        merged = (
-            self.read()
-            .unionByName(incoming)
-            .groupBy("name")
-            .agg(
-                F.sum("n").cast("bigint").alias("n"),
-                F.max("last_loaded_at").alias("last_loaded_at"),
+        while not self.merged(batch):
+            entries = self.ledger()
+            new_version = len(entries)
+            attempt = new_attempt_id()
+            write_attempt(short_lines(lines), f"{self.path}/quarantine/batch={_safe(batch)}", attempt)
+            merged = (
+                self.read()
+                .unionByName(batch_counts(lines, department))
+                .groupBy("name")
+                .agg(
+                    F.sum("n").cast("bigint").alias("n"),
+                    F.max("last_loaded_at").alias("last_loaded_at"),
+                )
             )
-        )
-        write_attempt(merged, f"{self.path}/versions/v={new_version}", attempt)
-        marker, fs = self._fs(f"{self.path}/ledger/{new_version:012d}.{attempt}.{_safe(batch)}")
-        fs.create(marker, False).close()
-        return True
+            write_attempt(merged, f"{self.path}/versions/v={new_version}", attempt)
+            if self._claim(new_version, attempt, batch):
+                return True
+        return False
 
     def quarantine(self) -> DataFrame:
         """Short lines of every merged batch, from the attempts the ledger names."""

@@ -20,6 +20,7 @@ LINE_TABLE_SCHEMA = (
 )
 SCHEMAS = {
     "dept_lines": LINE_TABLE_SCHEMA,
+    "dept_checked_lines": LINE_TABLE_SCHEMA,
     "text_lines": LINE_TABLE_SCHEMA,
     "readings": "reading_id bigint, series string, taken_at timestamp_ntz, "
     "loaded_at timestamp_ntz, value double",

@@ -8,14 +8,15 @@ one row per split:
 
 1. scan the folder once; tag each line with its file, the byte offset of its
    split (``_metadata.file_block_start``) and ``monotonically_increasing_id``,
-   which is consecutive within a split;
-2. aggregate to one row per split: its first id and its line count;
+   which is consecutive within a split, and store the tagged lines: Spark cuts
+   files into other splits when the number of cores changes, so a second scan
+   need not find the same ones;
+2. aggregate the stored lines to one row per split: its first id and its line
+   count;
 3. a window over the splits of each file turns the counts into the number of
    lines before each split;
 4. join that split table back and add the position within the split.  The
-   split table has one row per input split - the same count the driver
-   already plans tasks for - so it is broadcast after its row count is
-   checked against a bound, and joined with a shuffle beyond it.
+   split table is stored too, so Spark knows its size and picks the join.
 
 Lines end at a line feed only.  A carriage return just before the line feed is
 dropped, other carriage returns stay part of the line.
@@ -27,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linewise.functions.text import strip_final_cr
+from linewise.sources.paths import fresh_dir
 
 TEXT_SCHEMA = "value string"
 
@@ -41,43 +43,36 @@ def read_lines(spark: SparkSession, path: str, strip_cr: bool = False) -> DataFr
     return raw.select(strip_final_cr("value").alias("value")) if strip_cr else raw
 
 
-# Largest number of splits whose offset table is broadcast: one row per
-# input split (file path and three longs), about 150 bytes each, so this
-# bounds the broadcast near 150 MB, reached only around 128 TB of input at
-# 128 MB splits.  Beyond it the line rows are shuffled to the split table.
-MAX_BROADCAST_SPLITS = 1_000_000
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def number_lines(tagged: DataFrame, max_broadcast_splits: int = MAX_BROADCAST_SPLITS) -> DataFrame:
+def number_lines(tagged: DataFrame) -> DataFrame:
     """Add ``line_no`` to lines tagged with ``_file``, ``_block`` and ``_rid``.
 
     ``_rid`` must be consecutive within each (``_file``, ``_block``) split, in
     file order, as ``monotonically_increasing_id`` is inside one scan task.
-    The split table is computed once and checkpointed to the session's shared
-    checkpoint folder (it is one row per split), then broadcast when its row
-    count is within ``max_broadcast_splits``.
+    The lines are read once and stored, with the table of splits, under the
+    session's shared checkpoint folder; the result reads those stored rows.
     """
-    splits = tagged.groupBy("_file", "_block").agg(
-        F.min("_rid").alias("_first_rid"), F.count(F.lit(1)).alias("_n")
-    )
+    out = fresh_dir(tagged.sparkSession, "numbered_lines")
+    lines = _stored(tagged, f"{out}/lines")
     before = Window.partitionBy("_file").orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1
     )
     splits = (
-        splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+        lines.groupBy("_file", "_block")
+        .agg(F.min("_rid").alias("_first_rid"), F.count(F.lit(1)).alias("_n"))
+        .withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
         .drop("_n")
-        .checkpoint(eager=True)
     )
-    if splits.count() <= max_broadcast_splits:
-        splits = F.broadcast(splits)
-    return tagged.join(splits, ["_file", "_block"]).withColumn(
+    return lines.join(_stored(splits, f"{out}/splits"), ["_file", "_block"]).withColumn(
         "line_no", F.col("_offset") + (F.col("_rid") - F.col("_first_rid")) + 1
     )
 
 
-def read_numbered_lines(
-    spark: SparkSession, folder: str, max_broadcast_splits: int = MAX_BROADCAST_SPLITS
-) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every text file in ``folder``: source_file, line_no, value.
 
     ``source_file`` is the file name without its folder and ``line_no`` the
@@ -91,7 +86,7 @@ def read_numbered_lines(
         F.monotonically_increasing_id().alias("_rid"),
         strip_final_cr("value").alias("value"),
     )
-    return number_lines(tagged, max_broadcast_splits).select(
+    return number_lines(tagged).select(
         F.col("_name").alias("source_file"),
         F.col("line_no").cast("bigint").alias("line_no"),
         "value",

@@ -79,7 +79,8 @@ def test_sums_do_not_wrap(spark):
 def test_group_then_fold_equals_per_key_sum(spark):
     rows = [("a", 1), ("b", 1), ("a", 1), ("c", 1), ("a", 1)]
     df = spark.createDataFrame(rows, "k string, v int")
-    grouped = group_by_key(df, ["k"], "v", ordered=False).select("k", fold_values("values").alias("n"))
+    pages = group_by_key(df, ["k"], "v").select("k", fold_values("values").alias("n"))
+    grouped = sum_per_key(pages, ["k"], "n")
     direct = count_per_key(df, ["k"])
     assert sorted(map(tuple, grouped.collect())) == sorted(map(tuple, direct.collect()))
 
@@ -130,6 +131,29 @@ def test_callback_flushes_states_at_the_limit(spark):
     assert got == {f"k{i}": 10 for i in range(10)}
 
 
+def test_callback_keys_stay_exact(spark):
+    # Neighbouring integers that are one number as doubles, and null beside NaN.
+    rows = [(2**53, float("nan")), (2**53 + 1, None), (None, 1.0), (None, float("nan")), (2**53, float("nan"))]
+    df = spark.createDataFrame([(*r, 2.0) for r in rows], "id bigint, x double, value double").repartition(3)
+    found = MEAN_CALLBACKS.run(df, "value", ["id", "x"]).collect()
+    assert Counter((r.id, str(r.x), r.n) for r in found) == Counter(
+        [(2**53, "nan", 2), (2**53 + 1, "None", 1), (None, "1.0", 1), (None, "nan", 1)]
+    )
+
+
+def test_row_generator_gets_exact_integers(spark):
+    df = spark.createDataFrame([(2**53 + 1,), (None,)], "id bigint")
+    rows = udtf_rows(df, lambda r: [(r["id"], type(r["id"]).__name__)], "id bigint, kind string").collect()
+    assert {tuple(r) for r in rows} == {(2**53 + 1, "int"), (None, "NoneType")}
+
+
+def test_grouped_pages_hold_every_value_once(spark):
+    df = spark.createDataFrame([("k", s) for s in "dbca"], "k string, v string").repartition(2)
+    pages = group_by_key(df, ["k"], "v").collect()
+    assert all(p["values"] == sorted(p["values"]) for p in pages)
+    assert sorted(v for p in pages for v in p["values"]) == list("abcd")
+
+
 def test_summary_callbacks_with_all_null_key(spark):
     df = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("b", None)], "series string, value double")
     got = {r.series: r for r in SUMMARY_CALLBACKS.run(df, "value", ["series"]).collect()}

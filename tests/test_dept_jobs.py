@@ -128,8 +128,58 @@ def test_name_line_lists_sorted_and_chunked(spark):
 
     ids = [5, 3, 2_000_000, 1, 1_048_576, 7]
     df = spark.createDataFrame([("k", i) for i in ids], "k string, id bigint").repartition(3)
-    got = group_by_key(df, ["k"], "id", name="ids").collect()
-    assert got[0].ids == sorted(ids)
+    got = group_by_key(df, ["k"], "id", name="ids", page=F.shiftright("id", 20)).orderBy("page").collect()
+    assert [r.ids for r in got] == [[1, 3, 5, 7], [1_048_576, 2_000_000]]
+
+
+def test_line_ids_per_name_whole_and_in_pages(spark):
+    df = lines_frame(spark, ["1,A,x, HR", "2,A,x,HR,", "a,b", "3,B,x,HR", "4,A,x,hr"])
+    pages = {(r.label, r.name, r.chunk): (r.line_ids, r.n) for r in dept.name_line_chunks_job(df, 1).collect()}
+    assert pages == {("HR", "A", 0): ([0, 1], 2), ("HR", "B", 1): ([3], 1), ("hr", "A", 2): ([4], 1)}
+    whole = {(r.label, r.name): (r.line_ids, r.n) for r in dept.name_line_lists_job(df).collect()}
+    assert whole == {("HR", "A"): ([0, 1], 2), ("HR", "B"): ([3], 1), ("hr", "A"): ([4], 1)}
+
+
+def test_filters_keep_lines_unchanged(spark):
+    df = lines_frame(spark, ["1,A,x,Accounts,", "2,A,x, Accounts", "3,A,x,HR\t", "a,Accounts", "4,A,x,accounts"])
+    assert [tuple(r) for r in dept.accounts_lines_job(df).collect()] == [(0, "1,A,x,Accounts,")]
+    kept = sorted(tuple(r) for r in dept.trimmed_lines_job(df).collect())
+    assert kept == [(0, "Accounts", "1,A,x,Accounts,"), (1, "Accounts", "2,A,x, Accounts"), (2, "HR", "3,A,x,HR\t")]
+
+
+def test_a_line_counts_under_every_check_it_meets(spark):
+    df = lines_frame(spark, ["", '"a,b\r', "1,A,x, HR", "1,A,x,HR\u00a0", "1,A,x,HR\t,", "1,A,x,HR"])
+    found = Counter()
+    for r in dept.line_checks_job(df).collect():
+        found[r.check_name] += r.n
+    assert found == {"empty": 1, "short": 2, "quoted": 1, "carriage_return": 1, "padded": 2}
+
+
+def test_attendance_counts_repeated_deliveries_once(spark):
+    lines = ["7,Ada,x, HR,5-01-2024", "7,Ada,x,HR, 05-01-2024\r", "7,Ada,x,HR,6-01-2024", "8,Bo,x,HR,31-01-2024",
+             "7,Ada,x,HR,1-02-2024", "7,Ada,x,HR,30-02-2024", "7,Ada,x,HR", "", "7,Ada,x,hr,1-2-2024"]
+    report, unreadable = dept.attendance_job(lines_frame(spark, lines + lines))
+    got = {(r.label, str(r.month)): (r.n_employees, r.n_attendances) for r in report.collect()}
+    assert got == {("HR", "2024-01-01"): (2, 3), ("HR", "2024-02-01"): (1, 1)}
+    assert Counter(r.value for r in unreadable.collect()) == Counter(dict.fromkeys(lines[5:], 2))
+
+
+@pytest.mark.parametrize("values", [[], ["1,A,x,Finance"], ["a,b", ""]])
+def test_lenient_counts_may_have_no_rows(spark, out_dir, values):
+    base = _table_folder(spark, f"{out_dir}/in", values)
+    for i, query in enumerate(
+        (dept.dept_name_counts_lenient, dept.dept_branch_counts_lenient, dept.dept_pair_counts_lenient)
+    ):
+        assert query(spark, base, f"{out_dir}/{i}").collect() == []
+        short = dept.read_quarantine(spark, f"{out_dir}/{i}").collect()
+        assert sorted(r.value for r in short) == sorted(v for v in values if v.count(",") < 3)
+    assert dept.dept_quarantine(spark, base).columns == list(dept.QUARANTINE_COLUMNS)
+
+
+def test_pair_counts_set_short_lines_aside(spark, out_dir):
+    base = _table_folder(spark, f"{out_dir}/in", ["1,A,x,Accounts", "2,A,x,Accounts", "3,B,x, Accounts", "a,b"])
+    (row,) = dept.dept_pair_counts_lenient(spark, base, f"{out_dir}/run").collect()
+    assert (row.department, row.name, row.n, row.line) == ("Accounts", "A", 2, "Accounts,A: 2")
 
 
 def test_file_line_counts(spark):
@@ -153,7 +203,8 @@ def test_lenient_counts_and_quarantine_in_one_pass(spark, out_dir):
 
 
 def _table_folder(spark, folder, values):
-    lines_frame(spark, values).write.parquet(f"{folder}/dept_lines.parquet")
+    for table in ("dept_lines", "dept_checked_lines"):
+        lines_frame(spark, values).write.parquet(f"{folder}/{table}.parquet")
     return folder
 
 

@@ -42,3 +42,30 @@ def test_merge_ignores_a_version_no_ledger_entry_names(spark, out_dir):
     assert {r.name: r.n for r in table.read().collect()} == {"Ada": 1, "Bo": 1}
     table.merge(batch_frame(spark, 1, BATCHES[1]), "b1")
     assert {r.name: r.n for r in table.read().collect()} == {"Ada": 2, "Bo": 1, "Cy": 1, " Ada": 1}
+
+
+def test_merges_at_the_same_time_lose_no_batch(spark, out_dir):
+    from concurrent.futures import ThreadPoolExecutor
+
+    def merge(k: int) -> bool:
+        return CountTable(spark, f"{out_dir}/counts").merge(batch_frame(spark, k, BATCHES[k]), f"b{k}")
+
+    with ThreadPoolExecutor(2) as pool:
+        assert list(pool.map(merge, (0, 1))) == [True, True]
+    table = CountTable(spark, f"{out_dir}/counts")
+    assert {r.name: r.n for r in table.read().collect()} == {"Ada": 2, "Bo": 1, "Cy": 1, " Ada": 1}
+    assert table.current_version() == 1
+
+
+def test_a_merge_that_finds_its_version_taken_starts_again(spark, out_dir, monkeypatch):
+    first, second = (CountTable(spark, f"{out_dir}/counts") for _ in range(2))
+    claim = first._claim
+
+    def late(*args):
+        monkeypatch.setattr(first, "_claim", claim)
+        assert second.merge(batch_frame(spark, 1, BATCHES[1]), "b1")
+        return claim(*args)
+
+    monkeypatch.setattr(first, "_claim", late)
+    assert first.merge(batch_frame(spark, 0, BATCHES[0]), "b0")
+    assert {r.name: r.n for r in first.read().collect()} == {"Ada": 2, "Bo": 1, "Cy": 1, " Ada": 1}

@@ -179,7 +179,7 @@ def test_numbering_without_broadcast_gives_the_same_lines(spark, out_dir):
         for k in keys:
             spark.conf.set(k, "-1")  # no automatic broadcast: the split table is shuffled
         try:
-            joined = read_numbered_lines(spark, f"{out_dir}/in", max_broadcast_splits=0).collect()
+            joined = read_numbered_lines(spark, f"{out_dir}/in").collect()
         finally:
             for k, v in old.items():
                 if v is None:
@@ -188,3 +188,34 @@ def test_numbering_without_broadcast_gives_the_same_lines(spark, out_dir):
                     spark.conf.set(k, v)
     assert sorted(map(tuple, joined)) == sorted(map(tuple, broadcast))
     assert sorted(r.line_no for r in joined) == list(range(1, 301))
+
+
+def test_numbering_survives_a_change_of_cores(spark, out_dir):
+    # Spark derives the splits of small files from this setting's default, the number of cores.
+    write_files(f"{out_dir}/in", {"a.txt": ("\n".join(f"l{i}" for i in range(20_000)) + "\n").encode()})
+    key = "spark.sql.leafNodeDefaultParallelism"
+    open_cost = spark.conf.get("spark.sql.files.openCostInBytes")
+    try:
+        spark.conf.set("spark.sql.files.openCostInBytes", "1")
+        spark.conf.set(key, "4")
+        lines = read_numbered_lines(spark, f"{out_dir}/in")
+        spark.conf.set(key, "7")
+        got = {r.line_no: r.value for r in lines.collect()}
+    finally:
+        spark.conf.unset(key)
+        spark.conf.set("spark.sql.files.openCostInBytes", open_cost)
+    assert got == {i + 1: f"l{i}" for i in range(20_000)}
+
+
+def test_collections_are_exported_in_shards(spark, out_dir):
+    from linewise.plans.exports import export_collections_sharded
+
+    spark.createDataFrame([(1, None, "maths, 5"), (2, None, ""), (3, None, "maths, 5")], "line_id bigint, loaded_at timestamp_ntz, value string").write.parquet(f"{out_dir}/in/score_lines.parquet")
+    spark.createDataFrame([(1, 1, "a", [1, None, -2]), (2, 1, "b", []), (3, 1, "c", None)], "entry_id bigint, map_id bigint, entry_key string, values array<int>").write.parquet(f"{out_dir}/in/int_lists.parquet")
+    spark.createDataFrame([(1, -5), (2, None), (3, 7)], "value_id bigint, value int").write.parquet(f"{out_dir}/in/int_values.parquet")
+    rows = sorted(tuple(r) for r in export_collections_sharded(spark, f"{out_dir}/in", f"{out_dir}/out").collect())
+    assert rows == [
+        ("int_lists", "a: [1, null, -2]"), ("int_lists", "b: []"), ("int_lists", "c: null"),
+        ("int_values", "-5"), ("int_values", "7"),
+        ("score_lines", ""), ("score_lines", "maths, 5"), ("score_lines", "maths, 5"),
+    ]
