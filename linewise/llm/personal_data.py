@@ -204,12 +204,15 @@ def redact(docs: DataFrame) -> DataFrame:
 
         return hide
 
+    def hidden(text: Column, hint: str, pattern: str, new: Callable[[Column], Column]) -> Column:
+        return let(text, lambda t: F.when(t.rlike(hint), replace_matches(t, pattern, new)).otherwise(t))
+
     text = F.col("text")
     for kind in KINDS:
-        text = replace_matches(text, FORMATS[kind], by_format(kind))
+        text = hidden(text, HINTS[kind], FORMATS[kind], by_format(kind))
     for kind, words in learn_patterns(docs).items():
         if words:
-            text = replace_matches(text, MENTION, by_context(kind, words))
+            text = hidden(text, "[0-9]", MENTION, by_context(kind, words))
     return docs.withColumn("text", text)
 
 

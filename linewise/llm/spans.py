@@ -103,10 +103,16 @@ def match_spans(text: Column, pattern: str | Column) -> Column:
 def replace_matches(text: Column, pattern: str, new: Callable[[Column], Column]) -> Column:
     """``text`` with every match of ``pattern`` put through ``new``, in one pass."""
 
-    def joined(found: Column) -> Column:
-        gaps = F.split(text, pattern, -1)
-        changed = F.concat(F.transform(found, new), F.array(F.lit("")))
-        return F.array_join(F.flatten(F.zip_with(gaps, changed, lambda gap, value: F.array(gap, value))), "")
-
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    return let(found, lambda found: F.when(F.size(found) > 0, joined(found)).otherwise(text))
+    def replaced(text: Column) -> Column:
+        def joined(found: Column) -> Column:
+            gaps = F.split(text, pattern, -1)
+            changed = F.concat(F.transform(found, new), F.array(F.lit("")))
+            return F.array_join(
+                F.flatten(F.zip_with(gaps, changed, lambda gap, value: F.array(gap, value))), ""
+            )
+
+        found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+        return let(found, lambda found: F.when(F.size(found) > 0, joined(found)).otherwise(text))
+
+    # Without this, a text that is itself an expression would be computed at every mention.
+    return let(text, replaced)
