@@ -12,9 +12,11 @@ from collections import Counter
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from linewise.plans import dept, exports, numbers, readings, tokens
 from linewise.plans.sql import load
+from linewise.sources.tables import read_table
 
 TABLES = ["dept_lines", "text_lines", "readings", "score_lines", "int_lists", "int_values", "events", "documents"]
 
@@ -118,12 +120,22 @@ def test_job_matches_sql(spark, folder, job, sql_name):
     assert bag(got) == bag(expected) or same_rows(got, expected)
 
 
-@pytest.mark.parametrize("job", [dept.dept_name_counts, dept.dept_pair_counts, dept.dept_branch_counts])
+@pytest.mark.parametrize("job", [dept.name_counts_job, dept.pair_counts_job, dept.label_counts_job])
 def test_strict_jobs_fail_on_tables_with_short_lines(spark, folder, job):
     cols, short = duck_rows(folder, load("short_lines"))
     assert short, "the test tables hold short lines"
     with pytest.raises(Exception, match="fewer than 4 fields"):
-        job(spark, folder).collect()
+        job(read_table(spark, folder, "dept_lines", ["value"]), "fail").collect()
+
+
+@pytest.mark.parametrize("query", [dept.dept_name_counts, dept.dept_pair_counts, dept.dept_branch_counts])
+def test_strict_queries_count_checked_lines(spark, folder, query):
+    lines = read_table(spark, folder, "dept_checked_lines", ["value"])
+    trimmed = query is dept.dept_branch_counts
+    field = F.trim(F.split("value", ",")[3]) if trimmed else F.split("value", ",")[3]
+    plain = lines.where(field.isin("Accounts", "HR") if trimmed else field == "Accounts").count()
+    total = sum(r.n for r in query(spark, folder).collect())
+    assert total >= plain > 0 if trimmed else total == plain > 0
 
 
 def test_lenient_quarantine_holds_every_short_line(spark, folder):
