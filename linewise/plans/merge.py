@@ -1,7 +1,7 @@
 """A persistent per-name count table kept up to date batch by batch.
 
 Each landed batch of department lines is counted on its own (exact
-``Accounts`` in field 3, short lines skipped and quarantined) and merged into
+``Accounts`` in field 3, short lines set aside in the same pass) and merged into
 the stored table: a new name is inserted, an existing name gets the batch
 count added, and ``last_loaded_at`` keeps the latest arrival time of a
 counted line.
@@ -17,7 +17,7 @@ already in the ledger is skipped, so merging it twice changes nothing.
 Nothing is overwritten or deleted.
 
 The merge is an upsert written as one aggregation: the current rows and the
-batch counts (one row per name in the batch) are unioned and summed per
+batch counts (one row per name and arrival time) are unioned and summed per
 name.  Names only in the batch are inserted, names in both get the counts
 added; it costs one shuffle on ``name`` with partial aggregation, and no
 join.
@@ -32,22 +32,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.functions.text import field_at
-from linewise.plans.dept import ACCOUNTS, short_lines, with_fields
+from linewise.plans.dept import ACCOUNTS, QUARANTINE_COLUMNS, QUARANTINE_SCHEMA, routed_counts
 from linewise.sources.attempts import ATTEMPT, new_attempt_id, write_attempt
 
 TABLE_SCHEMA = "name string, n bigint, last_loaded_at timestamp_ntz"
-QUARANTINE_SCHEMA = "line_id bigint, source_file string, line_no bigint, value string"
+ROUTED_SCHEMA = f"_kind string, name string, loaded_at timestamp_ntz, {QUARANTINE_SCHEMA}, n bigint"
 
 
-def batch_counts(lines: DataFrame, department: str = ACCOUNTS) -> DataFrame:
-    """name, n, last_loaded_at of one batch of lines (short lines skipped)."""
-    staged = with_fields(lines, "drop")
-    kept = staged.where(field_at("value", 3, checked=True) == department).select(
-        field_at("value", 1, checked=True).alias("name"), "loaded_at"
-    )
-    return kept.groupBy("name").agg(
-        F.count(F.lit(1)).alias("n"), F.max("loaded_at").alias("last_loaded_at")
-    )
+def routed_batch(lines: DataFrame, department: str = ACCOUNTS) -> DataFrame:
+    """One pass over a batch: its counts per name and arrival time, and its short lines."""
+    keys = {"name": field_at("value", 1, checked=True), "loaded_at": F.col("loaded_at")}
+    return routed_counts(lines, keys, field_at("value", 3, checked=True) == department)
 
 
 class CountTable:
@@ -119,14 +114,17 @@ class CountTable:
 
     def merge(self, lines: DataFrame, batch: str, department: str = ACCOUNTS) -> bool:
         """Merge one batch of lines; returns False when ``batch`` was merged before."""
+        if self.merged(batch):
+            return False
+        attempt = new_attempt_id()
+        path = write_attempt(routed_batch(lines, department), f"{self.path}/batches/batch={_safe(batch)}", attempt)
+        stored = self.spark.read.schema(ROUTED_SCHEMA).parquet(path).where(F.col("_kind") == "count")
+        counts = stored.select("name", "n", F.col("loaded_at").alias("last_loaded_at"))
         while not self.merged(batch):
-            entries = self.ledger()
-            new_version = len(entries)
-            attempt = new_attempt_id()
-            write_attempt(short_lines(lines), f"{self.path}/quarantine/batch={_safe(batch)}", attempt)
+            new_version = len(self.ledger())
             merged = (
                 self.read()
-                .unionByName(batch_counts(lines, department))
+                .unionByName(counts)
                 .groupBy("name")
                 .agg(
                     F.sum("n").cast("bigint").alias("n"),
@@ -141,11 +139,12 @@ class CountTable:
     def quarantine(self) -> DataFrame:
         """Short lines of every merged batch, from the attempts the ledger names."""
         paths = [
-            f"{self.path}/quarantine/batch={batch}/{ATTEMPT}{attempt}" for _, attempt, batch in self.ledger()
+            f"{self.path}/batches/batch={batch}/{ATTEMPT}{attempt}" for _, attempt, batch in self.ledger()
         ]
         if not paths:
             return self.spark.createDataFrame([], QUARANTINE_SCHEMA)
-        return self.spark.read.schema(QUARANTINE_SCHEMA).parquet(*paths)
+        stored = self.spark.read.schema(ROUTED_SCHEMA).parquet(*paths)
+        return stored.where(F.col("_kind") == "short").select(*QUARANTINE_COLUMNS)
 
 
 def _safe(batch: str) -> str:

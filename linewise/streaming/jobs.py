@@ -15,8 +15,9 @@ and stops (``availableNow``), which suits scheduled runs; pass
 read with the matching ``*_result`` function at any time.
 
 Folder layout under ``state_dir``: ``checkpoint`` (the stream's progress),
-``counts`` or ``sums`` (result deltas and snapshots), ``routed`` (each
-batch's key counts and short lines), ``table`` (ingested lines).
+``counts`` or ``sums`` (partial states and snapshots), ``routed`` (each
+batch's key counts and short lines), ``table`` (ingested lines),
+``published`` (totals after each arrival).
 """
 
 from __future__ import annotations
@@ -24,12 +25,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linewise.functions.render import double_text, joined_key, key_value_line
-from linewise.functions.text import field_at, java_trim, strip_final_cr
+from linewise.functions.text import field_at, java_trim, strip_final_cr, token_count
 from linewise.plans.dept import ACCOUNTS, BRANCH_LABELS, QUARANTINE_COLUMNS, routed_counts
 from linewise.plans.readings import AVERAGE_LABEL
 from linewise.plans.tokens import token_frequencies_job, total_token_count_job
@@ -43,6 +44,7 @@ AVAILABLE_NOW = {"availableNow": True}
 # batches of a known size.
 MAX_FILES = 1000
 TOKEN_TOTAL_SCHEMA = "n_tokens bigint"
+PUBLISHED_TOTALS_SCHEMA = "loaded_at timestamp_ntz, n_tokens bigint, line string"
 TOKEN_COUNTS_SCHEMA = "token string, n bigint"
 MEAN_STATE_SCHEMA = "total double, count bigint"
 SERIES_STATE_SCHEMA = "series string, total double, count bigint"
@@ -190,6 +192,42 @@ def token_count_result(spark: SparkSession, state_dir: str) -> DataFrame:
     )
 
 
+def start_token_history(
+    spark: SparkSession, landing: str, state_dir: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Publish the running total of tokens after every arrival of text lines.
+
+    The lines of one arrival share their ``loaded_at`` and must land together:
+    as one file, or as a sub-folder of ``landing`` that a single rename puts
+    there.  A batch takes all files that have landed, so it holds whole
+    arrivals; it appends one row for each and changes no earlier row.
+    """
+    table = AdditiveTable(f"{state_dir}/sums", [], ["n_tokens"], TOKEN_TOTAL_SCHEMA)
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        earlier = F.lit(table.read(session, before=batch_id).first().n_tokens)
+        arrivals = batch.groupBy("loaded_at").agg(F.sum(token_count("value")).alias("n"))
+        # One row per arrival is left here, so a single task can add them up.
+        total = (earlier + F.sum("n").over(Window.orderBy("loaded_at"))).cast("bigint")
+        published = arrivals.select("loaded_at", total.alias("n_tokens"))
+        path = write_attempt(
+            published.withColumn("line", F.col("n_tokens").cast("string")),
+            f"{state_dir}/published/batch_id={batch_id}",
+        )
+        stored = session.read.schema(PUBLISHED_TOTALS_SCHEMA).parquet(path)
+        added = F.coalesce(F.max("n_tokens") - earlier, F.lit(0)).cast("bigint")
+        table.write_batch(stored.agg(added.alias("n_tokens")), batch_id)
+
+    reader = spark.readStream.schema(SCHEMAS["text_lines"]).option("recursiveFileLookup", True)
+    return _start(reader.parquet(landing), per_batch, state_dir, trigger, "token_history")
+
+
+def token_history_result(spark: SparkSession, state_dir: str) -> DataFrame:
+    """loaded_at, n_tokens, line: every total a :func:`start_token_history` job has published."""
+    return read_committed(spark, f"{state_dir}/published", PUBLISHED_TOTALS_SCHEMA)
+
+
 def start_token_frequencies(
     spark: SparkSession, landing: str, state_dir: str, trigger: dict | None = None, max_files: int | None = MAX_FILES
 ) -> StreamingQuery:

@@ -81,7 +81,7 @@ def test_token_streams(spark, out_dir):
     (row,) = streams.token_count_result(spark, state).collect()
     (want,) = tokens.total_token_count_job(batch).collect()
     assert (row.n_tokens, row.line) == (want.n_tokens, want.line) == (14, "14")
-    stored = AdditiveTable(f"{state}/sums", [], ["n_tokens"], "n_tokens bigint").running_total(spark).collect()
+    stored = spark.read.parquet(committed_attempts(spark, f"{state}/sums/range=0")["upto=2"]).collect()
     assert [r.n_tokens for r in stored] == [14]
     state = run_waves(spark, f"{out_dir}/freq", "text_lines", per_wave, streams.start_token_frequencies)
     got = bag(streams.token_frequencies_result(spark, state), ["token", "n"])
@@ -149,13 +149,13 @@ def test_uncommitted_attempt_is_ignored(spark, out_dir):
     table = AdditiveTable(f"{out_dir}/t", [], ["n"], "n bigint")
     table.write_batch(spark.createDataFrame([(5,)], "n bigint"), 0)
     # an attempt that died before its commit: data files but no _SUCCESS marker
-    dead = f"{out_dir}/t/deltas/batch_id=1/attempt=99999999999999999999-dead"
+    dead = f"{out_dir}/t/range=0/batch_id=1/attempt=99999999999999999999-dead"
     spark.createDataFrame([(1000,)], "n bigint").write.parquet(dead)
     local = dead[len("file:"):] if dead.startswith("file:") else dead
     os.remove(os.path.join(local, "_SUCCESS"))
     table.write_batch(spark.createDataFrame([(7,)], "n bigint"), 1)
     assert table.read(spark).collect()[0].n == 12
-    assert table.running_total(spark).collect()[0].n == 12
+    assert table.read(spark, before=1).collect()[0].n == 5
 
 
 def test_compaction_keeps_the_sums(spark, out_dir):
@@ -165,13 +165,50 @@ def test_compaction_keeps_the_sums(spark, out_dir):
         if batch == 1:
             assert table.compact(spark) == 1
     assert {r.k: r.n for r in table.read(spark).collect()} == {"a": 4, "b0": 4, "b1": 4}
-    assert sorted(committed_attempts(spark, f"{out_dir}/t/snapshots")) == ["upto=1", "upto=2"]
+    units = committed_attempts(spark, f"{out_dir}/t/range=0")
+    assert sorted(unit for unit in units if unit.startswith("upto=")) == ["upto=1", "upto=2"]
     assert table.compact(spark) == 3
     assert table.compact(spark) == 3
     table.write_batch(spark.createDataFrame([("a", 10)], "k string, n bigint"), 4)
     assert {r.k: r.n for r in table.read(spark).collect()} == {"a": 14, "b0": 4, "b1": 4}
 
 
+@pytest.mark.parametrize("keys", [["k"], []])
+def test_listing_stays_flat_over_many_batches(spark, out_dir, monkeypatch, keys):
+    schema = "k string, n bigint" if keys else "n bigint"
+    table = AdditiveTable(f"{out_dir}/t", keys, ["n"], schema, compact_every=2)
+    part = spark.createDataFrame([("a", 1)], "k string, n bigint").coalesce(1)
+    listed = []
+
+    def count_listed(session, parent):
+        units = committed_attempts(session, parent)
+        listed.append(len(units))
+        return units
+
+    monkeypatch.setattr("linewise.streaming.results.committed_attempts", count_listed)
+    for batch in range(12):
+        table.write_batch(part, batch)
+        listed.clear()
+        assert [r.n for r in table.read(spark).collect()] == [batch + 1]
+        assert sum(listed) <= 2 * 2 * (2 + 2)
+    assert table.last_batch(spark) == 11
+
+
+def test_token_history_publishes_each_arrival_once(spark, out_dir):
+    per_wave, _ = split_line_waves(TEXT_WAVES)
+    landing, state = f"{out_dir}/landing", f"{out_dir}/state"
+    empty = [(99, "late.txt", 1, dt.datetime(2024, 2, 1), "   ")]
+    # The first two arrivals land before the first run; each later run finds one more.
+    for number, wave in enumerate([*per_wave, empty]):
+        spark.createDataFrame(wave, SCHEMAS["text_lines"]).repartition(2).write.parquet(f"{landing}/{number}")
+        if number:
+            streams.run_to_end(streams.start_token_history(spark, landing, state))
+    streams.run_to_end(streams.start_token_history(spark, landing, state))
+    got = bag(streams.token_history_result(spark, state), ["loaded_at", "n_tokens", "line"])
+    days = [dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2), dt.datetime(2024, 1, 3), dt.datetime(2024, 2, 1)]
+    assert got == Counter((day, n, str(n)) for day, n in zip(days, (3, 10, 14, 14)))
+
+
 def test_crash_after_writing_a_batch_does_not_double_count(spark, out_dir, monkeypatch):
     per_wave, all_rows = split_line_waves(DEPT_WAVES)
     batch = spark.createDataFrame(all_rows, SCHEMAS["dept_lines"])
