@@ -35,6 +35,7 @@ STREAMS = {
     "name_counts": (streams.start_name_counts, streams.name_counts_result),
     "branch_counts": (streams.start_branch_counts, streams.branch_counts_result),
     "token_count": (streams.start_token_count, streams.token_count_result),
+    "token_history": (streams.start_token_history, streams.token_history_result),
     "token_frequencies": (streams.start_token_frequencies, streams.token_frequencies_result),
     "mean": (streams.start_mean, streams.mean_result),
     "series_means": (streams.start_series_means, streams.series_means_result),
