@@ -49,11 +49,9 @@ def mean_global(df: DataFrame, value: Column | str, name: str = "mean", keep_def
     empty accumulator's value, NaN.
     """
     v = _col(value).cast("double")
-    agg = df.agg(F.sum(v).alias("_sum"), F.count(v).alias("_n"))
-    mean = F.when(F.col("_n") > 0, F.col("_sum") / F.col("_n")).otherwise(F.lit(float("nan")))
-    if not keep_default:
-        agg = agg.where(F.col("_n") > 0)
-    return agg.select(mean.alias(name))
+    mean = F.when(F.count(v) > 0, F.sum(v) / F.count(v)).otherwise(F.lit(float("nan")))
+    agg = df.agg(mean.alias(name), F.count(v).alias("_n"))
+    return agg.drop("_n") if keep_default else without_default(agg)
 
 
 def mean_per_key(

@@ -29,9 +29,16 @@ from pyspark.sql.types import StructType
 
 from linewise.functions.render import joined_key, key_value_line
 from linewise.functions.text import field_at, field_count, has_fields, java_trim, split_fields
-from linewise.operators.aggregates import count_per_key, group_by_key
+from linewise.operators.aggregates import count_per_key, group_by_key, sum_per_key
 from linewise.operators.observe import line_metrics, report, tap_observe
-from linewise.operators.records import require_fields
+from linewise.operators.records import (
+    filter_equals,
+    filter_trimmed_equals,
+    key_by,
+    project_fields,
+    require_fields,
+    with_field_count,
+)
 from linewise.operators.setops import branch_labels
 from linewise.plans.publish import publish, publish_stored, write_table
 from linewise.sources.paths import fresh_dir
@@ -76,20 +83,19 @@ def short_lines(lines: DataFrame, columns: Sequence[str] = QUARANTINE_COLUMNS) -
 
 def name_counts_job(lines: DataFrame, policy: str = "fail", department: str = ACCOUNTS) -> DataFrame:
     """name, n, line: lines whose field 3 is exactly ``department``, counted per field 1."""
-    kept = with_fields(lines, policy).where(_field(3) == department).select(_field(1).alias("name"))
-    return count_per_key(kept, ["name"]).withColumn("line", key_value_line("name", "n"))
+    kept = filter_equals(with_fields(lines, policy), _field(3), department)
+    keyed = key_by(kept, {"name": _field(1)})
+    return count_per_key(keyed, ["name"]).withColumn("line", key_value_line("name", "n"))
 
 
 def pair_counts_job(lines: DataFrame, policy: str = "fail", department: str = ACCOUNTS) -> DataFrame:
     """department, name, n, line: the name counts keyed by (field 3, field 1).
 
-    Adding up each key's ones is a per-key sum of ones; Spark computes it as
-    a partial and final count, never gathering a key's ones in one place.
+    Each key's ones are added up per task first, never gathered in one place.
     """
-    kept = with_fields(lines, policy).where(_field(3) == department).select(
-        _field(3).alias("department"), _field(1).alias("name")
-    )
-    counts = count_per_key(kept, ["department", "name"])
+    kept = filter_equals(with_fields(lines, policy), _field(3), department)
+    ones = key_by(kept, {"department": _field(3), "name": _field(1)}, value_name="one")
+    counts = sum_per_key(ones, ["department", "name"], "one", "n")
     return counts.withColumn("line", key_value_line(joined_key("department", "name", ","), "n"))
 
 
@@ -102,10 +108,9 @@ def label_counts_job(
     HR branches of one scan, merged - otherwise every label does.
     """
     staged = with_fields(lines, policy)
-    label = java_trim(_field(3))
     if labels is not None:
-        staged = staged.where(label.isin(list(labels)))
-    keyed = staged.select(label.alias("label"), _field(1).alias("name"))
+        staged = filter_trimmed_equals(staged, _field(3), labels)
+    keyed = staged.select(java_trim(_field(3)).alias("label"), _field(1).alias("name"))
     counts = count_per_key(keyed, ["label", "name"])
     return counts.withColumn("line", key_value_line(joined_key("label", "name", ", "), "n"))
 
@@ -121,11 +126,9 @@ def daily_counts_job(lines: DataFrame) -> DataFrame:
 def records_job(lines: DataFrame) -> DataFrame:
     """line_id, the first five fields by name (null where missing) and n_fields."""
     names = ["field_0", "name", "field_2", "department", "field_4"]
-    return lines.select(
-        "line_id",
-        *[_field(i, checked=False).alias(n) for i, n in enumerate(names)],
-        field_count("value").alias("n_fields"),
-    )
+    positions = {name: i for i, name in enumerate(names)}
+    fields = project_fields(with_field_count(lines), positions, keep=("line_id", "n_fields"))
+    return fields.select("line_id", *names, "n_fields")
 
 
 def field_rows_job(lines: DataFrame) -> DataFrame:
@@ -137,17 +140,13 @@ def field_rows_job(lines: DataFrame) -> DataFrame:
 
 def accounts_lines_job(lines: DataFrame) -> DataFrame:
     """line_id, value of lines with field 3 exactly Accounts; short lines are not kept."""
-    return with_fields(lines, "drop").where(_field(3) == ACCOUNTS).select("line_id", "value")
+    return filter_equals(with_fields(lines, "drop"), _field(3), ACCOUNTS).select("line_id", "value")
 
 
 def trimmed_lines_job(lines: DataFrame, labels: Sequence[str] = BRANCH_LABELS) -> DataFrame:
     """line_id, label, value of lines whose trimmed field 3 is one of ``labels``."""
-    label = java_trim(_field(3))
-    return (
-        with_fields(lines, "drop")
-        .where(label.isin(list(labels)))
-        .select("line_id", label.alias("label"), "value")
-    )
+    kept = filter_trimmed_equals(with_fields(lines, "drop"), _field(3), labels)
+    return kept.select("line_id", java_trim(_field(3)).alias("label"), "value")
 
 
 def name_line_lists_job(lines: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.functions.text import field_at, has_fields, prefix_before
-from linewise.operators.aggregates import count_per_key, fold_values, sum_global
+from linewise.operators.aggregates import count_per_key, fold_values, mean_per_key, sum_global
 from linewise.sources.tables import read_table
 
 # A whole number: optional minus sign, then ASCII digits, and nothing else
@@ -52,9 +52,7 @@ def subject_score_means_job(lines: DataFrame) -> DataFrame:
         field_at("value", 0, checked=True).alias("subject"),
         score.cast("double").alias("score"),
     )
-    return counted.groupBy("subject").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("score").alias("mean")
-    )
+    return mean_per_key(counted, ["subject"], "score")
 
 
 def subject_score_rejects_job(lines: DataFrame) -> DataFrame:

@@ -6,12 +6,11 @@ empty tokens, trailing empty pieces are dropped.  So an empty line has one
 token (the empty one), a line of only spaces has none, and tabs, no-break
 spaces and carriage returns are ordinary characters inside tokens.
 
-Counting tokens needs no array: the count comes from the number of spaces in
-the line without its trailing spaces (see :func:`linewise.functions.text.token_count`),
-so the total and per-file counts are a projection and a partial aggregate
-over the scan.  Only the per-token jobs explode lines into tokens; the word
-frequency count then aggregates partially per task before the shuffle, which
-keeps a very common word from piling up in one task.
+Counting tokens explodes nothing: each line gives its own count, so the total
+and per-file counts are a projection and a partial aggregate over the scan.
+Only the per-token jobs explode lines into tokens; the word frequency count
+then aggregates partially per task before the shuffle, which keeps a very
+common word from piling up in one task.
 """
 
 from __future__ import annotations
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 
 from linewise.functions.text import token_count, tokens
 from linewise.operators.aggregates import count_per_key, sum_global
+from linewise.operators.records import flat_map_tokens, with_token_count
 from linewise.plans.publish import publish
 from linewise.sources.paths import fresh_dir
 from linewise.sources.tables import read_table
@@ -34,12 +34,12 @@ def total_token_count_job(lines: DataFrame, line: str = "value") -> DataFrame:
 
 def line_token_counts_job(lines: DataFrame) -> DataFrame:
     """line_id, n_tokens per line."""
-    return lines.select("line_id", token_count("value").alias("n_tokens"))
+    return with_token_count(lines).select("line_id", "n_tokens")
 
 
 def token_rows_job(lines: DataFrame) -> DataFrame:
     """line_id, position, token: one row per token of every line."""
-    return lines.select("line_id", F.posexplode(tokens("value")).alias("position", "token"))
+    return flat_map_tokens(lines, keep=("line_id",))
 
 
 def token_frequencies_job(lines: DataFrame, line: str = "value") -> DataFrame:
