@@ -169,10 +169,10 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS) -> DataFrame:
     last document that a source's target has room for is cut to its first words.
     """
     # A word with the white space before it.
-    steps = F.regexp_extract_all("text", F.lit(rf"[{SPACE}]*[^{SPACE}]+"), F.lit(0))
+    steps = F.regexp_extract_all("doc.text", F.lit(rf"[{SPACE}]*[^{SPACE}]+"), F.lit(0))
     cut = F.when(
         F.col("_words") < F.col("_size"), F.array_join(F.slice(steps, F.lit(1), F.col("_words")), "")
-    ).otherwise(F.col("text"))
+    ).otherwise(F.col("doc.text"))
     plan = (
         mixing_schedule(docs, weights)
         .where("words > 0")
@@ -184,8 +184,9 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS) -> DataFrame:
         )
         .drop("round")
     )
-    mixed = docs.drop("mix_slot").join(plan, F.col("doc_id").eqNullSafe(F.col("_id")))
-    return mixed.withColumn("text", cut).drop("_id", "_words", "_size")
+    rows = docs.drop("mix_slot").select(F.struct("*").alias("doc"))
+    mixed = rows.join(plan, F.col("doc.doc_id").eqNullSafe(F.col("_id")))
+    return mixed.withColumn("doc", F.col("doc").withField("text", cut)).select("doc.*", "mix_slot")
 
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:

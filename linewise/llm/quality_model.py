@@ -152,7 +152,8 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) ->
     chosen = known.select(F.col("doc_id").alias("_id"), "quality")
     chosen = chosen.orderBy(F.xxhash64("_id"), "_id", "quality").limit(most)
     rows = (
-        docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
+        docs.select("doc_id", "text")
+        .join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
         .select("doc_id", "quality", F.coalesce("text", F.lit("")).alias("text"))
         .toPandas()
         .sort_values(["doc_id", "quality", "text"])

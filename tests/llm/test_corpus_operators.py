@@ -145,6 +145,22 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mixing_schedule(docs.limit(0)).collect() == []
 
 
+def test_columns_named_like_helper_columns_stay_as_they_are(spark):
+    names = ["_id", "_words", "_size", "_copy", "doc", "found", "score", "mix_slot"]
+    docs = corpus(spark).selectExpr("*", *(f"doc_id + {i} as {name}" for i, name in enumerate(names)))
+    labels = spark.createDataFrame([(i, int(i != 14)) for i in range(10, 19)], "doc_id long, quality int")
+    items = spark.createDataFrame([(1, prose(2))], "item_id long, text string")
+    for kept in (
+        quality_model.keep_good(docs, labels),
+        near_duplicates.keep_one_per_group(docs),
+        decontamination.drop_contaminated(docs, items),
+        mixing.mix(docs),
+    ):
+        assert set(kept.columns) == set(docs.columns)
+        rows = kept.where("doc_id is not null").collect()
+        assert rows and all(r[n] == r.doc_id + i for r in rows for i, n in enumerate(names[:-1]))
+
+
 def test_targets_reshare_what_small_sources_cannot_take(spark):
     sizes = spark.createDataFrame([("a", 1000), ("b", 10), ("c", 10), ("d", 0)], "source string, source_size long")
     found = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
