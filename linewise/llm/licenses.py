@@ -1,14 +1,17 @@
 """License statements in texts, by ordered signature rules.
 
 Each license has signatures for its tag, its address, a notice that grants it
-and its mere name.  A rule runs only on passages that hold its keyword, and
-only passages with a general license word are looked at.  Where detections
+and its mere name.  Statements that name no license, such as "All rights
+reserved", and typical sentences of license bodies have signatures of their own.
+A rule runs only on passages that hold its keyword, which every match of it
+holds, and only passages with a general license word are looked at.  Where detections
 overlap, one that lies inside another is dropped; of equal places the rule of
 higher priority stays.
 """
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 from operator import or_
 
@@ -20,6 +23,7 @@ from linewise.sources.tables import read_table
 
 #: Licenses: label | keyword | SPDX identifiers | address | names.  The last
 #: three are regular expressions; a space stands for white space or hyphens.
+#: Every name holds the keyword.
 LICENSES = r"""
 mit | mit | MIT(-0)? | opensource\.org/licenses?/mit | (the )?MIT(/X11)?
 apache | apache | Apache-[12]\.[01] | apache\.org/licenses | (the )?Apache( software)?( license)?,? (version )?[12](\.[01])?|(the )?Apache( software)?
@@ -30,8 +34,7 @@ lgpl | lgpl | LGPL-[23]\.[01](-only|-or-later|\+)? | opensource\.org/licenses?/l
 agpl | affero | AGPL-[13]\.0(-only|-or-later|\+)? | gnu\.org/licenses/agpl | (the )?(GNU )?affero general public
 agpl | agpl | AGPL-[13]\.0(-only|-or-later|\+)? | opensource\.org/licenses?/agpl | (the )?(GNU )?AGPL(,? ?v?3)?
 gfdl | free documentation | GFDL-1\.[123](-only|-or-later)? | gnu\.org/licenses/fdl | (the )?(GNU )?free documentation
-bsd | bsd | (0|[1234])?-?BSD(-[1234]-clause)? | opensource\.org/licenses?/bsd | (the )?((new|simplified|revised|modified|[1234] clause) )?BSD
-bsd | redistribution and use | BSD-Source-Code | bsd\.org/license | redistribution and use in source and binary forms
+bsd | bsd | (0|[1234])?-?BSD(-[1234]-clause|-Source-Code)?(-\w+)? | opensource\.org/licenses?/bsd | (the )?((new|simplified|revised|modified|[1234] clause) )?BSD
 mpl | mozilla | MPL-[12]\.[01] | mozilla\.org/(en-US/)?MPL | (the )?mozilla public( license,? (version )?[12]\.[01])?
 isc | isc | ISC | opensource\.org/licenses?/isc | (the )?ISC
 unlicense | unlicense | Unlicense | unlicense\.org | (the )?unlicense
@@ -54,7 +57,7 @@ ncsa | ncsa | NCSA | opensource\.org/licenses?/ncsa | (the )?(university of illi
 sspl | server side public | SSPL-1\.0 | mongodb\.com/.{0,40}server-side-public | (the )?server side public
 busl | business source | BUSL-1\.1 | mariadb\.com/bsl | (the )?business source
 elastic | elastic | Elastic-2\.0 | elastic\.co/licensing | (the )?elastic( license,? (version |v)?2(\.0)?)?
-openrail | openrail | (creativeml|bigscience)-openrail(-m|\+\+)? | licenses\.ai | (the )?(\w+ )?open ?RAIL( M|\+\+)?
+openrail | rail | (creativeml|bigscience)-openrail(-m|\+\+)? | licenses\.ai | (the )?(\w+ )?open ?RAIL( M|\+\+)?
 llama | llama | llama[23](\.\d)? | llama\.com/.{0,30}license | (the )?llama( ?[23](\.\d)?)? community
 cc0 | cc0 | CC0-1\.0 | creativecommons\.org/publicdomain/zero | CC0( 1\.0( universal)?)?
 cc-by | cc by | CC-BY-[1234]\.[05] | creativecommons\.org/licenses/by/ | CC BY( [1234]\.[05])?
@@ -66,23 +69,68 @@ cc-by-nc-nd | cc by | CC-BY-NC-ND-[1234]\.[05] | creativecommons\.org/licenses/b
 cc-by | creative commons | CC-BY-[1234]\.[05]-\w+ | creativecommons\.org/licenses/by\b | (a |the )?creative commons attribution( [1234]\.[05])?( international)?
 cc-by-sa | alike | CC-BY-SA-[1234]\.[05]-\w+ | creativecommons\.org/licenses/sa | (a |the )?creative commons attribution share ?alike
 cc-by-nc | commercial | CC-NC-[12]\.0 | creativecommons\.org/licenses/nc | (a |the )?creative commons attribution non ?commercial
-public-domain | public domain | (PDDL|CC-PDDC)(-1\.0)? | creativecommons\.org/publicdomain/mark | (the )?public domain
-proprietary | rights reserved | LicenseRef-(Proprietary|Commercial) | example\.invalid/proprietary | all rights reserved
-proprietary | proprietary | LicenseRef-Scancode-proprietary\S{0,40} | example\.invalid/eula | (a |this )?(proprietary|confidential)( and (proprietary|confidential))?( software)?
+public-domain | public domain | (CC-)?PDD[LC](-1\.0)? | creativecommons\.org/publicdomain/mark | (the )?public domain
+proprietary | proprietary | LicenseRef-(Proprietary|Commercial|Scancode-proprietary\S{0,40}) | /proprietary-licen[sc]e | (a |this )?(confidential and )?proprietary( and confidential)?( software)?
+"""
+
+#: Statements that need no license name, and sentences of license bodies:
+#: label | confidence | text.  A space also stands for the marks of a comment
+#: that the text is wrapped in.
+STATEMENTS = r"""
+proprietary | 0.6 | all rights reserved(?!\W{0,40}(redistribution and use|permission (is|to)|licen[sc]ed under|(this|the) \w+ (is|are) (free|licen[sc]ed|released|distributed)))
+proprietary | 0.8 | unauthori[sz]ed copying of this \w+,? via any medium,? is strictly prohibited
+proprietary | 0.7 | no part of this \w+ may be reproduced
+proprietary | 0.7 | proprietary and confidential
+proprietary | 0.7 | confidential and proprietary
+public-domain | 0.6 | (?<!not\x20in\x20the\x20)public domain
+mit | 0.9 | permission is hereby granted, free of charge(?!,? to any person or organi[sz]ation)(?![^.]{0,200}deal with the software)
+mit | 0.8 | the above copyright notice and this permission notice shall be included in all copies
+ncsa | 0.9 | permission is hereby granted, free of charge,? to any person obtaining a copy[^.]{0,120}deal with the software
+boost | 0.9 | permission is hereby granted, free of charge,? to any person or organi[sz]ation
+isc | 0.9 | permission to use, copy, modify,? and(/or)? distribute this software for any purpose with or without fee
+postgresql | 0.9 | permission to use, copy, modify,? and distribute this software and its documentation for any purpose,? without fee,? and without a written agreement
+bsd | 0.9 | redistribution and use in source and binary forms
+bsd | 0.8 | redistributions (of source code must retain|in binary form must reproduce) the above copyright notice
+bsd | 0.8 | neither the name of [^.]{1,90} nor the names of its contributors
+zlib | 0.9 | altered source versions must be plainly marked as such
+zlib | 0.8 | the origin of this software must not be misrepresented
+apache | 0.9 | each contributor hereby grants to you a perpetual, worldwide, non-exclusive
+apache | 0.8 | unless required by applicable law or agreed to in writing, software distributed under the license
+gpl | 0.8 | the act of running the program is not restricted
+lgpl | 0.8 | running a program using the library is not restricted
+agpl | 0.9 | your modified version must prominently offer all users interacting with it remotely
+mpl | 0.9 | covered software is provided under this license on an .?as is.? basis
+epl | 0.8 | each contributor hereby grants recipient a non-exclusive, worldwide, royalty-free copyright license
+unlicense | 0.9 | this is free and unencumbered software released into the public domain
+unlicense | 0.9 | anyone is free to copy, modify, publish, use, compile, sell, or distribute this software
+wtfpl | 0.9 | you just do what the f\S{1,4} you want to
+cc0 | 0.9 | affirmer hereby overtly, fully, permanently, irrevocably and unconditionally waives
+ofl | 0.9 | the font software, modified or unmodified, in part or in whole, must be distributed entirely under this license
+python | 0.9 | PSF hereby grants licensee a nonexclusive, royalty-free, world-wide license
+php | 0.8 | this product includes PHP software, freely available from
+ms-pl | 0.8 | if you bring a patent claim against any contributor over patents that you claim are infringed by the software
+sspl | 0.9 | make the functionality of the program or a modified version available to third parties as a service
+busl | 0.9 | make non-production use of the licensed work
+elastic | 0.9 | you may not provide the software to third parties as a hosted or managed service
 """
 
 #: Forms of a signature, in order of priority: what surrounds the identifier
 #: (i), address (a) or name (n), and how sure a match is.
 FORMS = (
-    (r"SPDX-License-Identifier:\s{{0,9}}(?:{i})(?![\w.-])", 1.0),
+    (r"SPDX-License-Identifier:\s{{0,9}}(?:{i})(?![\w-]|\.\w)", 1.0),
     (r"(?:https?://)?(?:www\.)?(?:{a})[^\s<>\"']{{0,80}}", 0.95),
     (r"(?:licen[sc]ed|released|distributed|published|provided|available|covered) (?:under|by|to you under) "
      r"(?:the )?(?:terms of )?(?:{n})(?: licen[sc]e)?(?!\w)(?:,? (?:version |v)?\d(?:\.\d)?)?", 0.9),
     (r"(?<!\w)(?:{n}) licen[sc]e(?!\w)", 0.8),
-    (r"licen[sc]e ?:\s{{0,9}}[\"']?(?:{n}|{i})(?!\w)", 0.8),
+    (r"licen[sc]e[\"']? ?:\s{{0,9}}[\"']?(?:{n})(?!\w)", 0.8),
+    (r"licen[sc]e[\"']? ?:\s{{0,9}}[\"']?(?:{i})(?![\w-]|\.\w)", 0.8),
 )
 #: Every passage with a signature holds at least one of these, in any case.
-GENERAL = "licens licenc spdx commons copyleft reserved domain gpl cc0 :// www.".split() + ["cc by", "cc-by"]
+GENERAL = (
+    "licens licenc spdx commons copyleft reserved domain gpl cc0 :// www. .org/ .com/ .net/ wtfpl proprietary prohibited "
+    "reproduced permission redistribution contributor altered misrepresented restricted remotely anyone affirmer "
+    "freely patent functionality hosted"
+).split() + ["cc by", "cc-by", "do what"]
 
 PASSAGE = 2000
 #: Longest match looked for; passages reach this far into their neighbours.
@@ -97,6 +145,20 @@ def _phrase(words: str) -> str:
     return rf"(?<=^|[{BETWEEN}])" + words.replace(" ", f"[{BETWEEN}]++") + rf"(?=$|[{BETWEEN}])"
 
 
+def _fixed_part(pattern: str, apart: str = "") -> str:
+    """The longest run of plain characters that every match of ``pattern`` holds, in lower case.
+
+    Characters of ``apart`` end a run too.
+    """
+    cut = re.sub(r"\\x..|\\.|\[[^]]*\]", "\0", pattern)
+    while (inner := re.sub(r"\([^()]*\)", "\0", cut)) != cut:
+        cut = inner
+    if "|" in cut:
+        return ""
+    runs = re.split(rf"\{{[^}}]*\}}|.[?*]|[\0.+^${apart}]", cut)
+    return max(runs, key=len).lower().replace("-", " ").strip()
+
+
 def signature_rules() -> list[tuple[str, str, str, int, float]]:
     """Every rule: label, keyword, pattern, priority (0 first) and confidence."""
     rules = []
@@ -106,8 +168,14 @@ def signature_rules() -> list[tuple[str, str, str, int, float]]:
             pattern = form.format(i=identifier, a=address, n=name)
             pattern = pattern.replace(" ?", r"[\s-]{0,9}").replace(" ", r"[\s-]{1,9}")
             # A tag or an address need not hold the keyword of the name.
-            key = {0: "spdx", 1: address.split("\\")[0]}.get(priority, keyword)
+            part = identifier if "{i}" in form else address if "{a}" in form else None
+            key = _fixed_part(part) if part and "{n}" not in form else keyword
             rules.append((label, key, f"(?i){pattern}", priority, confidence))
+    for line in STATEMENTS.strip().splitlines():
+        label, confidence, text = (x.strip() for x in line.split(" | ", 2))
+        pattern = text.replace(" ", r"[\s*#/;-]{1,12}")
+        key = _fixed_part(text, apart=r"\s,-")
+        rules.append((label, key, rf"(?i)(?<!\w)(?:{pattern})(?!\w)", len(FORMS), float(confidence)))
     return rules
 
 
