@@ -33,14 +33,16 @@ IP_PARTS = r"^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.0*(?:25[0-5]|2[0-4][0-
 #: A word and the identifier after it: a phone number, or a word with digits.
 MENTION = r"(?<!\S)\S{1,40}+[\x20\t]{1,3}+(?:\+[0-9][\x20().0-9-]{6,24}[0-9]|(?=\S{0,80}?[0-9])\S{5,80}+)"
 MENTION_PARTS = r"^(\S+)\s+([^A-Za-z0-9+]*)(.*[A-Za-z0-9])"
+#: The word before a known identifier, at the end of the text that leads to it.
+LEAD = r"(?<!\S)([^\s\x00]{1,40})[\x20\t]{1,3}[^\sA-Za-z0-9+\x00]*$"
+LEAD_LENGTH = 60
+#: Digits of an identifier that no format covers.
 MIN_DIGITS = 5
 
 ROUNDS = 3
 MIN_CONFIDENCE = 0.8
+#: Known identifiers that a word needs, however large the corpus.
 MIN_SUPPORT = 5
-#: A pattern covers at least this share of the known mentions of its kind, so
-#: there are at most its inverse of them, however large the corpus.
-MIN_SHARE = 0.001
 
 
 def _digits(value: Column) -> Column:
@@ -82,7 +84,7 @@ def _numbered(spans: Column, kind: str) -> Column:
 
 
 def _mentions(text: Column) -> Column:
-    """Identifiers with the word before: array<struct<context, value, start, end>>."""
+    """Words with digits and the word before each: array<struct<context, value, start, end>>."""
 
     def parts(span: Column) -> Column:
         part = [F.regexp_extract(span["value"], MENTION_PARTS, i) for i in (1, 2, 3)]
@@ -98,65 +100,108 @@ def _mentions(text: Column) -> Column:
     return F.filter(found, lambda m: F.length(_digits(m["value"])) >= MIN_DIGITS)
 
 
-def learn_patterns(docs: DataFrame, rounds: int = ROUNDS) -> dict[str, list[str]]:
-    """Words that, standing before an identifier, tell its kind: kind to words.
+def _seeds(text: Column) -> Column:
+    """Personal data of known format with the word before: array<struct<context, value, kind>>."""
+
+    def of(kind: str) -> Column:
+        hinted = F.when(text.rlike(HINTS[kind]), text)
+
+        def led(found: Column) -> Column:
+            # The mark stands for the match before, which is no word of its own.
+            gaps = F.transform(
+                F.split(hinted, FORMATS[kind], -1),
+                lambda gap, i: F.right(F.when(i > 0, F.concat(F.lit("\0"), gap)).otherwise(gap), F.lit(LEAD_LENGTH)),
+            )
+            return F.zip_with(
+                F.slice(gaps, F.lit(1), F.size(found)),
+                found,
+                lambda gap, value: F.struct(
+                    F.lower(F.regexp_extract(gap, LEAD, 1)).alias("context"), value.alias("value"), F.lit(kind).alias("kind")
+                ),
+            )
+
+        found = F.regexp_extract_all(hinted, F.lit(FORMATS[kind]), F.lit(0))
+        seeds = let(found, lambda found: F.when(F.size(found) > 0, led(found)))
+        return F.coalesce(
+            F.filter(seeds, lambda s: (s["context"] != "") & is_valid(kind, s["value"])),
+            F.array().cast("array<struct<context:string,value:string,kind:string>>"),
+        )
+
+    return F.concat(*map(of, KINDS))
+
+
+def trusted_words(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+    """Words that, standing before an identifier, tell its kind: context, kind and score.
 
     Every distinct pair of a word and the identifier after it is an edge.  In
     each round a word's confidence in a kind is the mean score of its
     identifiers, and identifiers take the confidence of the best word that is
-    trusted.  Words need ``MIN_SUPPORT`` known identifiers, ``MIN_SHARE`` of
-    those of the kind, and ``MIN_CONFIDENCE``.
+    trusted.  Words need ``MIN_SUPPORT`` known identifiers and ``MIN_CONFIDENCE``.
     """
-    value = F.col("m.value")
-    kind = F.coalesce(
-        *(F.when(value.rlike(f"^(?:{FORMATS[k]})$") & is_valid(k, value), F.lit(k)) for k in KINDS)
-    )
-    edges = (
-        docs.where(F.col("text").rlike("[0-9]"))
-        .select(F.explode(_mentions(F.col("text"))).alias("m"))
-        .select("m.context", "m.value", kind.alias("kind"))
-        .groupBy("context", "value")
-        .agg(F.max("kind").alias("kind"))
-        .checkpoint()
+    none = F.lit(None).cast("string").alias("kind")
+    ends = r"^[^A-Za-z0-9+]+|[^A-Za-z0-9]+$"
+    text = docs.select("text")
+    seen = text.select(F.explode(_seeds(F.col("text"))).alias("m")).select(
+        "m.context", F.regexp_replace("m.value", ends, "").alias("value"), "m.kind"
     )
-    seeds = edges.where("kind is not null")
-    least = {r["kind"]: max(MIN_SUPPORT, MIN_SHARE * r["n"]) for r in seeds.groupBy("kind").agg(F.count("*").alias("n")).collect()}
-    if not least:
-        return {}
-    needed = F.coalesce(*(F.when(F.col("kind") == k, F.lit(float(n))) for k, n in least.items()))
+    unseen = text.select(F.explode(_mentions(F.col("text"))).alias("m")).select("m.context", "m.value", none)
+    edges = seen.unionByName(unseen).groupBy("context", "value").agg(F.max("kind").alias("kind")).checkpoint()
     sizes = edges.groupBy("context").agg(F.count("*").alias("n"))
-    known = seeds.select("value", "kind", F.lit(1.0).alias("score")).distinct()
-    trusted = None
+    known = edges.where("kind is not null").select("value", "kind", F.lit(1.0).alias("score")).distinct()
     for _ in range(rounds):
         trusted = (
             edges.select("context", "value")
             .join(known, "value")
             .groupBy("context", "kind")
             .agg(F.sum("score").alias("total"))
-            .where(F.col("total") >= needed)
+            .where(F.col("total") >= MIN_SUPPORT)
             .join(sizes, "context")
             .select("context", "kind", (F.col("total") / F.col("n")).alias("score"))
             .where(F.col("score") >= MIN_CONFIDENCE)
             .checkpoint()
         )
         if trusted.isEmpty():
-            return {}
+            break
         led = edges.select("context", "value").join(trusted, "context").select("value", "kind", "score")
         known = known.unionByName(led).groupBy("value", "kind").agg(F.max("score").alias("score")).checkpoint()
-    rows = trusted.orderBy("kind", "context").collect()
-    return {k: [r["context"] for r in rows if r["kind"] == k] for k in KINDS}
+    return trusted
 
 
-def context_spans(text: Column, patterns: dict[str, list[str]], known: Column) -> Column:
-    """Identifiers after the words of ``patterns`` that overlap no span of ``known``."""
+def learn_patterns(docs: DataFrame, rounds: int = ROUNDS) -> dict[str, list[str]]:
+    """The words of ``trusted_words`` by kind, to look at for small corpora."""
+    rows = trusted_words(docs, rounds).orderBy("kind", "context").collect()
+    return {k: [r["context"] for r in rows if r["kind"] == k] for k in KINDS} if rows else {}
+
 
-    def after(words: list[str]) -> Column:
-        return F.filter(_mentions(text), lambda m: m["context"].isin(words))
+def _with_told(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """``docs`` as the column doc, and told: the trusted words before identifiers of its text.
+
+    told is array<struct<kind_no, context>> in order, or null without any.
+    Words are looked up once for all documents with the same text.
+    """
+    kind_no = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int") - 1
+    words = (
+        docs.select(F.md5("text").alias("key"), F.explode(_mentions(F.col("text"))["context"]).alias("context"))
+        .distinct()
+        .join(trusted.select("context", kind_no.alias("kind_no")), "context")
+        .groupBy("key")
+        .agg(F.array_sort(F.collect_set(F.struct("kind_no", "context"))).alias("told"))
+    )
+    keyed = docs.select(F.struct("*").alias("doc"), F.md5("text").alias("key"))
+    return keyed.join(words, "key", "left").drop("key")
+
+
+def context_spans(text: Column, told: Column, known: Column) -> Column:
+    """Identifiers after the words of ``told`` that overlap no span of ``known``."""
+
+    def of(mention: Column) -> Column:
+        return F.transform(
+            F.filter(told, lambda t: t["context"] == mention["context"]),
+            lambda t: F.struct(mention["start"].alias("start"), t["kind_no"].alias("kind_no"), mention["end"].alias("end")),
+        )
 
-    none = F.array().cast("array<struct<start:bigint,kind_no:int,end:bigint>>")
-    spans = [_numbered(after(words), kind) for kind, words in patterns.items() if words]
     return F.filter(
-        F.concat(none, *spans),
+        F.flatten(F.transform(_mentions(text), of)),
         lambda s: ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])),
     )
 
@@ -179,11 +224,13 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     array<struct<start, kind_no, end>> in order, positions in code points and
     kind_no the place in ``KINDS``.  Null and empty texts have none.
     """
-    patterns = learn_patterns(docs)
-    text = F.coalesce("text", F.lit(""))
-    known = docs.select("doc_id", text.alias("text")).withColumn("known", format_spans(F.col("text")))
-    found = F.array_sort(F.concat("known", context_spans(F.col("text"), patterns, F.col("known"))))
-    return known.withColumn("found", found if patterns else F.col("known")).drop("text")
+    trusted = trusted_words(docs)
+    spans = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("known", format_spans(F.col("text")))
+    if trusted.isEmpty():
+        return spans.select("doc_id", "known", F.col("known").alias("found"))
+    by_context = F.when(F.col("told").isNotNull(), context_spans(F.col("doc.text"), F.col("told"), F.col("doc.known")))
+    found = F.coalesce(F.array_sort(F.concat("doc.known", by_context)), "doc.known")
+    return _with_told(spans, trusted).select("doc.doc_id", "doc.known", found.alias("found"))
 
 
 def redact(docs: DataFrame) -> DataFrame:
@@ -195,14 +242,12 @@ def redact(docs: DataFrame) -> DataFrame:
     def by_format(kind: str) -> Callable[[Column], Column]:
         return lambda value: F.when(is_valid(kind, value), F.lit(f"<{kind.upper()}>")).otherwise(value)
 
-    def by_context(kind: str, words: list[str]) -> Callable[[Column], Column]:
-        def hide(value: Column) -> Column:
-            named = F.lower(F.regexp_extract(value, r"^\S+", 0)).isin(words)
-            enough = F.length(_digits(value)) >= MIN_DIGITS
-            hidden = F.regexp_replace(value, MENTION_PARTS, f"$1 $2<{kind.upper()}>")
-            return F.when(named & enough, hidden).otherwise(value)
-
-        return hide
+    def by_context(value: Column) -> Column:
+        word = F.lower(F.regexp_extract(value, r"^\S+", 0))
+        kind_no = F.get(F.filter("told", lambda t: t["context"] == word), F.lit(0))["kind_no"]
+        mark = F.concat(F.lit("$1 $2<"), F.upper(F.get(F.array(*map(F.lit, KINDS)), kind_no)), F.lit(">"))
+        enough = F.length(_digits(value)) >= MIN_DIGITS
+        return F.when(enough & kind_no.isNotNull(), F.regexp_replace(value, F.lit(MENTION_PARTS), mark)).otherwise(value)
 
     def hidden(text: Column, hint: str, pattern: str, new: Callable[[Column], Column]) -> Column:
         return let(text, lambda t: F.when(t.rlike(hint), replace_matches(t, pattern, new)).otherwise(t))
@@ -210,10 +255,14 @@ def redact(docs: DataFrame) -> DataFrame:
     text = F.col("text")
     for kind in KINDS:
         text = hidden(text, HINTS[kind], FORMATS[kind], by_format(kind))
-    for kind, words in learn_patterns(docs).items():
-        if words:
-            text = hidden(text, "[0-9]", MENTION, by_context(kind, words))
-    return docs.withColumn("text", text)
+    trusted, docs = trusted_words(docs), docs.withColumn("text", text)
+    if trusted.isEmpty():
+        return docs
+    text = F.col("doc.text")
+    told = F.when(F.col("told").isNotNull(), replace_matches(text, MENTION, by_context)).otherwise(text)
+    return _with_told(docs, trusted).select(
+        *(told.alias(name) if name == "text" else F.col("doc")[name].alias(name) for name in docs.columns)
+    )
 
 
 def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
