@@ -1,7 +1,8 @@
 """Leaked credentials in texts, with a random forest that removes false findings.
 
-Every long run of key characters is a finding.  Most are long words, numbers or
-paths.  A forest trained on labelled findings tells them from keys and tokens
+Every long run of key characters is a finding, and so is every value assigned to
+a credential's name, whatever its length and characters.  Most are words, numbers,
+paths or references to a value kept elsewhere.  A forest trained on labelled findings tells them from keys and tokens
 by their length, character transitions, dictionary coverage, path parts and
 neighbouring words.
 """
@@ -22,9 +23,20 @@ from pyspark.sql import functions as F
 from linewise.llm.quality_rules import COMMON_WORDS
 from linewise.sources.tables import read_table
 
-KEY = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
+#: A run of key characters; "=" only pads its end, so a name before it stays out.
+KEY = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
 CREDENTIAL = re.compile(r"key|token|secret|passw|pwd|credential|auth|bearer", re.I)
-ASSIGNED = re.compile(r"(?:key|token|secret|passw\w*|pwd|credential|auth)[\w-]*[\"']?\s*(?:=|:|=>)\s*[\"']$", re.I)
+#: A credential's name and the sign that assigns a value to it.
+NAMED = (
+    r"(?:key(?!word|board|note)|token(?!s|i[sz])|secret(?!ar)|passw|passphrase|pwd|credential|auth(?!or))"
+    r"[\w-]{0,60}[\"']?\]?\s{0,9}(?::=|=>|=|:)\s{0,9}"
+)
+ASSIGNMENT = re.compile(NAMED + r"""(?:"((?:[^"\\\n]|\\.)+)"|'((?:[^'\\\n]|\\.)+)'|([^\s"'&]+))""", re.I)
+ASSIGNED = re.compile(NAMED + r"[\"']?$", re.I)
+#: Names that hold nothing but credentials; a "key" may also be that of a table.
+SURE_NAME = re.compile(r"passw|passphrase|pwd|secret|credential|token|(?:api|access|private|auth|encryption|signing)[_-]?key", re.I)
+#: Values that only say where the credential is, or that there is none.
+REFERENCE = re.compile(r"[$%<{*].*|(?:null|none|nil|true|false|undefined)|[A-Za-z_][\w.]*[(\[].*", re.I | re.S)
 #: Letter groups that make up most words, for texts beyond the common words.
 SYLLABLES = re.compile(
     r"ing|tion|ment|the|and|ent|ion|ver|con|pre|pro|ter|tre|eau|eux|oi|ou|sch|ich|ein|heit|keit|ung|aci|ado|mente|"
@@ -66,18 +78,42 @@ def describe(text: str, start: int, end: int) -> tuple[float, ...]:
 
 
 def signature_label(text: str, start: int, end: int) -> float | None:
-    """A sure label of a finding: 1 for a key assigned to a credential's name
-    or of a known issuer's form, 0 for words, numbers and paths, else None."""
-    value = text[start:end]
+    """A sure label of a finding: 1 for a value with digits assigned to a credential's
+    name or of a known issuer's form, 0 for words, numbers, paths and references, else None."""
+    value, before = text[start:end], text[max(0, start - 2 * NEAR) : start]
     if re.match(r"(?:AKIA|ASIA)[0-9A-Z]{16}$|gh[pousr]_\w{36}$|sk_live_\w{20,}|xox[abp]-", value):
         return 1.0
-    if ASSIGNED.search(text[max(0, start - NEAR) : start]) and re.search("[0-9]", value):
+    quoted = before[-1:] in ("'", '"')
+    assigned = ASSIGNED.search(before)
+    if assigned and not quoted and REFERENCE.fullmatch(value):
+        return 0.0
+    if assigned and re.search("[0-9]", value) and (len(value) >= 20 or SURE_NAME.search(before, max(0, assigned.start() - 10))):
         return 1.0
-    if value.isalpha() or value.isdigit() or re.fullmatch(r"(?:/?[a-z_-]+)+/?", value[:200]):
+    if assigned and (quoted or before[-1:] == "="):
+        return None  # a password may well be a plain word
+    if value.isalpha() or value.isdigit() or re.fullmatch(r"[a-z_/-]+|[A-Z_-]+", value):
         return 0.0
     return None
 
 
+def candidates(text: str) -> list[tuple[int, int]]:
+    """Places (start, end) of assigned values, and of runs of key characters outside them."""
+    places = []
+    for m in ASSIGNMENT.finditer(text):
+        start, end = m.span(m.lastindex)
+        if m.lastindex == 3:  # without quotes, marks at the end belong to the sentence
+            end = start + len(m[3].rstrip(".,;:)]}>"))
+        if end > start:
+            places.append((start, end))
+    runs, at = [], 0
+    for m in KEY.finditer(text):
+        while at < len(places) and places[at][1] <= m.start():
+            at += 1
+        if at == len(places) or places[at][0] >= m.end():
+            runs.append(m.span())
+    return sorted(places + runs)
+
+
 def findings(docs: DataFrame) -> DataFrame:
     """Every finding in ``docs`` (doc_id, text): doc_id, start, end, label, features."""
 
@@ -86,12 +122,12 @@ def findings(docs: DataFrame) -> DataFrame:
         def of(text: str | None) -> list[dict]:
             return [
                 {
-                    "start": m.start(),
-                    "end": m.end(),
-                    "label": signature_label(text, m.start(), m.end()),
-                    "features": describe(text, m.start(), m.end()),
+                    "start": start,
+                    "end": end,
+                    "label": signature_label(text, start, end),
+                    "features": describe(text, start, end),
                 }
-                for m in KEY.finditer(text or "")
+                for start, end in candidates(text or "")
             ]
 
         return pd.Series([of(text) for text in texts], dtype=object)
