@@ -1,10 +1,10 @@
 """Rule-based quality verdicts from how far a text's make-up strays from its language.
 
 Every text is counted once: its words, repeated lines and word windows, and
-two histograms, of character classes and of common words.  The references are the
-typical histograms of each language's documents: the median share of every
-character class, which odd documents hardly move, and the mean share of every
-common word.  A text is kept if it passes
+histograms of character classes, of common words, and of common against all other
+words.  The references are the typical histograms of each language's documents:
+the median share of every character class and of all common words, which odd
+documents hardly move, and the mean share of every common word.  A text is kept if it passes
 the base rules and its histograms lie close to the reference of its language,
 measured by Jensen-Shannon distance.
 """
@@ -32,6 +32,8 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MAX_CLASS_DISTANCE = 0.15
 MAX_WORD_DISTANCE = 0.75
+#: Between the shares of common and other words.
+MAX_SHARE_DISTANCE = 0.2
 #: Common words a text needs before their spread says anything about it.
 MIN_COMMON_WORDS = 20
 
@@ -124,10 +126,11 @@ def jensen_shannon(p: Column, q: Column) -> Column:
 def score_documents(docs: DataFrame) -> DataFrame:
     """Judge every document of ``docs`` (doc_id, text, lang).
 
-    Returns one row per input row: doc_id, the counts, base_failed, the two
+    Returns one row per input row: doc_id, the counts, base_failed, the three
     distances and kept.  Null and empty texts have no words and fail the base
     rules.  Documents without a language share one reference.  Texts with
-    fewer than ``MIN_COMMON_WORDS`` common words are not judged by them.
+    fewer than ``MIN_COMMON_WORDS`` common words are not judged by how these
+    spread, but every text is judged by how many of its words are common.
     Long enough documents weigh the same in a reference, whatever their length.
     """
     counts = F.pandas_udf(_measures, MEASURES)
@@ -138,6 +141,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
         measured.withColumn("n_common", F.aggregate("common", F.lit(0).cast("long"), lambda a, b: a + b))
         .withColumn("classes", _shares(F.col("classes")))
         .withColumn("common", _shares(F.col("common")))
+        .withColumn("common_share", F.col("n_common") / F.greatest("n_words", F.lit(1)))
         .checkpoint()
     )
     sized = measured.where(F.col("n_words") >= MIN_WORDS)
@@ -151,10 +155,15 @@ def score_documents(docs: DataFrame) -> DataFrame:
                 for i in range(len(COMMON_WORDS))
             )
         ).alias("_common"),
+        F.percentile_approx("common_share", 0.5).alias("_common_share"),
     )
     base_failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     )
+
+    def with_rest(share: str) -> Column:
+        return F.array(F.col(share), 1 - F.col(share))
+
     return (
         measured.join(reference, F.col("lang").eqNullSafe(F.col("_lang")), "left")
         .withColumn("base_failed", base_failed)
@@ -166,6 +175,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
                 jensen_shannon(F.col("common"), F.col("_common")),
             ),
         )
+        .withColumn("share_distance", jensen_shannon(with_rest("common_share"), with_rest("_common_share")))
         .select(
             "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
             "base_failed",
@@ -173,8 +183,9 @@ def score_documents(docs: DataFrame) -> DataFrame:
                 ~F.col("base_failed")
                 & (F.coalesce("class_distance", F.lit(0.0)) <= MAX_CLASS_DISTANCE)
                 & (F.coalesce("word_distance", F.lit(0.0)) <= MAX_WORD_DISTANCE)
+                & (F.coalesce("share_distance", F.lit(0.0)) <= MAX_SHARE_DISTANCE)
             ).alias("kept"),
-            "class_distance", "word_distance",
+            "class_distance", "word_distance", "share_distance",
         )
     )
 
