@@ -6,7 +6,7 @@ overlapping segments.  Where a segment occurs with at most e edits, it shares
 at least n + 1 - q(e + 1) of its q-grams with the document, on diagonals at
 most e apart (the q-gram lemma).  Shared q-grams are counted in overlapping
 bands of diagonals, and the bands that reach the bound are aligned to measure
-the edits.
+the edits.  Items too short for edits are looked up as they are, on whole words.
 """
 
 from __future__ import annotations
@@ -26,18 +26,20 @@ from linewise.sources.tables import read_table
 GRAM = 8
 #: Edits allowed per letter of a segment.
 EDIT_SHARE = 0.1
-#: Letters of a segment; longer items are cut into segments that half overlap.
-SEGMENT = 160
-#: Items with fewer letters are too short to tell a copy from chance.
+#: Letters of a segment, and from one segment of a longer item to the next: a
+#: quote of ``SEGMENT + STEP`` letters holds a whole segment.
+SEGMENT, STEP = 60, 20
+#: Items with fewer letters are too short for edits and searched for as they are.
 MIN_LETTERS = 40
 #: Letters of benchmark items indexed, broadcast and searched for at a time.
-BLOCK_LETTERS = 4_000_000
+BLOCK_LETTERS = 2_500_000
 FILTER_BITS = 22
 #: Characters of documents searched together, and marks between two of them,
 #: so many that no alignment reaches from one into the next.
 TOGETHER = 1 << 18
 GAP = 3 * SEGMENT
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_BASE = 0x100000001B3
 
 
 @cache
@@ -46,25 +48,42 @@ def _plain() -> np.ndarray:
     return np.array([chr(code).isalnum() or code == 0 for code in range(1 << 16)])
 
 
-def letters(text: str | None) -> np.ndarray:
-    """Code points of the letters and digits of ``text`` in lower case.
+def letters_and_starts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Code points of the letters and digits of ``text`` in lower case, and which start a word.
 
-    Code points beyond 65,535 all count as letters.
+    Code points beyond 65,535 all count as letters.  Marks count as starts, and
+    so does the end of the text, one place after the last letter.
     """
     codes = np.frombuffer((text or "").lower().encode("utf-32-le", "replace"), np.uint32)
-    return codes[np.take(_plain(), codes, mode="clip")]
+    kept = np.take(_plain(), codes, mode="clip")
+    starts = np.ones(len(codes), bool)
+    starts[1:] = ~kept[:-1] | (codes[:-1] == 0) | (codes[1:] == 0)
+    return codes[kept], np.append(starts[kept], True)
+
+
+def letters(text: str | None) -> np.ndarray:
+    """Code points of the letters and digits of ``text`` in lower case."""
+    return letters_and_starts(text)[0]
 
 
 def grams(codes: np.ndarray) -> np.ndarray:
     """A hash of the ``GRAM`` letters from each position on."""
     hashes, width = codes.astype(np.uint64) + np.uint64(1), 1
     while width < GRAM and len(hashes) > width:
-        factor = np.uint64(pow(0x100000001B3, width, 1 << 64))
+        factor = np.uint64(pow(_BASE, width, 1 << 64))
         hashes = hashes[:-width] * factor + hashes[width:]
         width *= 2
     return hashes * _MIX if width == GRAM else hashes[:0]
 
 
+def part_hashes(codes: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` letters from each position of ``at`` on."""
+    powers = np.full(len(codes), _BASE, np.uint64).cumprod()
+    inverse = np.full(len(codes), pow(_BASE, -1, 1 << 64), np.uint64).cumprod()
+    totals = np.append(np.uint64(0), ((codes.astype(np.uint64) + np.uint64(1)) * powers).cumsum())
+    return (totals[at + size] - totals[at]) * inverse[at]
+
+
 @dataclass
 class Index:
     """Segments of benchmark items, and where each of their q-grams stands."""
@@ -77,23 +96,32 @@ class Index:
     segment: np.ndarray
     position: np.ndarray
     seen: np.ndarray
+    #: Short items by length: the hashes of their letters, and their ids by letters.
+    short: dict[int, tuple[np.ndarray, dict[bytes, list[int]]]]
 
     @classmethod
     def of(cls, items: list[tuple[int | None, np.ndarray]]) -> Index:
         ids, segments = [], []
+        by_size: dict[int, dict[bytes, list[int]]] = {}
         for item_id, codes in items:
-            step = SEGMENT // 2
-            for at in range(0, max(1, len(codes) - step), step):
+            if len(codes) < MIN_LETTERS:
+                by_size.setdefault(len(codes), {}).setdefault(codes.tobytes(), []).append(item_id)
+                continue
+            for at in range(0, max(1, len(codes) - SEGMENT + STEP), STEP):
                 ids.append(item_id)
                 # The last segment is a whole one too, so it overlaps more.
                 at = max(0, min(at, len(codes) - SEGMENT))
                 segments.append(codes[at : at + SEGMENT])
+        short = {}
+        for size, known in by_size.items():
+            every = np.frombuffer(b"".join(known), np.uint32)
+            short[size] = part_hashes(every, np.arange(0, len(every), size), size), known
         found = [grams(s) for s in segments]
-        hashes = np.concatenate(found)
+        hashes = np.concatenate([np.zeros(0, np.uint64), *found])
         order = np.argsort(hashes, kind="stable")
         seen = np.zeros(1 << FILTER_BITS, bool)
         seen[hashes >> np.uint64(64 - FILTER_BITS)] = True
-        size = np.array([len(s) for s in segments])
+        size = np.array([len(s) for s in segments], int)
         edits = (size * EDIT_SHARE).astype(int)
         return cls(
             np.array(ids),
@@ -101,27 +129,48 @@ class Index:
             edits,
             np.maximum(size + 1 - GRAM * (edits + 1), 1),
             hashes[order],
-            np.repeat(np.arange(len(found)), [len(f) for f in found])[order],
-            np.concatenate([np.arange(len(f)) for f in found])[order],
+            np.repeat(np.arange(len(found)), np.array([len(f) for f in found], int))[order],
+            np.concatenate([np.zeros(0, int), *(np.arange(len(f)) for f in found)])[order],
             seen,
+            short,
         )
 
     def matches(self, texts: list[str | None]) -> list[dict[int, int]]:
-        """For each text, the items that have a segment in it, with the edits."""
-        codes = letters(("\0" * GAP).join((t or "").replace("\0", "") for t in texts))
+        """For each text, the items that have a segment in it, with the edits.
+
+        Each segment counts where it needs the fewest edits; of an item's
+        segments that are found, the one with the most edits counts.
+        """
+        codes, starts = letters_and_starts(("\0" * GAP).join((t or "").replace("\0", "") for t in texts))
         ends = np.append(np.flatnonzero(codes == 0)[::GAP], len(codes))
-        best: list[dict[int, int]] = [{} for _ in texts]
+        costs: list[dict[int, int]] = [{} for _ in texts]
         for s, start in self._regions(codes):
             edits = int(self.edits[s])
             width = 2 * (edits + 1)
-            found = best[np.searchsorted(ends, start - width // 2, "right")]
-            item = int(self.item[s])
-            if found.get(item) != 0:
-                cost = align(self.segments[s], codes, start, width)
+            found = costs[np.searchsorted(ends, start - width // 2, "right")]
+            if found.get(s) != 0:
+                cost = align(self.segments[s], codes, start, width, edits)
                 if cost <= edits:
-                    found[item] = min(cost, found.get(item, cost))
+                    found[s] = min(cost, found.get(s, cost))
+        best: list[dict[int, int]] = [{} for _ in texts]
+        for items, found in zip(best, costs, strict=True):
+            for s, cost in found.items():
+                item = int(self.item[s])
+                items[item] = max(cost, items.get(item, 0))
+        for item, at in self._whole_words(codes, starts):
+            best[np.searchsorted(ends, at, "right")][int(item)] = 0
         return best
 
+    def _whole_words(self, codes: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int]]:
+        """(item, position) of the short items that stand there from a word's start to a word's end."""
+        words = np.flatnonzero(starts[:-1] & (codes != 0))
+        for size, (hashes, known) in self.short.items():
+            at = words[words + size <= len(codes)]
+            at = at[starts[at + size]]
+            for i in at[np.isin(part_hashes(codes, at, size), hashes)].tolist():
+                for item in known.get(codes[i : i + size].tobytes(), ()):
+                    yield item, i
+
     def _regions(self, codes: np.ndarray) -> list[tuple[int, int]]:
         """(segment, first diagonal) of the bands that share enough q-grams."""
         hashes = grams(codes)
@@ -144,11 +193,12 @@ class Index:
         return list(zip(segment.tolist(), first.tolist(), strict=True))
 
 
-def align(segment: np.ndarray, codes: np.ndarray, start: int, width: int) -> int:
+def align(segment: np.ndarray, codes: np.ndarray, start: int, width: int, most: int | None = None) -> int:
     """Fewest edits that turn ``segment`` into a part of ``codes``.
 
     Only the ``width`` diagonals from ``start`` on, and as many on either side
     as edits could shift, are looked at; the part may begin and end anywhere there.
+    Once more than ``most`` edits are sure, the count so far is returned.
     """
     low, width = start - width // 2, 2 * width
     within = codes[max(0, low) : max(0, low + len(segment) + width)].tobytes()
@@ -166,15 +216,17 @@ def align(segment: np.ndarray, codes: np.ndarray, start: int, width: int) -> int
         step = cost + (padded[i : i + width] != letter)
         step[:-1] = np.minimum(step[:-1], cost[1:] + 1)
         cost = np.minimum.accumulate(step - slope) + slope
+        if most is not None and i % 4 == 3 and cost.min() > most:
+            break
     return int(min(cost.min(), far))
 
 
 def _blocks(items: DataFrame) -> Iterator[list[tuple[int, np.ndarray]]]:
-    """Items with enough letters, in blocks of bounded size."""
+    """Items with letters, in blocks of bounded size."""
     block, size = [], 0
     for row in items.where("item_id is not null and text is not null").toLocalIterator():
         codes = letters(row["text"])
-        if len(codes) >= MIN_LETTERS:
+        if len(codes):
             block.append((row["item_id"], codes))
             size += len(codes)
         if size >= BLOCK_LETTERS:
@@ -213,11 +265,11 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Benchmark items that documents contain.
 
     ``docs`` has doc_id and text, ``items`` item_id (a whole number) and text;
-    other columns are ignored.  Returns doc_id, item_id and edits, the fewest
-    edits with which a segment of the item occurs, one row per document and
-    item.  Null and empty texts match nothing; items without an id or with
-    fewer than ``MIN_LETTERS`` letters are not searched for.  The items are
-    searched for in blocks, each over all documents.
+    other columns are ignored.  Returns doc_id, item_id and edits, the most
+    that one of the item's segments found there needs (0 for an exact copy), one
+    row per document and item.  Null and empty texts match nothing; items without an id or
+    without letters are not searched for, those with fewer than ``MIN_LETTERS``
+    only as they are.  The items are searched for in blocks, each over all documents.
     """
     found = docs.select("doc_id").limit(0).selectExpr("doc_id", "0L as item_id", "0L as edits")
     for matches in _searches(items):
