@@ -26,7 +26,8 @@ TOKEN = re.compile(
     r"""|<[!?/][^>]*(?:>|\Z)|[^<]++|<""",
     re.S,
 )
-ATTRIBUTE = re.compile(r"""(class|id|role|hidden|type)\s*(?:=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
+#: One attribute; all are read in order, so that no value is taken for a name.
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 
 #: Elements whose content is never read as markup or shown as text.
 RAW = {"script", "style", "noscript", "template", "textarea", "iframe", "svg", "title"}
@@ -49,6 +50,17 @@ BOILERPLATE_NAMES = re.compile(
     r"hidden)(?:$|[\s_-]|\d)",
     re.I,
 )
+#: Names of places that hold articles of their own, or nothing to be seen.
+LASTING_NAMES = re.compile(
+    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|comments?|respond|replies|disqus|related|"
+    r"recommended|hidden)(?:$|[\s_-]|\d)",
+    re.I,
+)
+#: Names that tell how a page is laid out, not what an element holds; the second
+#: kind does so only on an element that wraps others.
+LAYOUT_NAMES = re.compile(r"(?<!\S)(?:has|with|no|without)[_-]\S+", re.I)
+WRAPPED_LAYOUT_NAMES = re.compile(r"(?<!\S)(?:left|right|one|two|both)[_-]\S+", re.I)
+WRAPPER_NAMES = re.compile(r"(?<!\S)(?:(?:page|site|main|content)[_-]?)?(?:wrap|wrapper|container|layout|page|site)(?!\S)", re.I)
 CONTENT_NAMES = re.compile(
     r"(?:^|[\s_-])(?:article|content|post|story|entry|main|body|text)(?:$|[\s_-]|\d)", re.I
 )
@@ -73,8 +85,9 @@ def page_blocks(html: str) -> list[Block]:
     blocks: list[Block] = []
     parts: list[str] = []
     linked = n_elements = links = 0
-    #: Open elements: tag, number, and how much they speak for content.
-    open_tags: list[tuple[str, int, float]] = [("", 0, 0.0)]
+    #: Open elements: tag, number, how much they speak for content, and how much
+    #: of that an article or main element inside takes back.
+    open_tags: list[tuple[str, int, float, float]] = [("", 0, 0.0, 0.0)]
 
     def end_block() -> None:
         nonlocal linked
@@ -121,25 +134,39 @@ def page_blocks(html: str) -> list[Block]:
             if open_tags[-1][0] == "p" and tag in BLOCK or tag in ENDED_BY_NEXT and open_tags[-1][0] == tag:
                 open_tags.pop()
             n_elements += 1
-            lean = open_tags[-1][2] + _lean(tag, token[3], open_tags[-1][2])
-            open_tags.append((tag, n_elements, lean))
+            around, named = open_tags[-1][2:]
+            if tag in CONTENT_TAGS:
+                around, named = around - named, 0.0
+            own, by_name = _lean(tag, token[3], around)
+            open_tags.append((tag, n_elements, around + own, named + (own if by_name else 0.0)))
     end_block()
     return blocks
 
 
-def _lean(tag: str, attributes: str, around: float) -> float:
-    """How much an element speaks for content (above 0) or boilerplate."""
+def _lean(tag: str, attributes: str, around: float) -> tuple[float, bool]:
+    """How much an element speaks for content (above 0) or boilerplate, and whether
+    only a name says so that an article inside outweighs."""
     if tag in BOILERPLATE_TAGS or (tag == "header" and around <= 0):
-        return -8.0
+        return -8.0, False
     lean = 4.0 if tag in CONTENT_TAGS and around >= 0 else 0.0
+    named = False
     if attributes and not attributes.isspace():
         for name, value in ATTRIBUTE.findall(attributes):
-            value = value.strip("\"'")
-            if name.lower() == "hidden" or (name.lower() != "type" and BOILERPLATE_NAMES.search(value)):
-                return -8.0
-            if name.lower() != "type" and CONTENT_NAMES.search(value) and around >= 0:
+            name, value = name.lower(), value.strip("\"'")
+            if name == "hidden" or (name == "aria-hidden" and value.lower() == "true"):
+                return -8.0, False
+            if name not in ("class", "id", "role"):
+                continue
+            if tag not in ("html", "body"):
+                kept = LAYOUT_NAMES.sub("", value)
+                if WRAPPER_NAMES.search(kept):
+                    kept = WRAPPED_LAYOUT_NAMES.sub("", kept)
+                if LASTING_NAMES.search(kept):
+                    return -8.0, False
+                named = named or bool(BOILERPLATE_NAMES.search(kept))
+            if CONTENT_NAMES.search(value) and around >= 0:
                 lean = max(lean, 2.0)
-    return lean
+    return (-8.0, True) if named else (lean, False)
 
 
 def lean_of(block: Block) -> float:
