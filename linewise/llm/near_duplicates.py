@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.llm.components import connected_components
@@ -58,14 +58,19 @@ def simhash(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * ones > n, bitorder="little").view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """One row per document: doc_id and its fingerprint as a bigint."""
+def fingerprint_of(text: str, shingle_words: int = SHINGLE_WORDS) -> Column:
+    """The fingerprint of the column ``text`` as a bigint."""
 
     @F.pandas_udf("long")
     def of(texts: pd.Series) -> pd.Series:
         return pd.Series([simhash(t, shingle_words) for t in texts], dtype="int64")
 
-    return docs.select("doc_id", of("text").alias("fingerprint"))
+    return of(text)
+
+
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """One row per document: doc_id and its fingerprint as a bigint."""
+    return docs.select("doc_id", fingerprint_of("text", shingle_words).alias("fingerprint"))
 
 
 @cache
@@ -202,6 +207,26 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     )
 
 
+def _members(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """doc_id and fingerprint of every row, with those of the first of its group.
+
+    The first, component_id and first_print, has the smallest doc_id and then
+    the smallest fingerprint.
+    """
+    prints = fingerprints(docs, shingle_words).checkpoint()
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
+    member = connected_components(links(distinct, max_bits)).withColumnRenamed("node", "fingerprint")
+    known = distinct.join(member, "fingerprint", "left").withColumn(
+        "component", F.coalesce("component", "fingerprint")
+    )
+    first = F.min(F.when(F.col("first_id").isNotNull(), F.struct("first_id", "fingerprint")))
+    named = known.groupBy("component").agg(first.alias("first"))
+    groups = known.join(named, "component").select(
+        "fingerprint", F.col("first.first_id").alias("component_id"), F.col("first.fingerprint").alias("first_print")
+    )
+    return prints.join(groups.checkpoint(), "fingerprint")
+
+
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
 ) -> DataFrame:
@@ -213,15 +238,7 @@ def near_duplicate_groups(
     fingerprint zero and are linked like any other.  Rows without doc_id are
     grouped too, but never name a group unless no member has an id.
     """
-    prints = fingerprints(docs, shingle_words).checkpoint()
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
-    member = connected_components(links(distinct, max_bits)).withColumnRenamed("node", "fingerprint")
-    known = distinct.join(member, "fingerprint", "left").withColumn(
-        "component", F.coalesce("component", "fingerprint")
-    )
-    named = known.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    groups = known.join(named, "component").select("fingerprint", "component_id").checkpoint()
-    return prints.join(groups, "fingerprint").select(
+    return _members(docs, shingle_words, max_bits).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
@@ -230,17 +247,21 @@ def keep_one_per_group(docs: DataFrame) -> DataFrame:
     """The documents, with one left of each near-duplicate group.
 
     The one with the smallest doc_id stays.  All columns are kept; rows that
-    repeat a doc_id count as one document, and rows without doc_id stay.
+    share a doc_id but not a fingerprint are documents of their own, and rows
+    without doc_id stay.
     """
-    groups = near_duplicate_groups(docs).select(F.col("doc_id").alias("_copy"), "component_id")
-    copies = groups.where(F.col("_copy") != F.col("component_id")).select("_copy").distinct()
-    left = docs.join(copies, docs["doc_id"] == copies["_copy"], "left_anti")
-    repeated = (
-        docs.groupBy(F.col("doc_id").alias("_id")).count().where("count > 1 and _id is not null")
-    ).select("_id")
-    once = left.join(repeated, left["doc_id"] == repeated["_id"], "left_anti")
-    again = left.join(repeated, left["doc_id"] == repeated["_id"], "left_semi")
-    return once.unionByName(again.dropDuplicates(["doc_id"]))
+    members = _members(docs)
+    key = [F.col("doc_id").alias("_id"), F.col("fingerprint").alias("_print")]
+    is_first = (F.col("doc_id") == F.col("component_id")) & (F.col("fingerprint") == F.col("first_print"))
+    copies = members.where(~is_first).select(*key).distinct()
+    repeated = members.where("doc_id is not null").groupBy(*key).count().where("count > 1").drop("count")
+    repeated = repeated.join(copies, ["_id", "_print"], "left_anti").checkpoint()
+    keyed = docs.select(F.struct("*").alias("_doc"), F.col("doc_id").alias("_id"), fingerprint_of("text").alias("_print"))
+    left = keyed.join(copies, ["_id", "_print"], "left_anti")
+    if not repeated.isEmpty():
+        again = left.join(repeated, ["_id", "_print"], "left_semi").dropDuplicates(["_id", "_print"])
+        left = left.join(repeated, ["_id", "_print"], "left_anti").unionByName(again)
+    return left.select("_doc.*")
 
 
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
