@@ -103,6 +103,30 @@ def field_at(line: Column | str, position: int, sep: str = ",", checked: bool =
     return piece if checked else F.when(has_fields(line, position + 1, sep), piece)
 
 
+def quoted_pieces(line: Column | str, sep: str = ",") -> Column:
+    """Fields of ``line`` as ``array<string>``, where quoted ones may hold ``sep``.
+
+    A field that starts with a double quote runs to its closing quote; two
+    double quotes inside it stand for one.  Elsewhere quotes are ordinary
+    characters.  Every field comes with the separator before it and its quotes
+    (see :func:`piece_text`); empty fields are kept.  The result is null where a
+    closing quote is missing or is not followed by ``sep`` or the end.
+    """
+    _check_sep(sep)
+    s = re.escape(sep)
+    led = F.concat(F.lit(sep), _col(line))  # every field then follows a separator
+    quoted = rf'"[^"]*+(?:""[^"]*+)*+"(?={s}|\z)'
+    pieces = F.regexp_extract_all(led, F.lit(rf'{s}({quoted}|[^"{s}][^{s}]*+|(?={s}|\z))'), F.lit(0))
+    return F.when(F.octet_length(F.array_join(pieces, "")) == F.octet_length(led), pieces)
+
+
+def piece_text(piece: Column) -> Column:
+    """The text of one of :func:`quoted_pieces`, without its separator and quotes."""
+    quoted = F.substring(piece, F.lit(2), F.lit(1)) == '"'
+    inside = F.replace(F.substring(piece, F.lit(3), F.length(piece) - 3), F.lit('""'), F.lit('"'))
+    return F.when(quoted, inside).otherwise(F.substring(piece, F.lit(2), F.length(piece)))
+
+
 def prefix_before(line: Column | str, sep: str = ",") -> Column:
     """Text of ``line`` before the first ``sep``, or the whole line without one."""
     _check_sep(sep)

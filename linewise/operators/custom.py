@@ -26,6 +26,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import groupby, islice
 
 import pandas as pd
 import pyarrow as pa
@@ -35,6 +36,10 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 
+#: Rows that a row generator hands back together.
+OUTPUT_ROWS = 10_000
+
+
 def udf_scalar(fn: Callable, return_type: str, vectorized: bool = True) -> Callable[..., Column]:
     """Wrap a Python function as a column function with a declared result type.
 
@@ -74,6 +79,29 @@ def udtf_rows(
     return source.mapInArrow(run, schema)
 
 
+def udtf_per_key(
+    df: DataFrame, fn: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Run a row generator over the rows of each key, in order.
+
+    ``fn(rows)`` gets one key's rows one after another, as tuples of the keys
+    and then the other columns, and yields any number of output tuples.  The
+    rows stream through in Arrow batches and are never held together, so ``fn``
+    should keep little of them: a hot key then costs time in one task, not
+    memory.
+    """
+    arrow = to_arrow_schema(T._parse_datatype_string(schema))
+    source = df.select(*keys, *[c for c in df.columns if c not in keys])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        found = (out for _, own in groupby(rows, lambda row: _comparable(row[: len(keys)])) for out in fn(own))
+        while block := list(islice(found, OUTPUT_ROWS)):
+            yield _batch(block, arrow)
+
+    return source.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
+
+
 def _batch(rows: Sequence[Sequence], schema: pa.Schema) -> pa.RecordBatch:
     """Rows of plain values as an Arrow batch; null, NaN and large integers stay as they are."""
     columns = zip(*rows, strict=True) if rows else [()] * len(schema)

@@ -14,7 +14,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from linewise.plans import dept, exports, numbers, readings, tokens
+from linewise.plans import attendance, dept, exports, numbers, readings, tokens
 from linewise.plans.sql import load
 from linewise.sources.tables import read_table
 
@@ -35,6 +35,9 @@ CASES = [
     (dept.dept_late_files, "file_arrival_delays"),
     (dept.dept_lines_observed, "observed_lines"),
     (dept.dept_daily_counts, "label_day_counts"),
+    (attendance.dept_attendance_load, "attendance_rows"),
+    (attendance.dept_attendance_runs, "attendance_runs"),
+    (attendance.dept_holiday_attendance, "holiday_attendance"),
     (exports.export_lines_sharded, "note_lines"),
     (exports.export_lines_single, "note_lines"),
     (exports.export_score_lines, "score_line_values"),
