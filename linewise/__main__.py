@@ -16,12 +16,12 @@ import argparse
 import inspect
 import sys
 
-from linewise.plans import dept, exports, numbers, readings, tokens
+from linewise.plans import attendance, dept, events, exports, numbers, readings, tokens
 from linewise.streaming import jobs as streams
 
 JOBS = {
     name: fn
-    for module in (dept, exports, numbers, readings, tokens)
+    for module in (attendance, dept, events, exports, numbers, readings, tokens)
     for name, fn in vars(module).items()
     if inspect.isfunction(fn)
     and fn.__module__ == module.__name__
@@ -36,6 +36,7 @@ STREAMS = {
     "branch_counts": (streams.start_branch_counts, streams.branch_counts_result),
     "token_count": (streams.start_token_count, streams.token_count_result),
     "token_history": (streams.start_token_history, streams.token_history_result),
+    "arrival_log": (streams.start_arrival_log, streams.arrival_log_result),
     "token_frequencies": (streams.start_token_frequencies, streams.token_frequencies_result),
     "mean": (streams.start_mean, streams.mean_result),
     "series_means": (streams.start_series_means, streams.series_means_result),

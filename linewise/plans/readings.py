@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from linewise.functions.render import double_text
 from linewise.operators.aggregates import mean_global
 from linewise.operators.custom import MEAN_EXPRESSION, SUMMARY_CALLBACKS
-from linewise.plans.publish import publish
+from linewise.plans.publish import publish, write_table
 from linewise.sources.paths import fresh_dir
 from linewise.sources.tables import read_table
 
@@ -48,6 +48,33 @@ def series_summary_job(readings: DataFrame) -> DataFrame:
     return SUMMARY_CALLBACKS.run(readings, "value", ["series"])
 
 
+#: Size of the quantile sketches: about 0.25 % of error in rank, a fourth of what a monthly report may have.
+SKETCH_SIZE = 2048
+
+
+def daily_summaries_job(readings: DataFrame) -> DataFrame:
+    """series, day, n and sketch: one mergeable summary of the values per series and day.
+
+    A reading delivered again, with the same reading_id, counts once.  Null and
+    NaN values are left out.
+    """
+    valued = readings.where("value is not null and not isnan(value)").dropDuplicates(["reading_id"])
+    return valued.groupBy("series", F.to_date("taken_at").alias("day")).agg(
+        F.count("value").alias("n"), F.kll_sketch_agg_double("value", SKETCH_SIZE).alias("sketch")
+    )
+
+
+def monthly_quantiles_job(daily: DataFrame) -> DataFrame:
+    """series, month, n, p50 and p95 from the summaries of :func:`daily_summaries_job` alone."""
+    merged = daily.groupBy("series", F.to_date(F.trunc("day", "month")).alias("month")).agg(
+        F.sum("n").alias("n"), F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch")
+    )
+    quantiles = {"p50": 0.5, "p95": 0.95}
+    return merged.select(
+        "series", "month", "n", *[F.kll_sketch_get_quantile_double("sketch", F.lit(q)).alias(k) for k, q in quantiles.items()]
+    )
+
+
 def _readings(spark: SparkSession, base_dir: str, columns) -> DataFrame:
     return read_table(spark, base_dir, "readings", list(columns))
 
@@ -68,6 +95,13 @@ def series_value_sums(spark: SparkSession, base_dir: str) -> DataFrame:
     return series_value_sums_job(_readings(spark, base_dir, ["series", "value"]))
 
 
+def series_quantiles_monthly(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Median and 95th percentile per series and month; the daily summaries are stored under ``daily``."""
+    out = out_dir or fresh_dir(spark, "series_quantiles_monthly")
+    readings = _readings(spark, base_dir, ["reading_id", "series", "taken_at", "value"])
+    return monthly_quantiles_job(write_table(daily_summaries_job(readings), f"{out}/daily"))
+
+
 def custom_mergeable_aggregate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-series count, minimum, maximum and mean from a four-callback user aggregate."""
     return series_summary_job(_readings(spark, base_dir, ["series", "value"]))

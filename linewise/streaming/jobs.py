@@ -17,7 +17,8 @@ read with the matching ``*_result`` function at any time.
 Folder layout under ``state_dir``: ``checkpoint`` (the stream's progress),
 ``counts`` or ``sums`` (partial states and snapshots), ``routed`` (each
 batch's key counts and short lines), ``table`` (ingested lines),
-``published`` (totals after each arrival).
+``published`` (totals after each arrival),
+``log`` (sizes of arrivals).
 """
 
 from __future__ import annotations
@@ -45,6 +46,7 @@ AVAILABLE_NOW = {"availableNow": True}
 MAX_FILES = 1000
 TOKEN_TOTAL_SCHEMA = "n_tokens bigint"
 PUBLISHED_TOTALS_SCHEMA = "loaded_at timestamp_ntz, n_tokens bigint, line string"
+ARRIVAL_LOG_SCHEMA = "loaded_at timestamp_ntz, n_files bigint, n_lines bigint, n_empty bigint, longest bigint"
 TOKEN_COUNTS_SCHEMA = "token string, n bigint"
 MEAN_STATE_SCHEMA = "total double, count bigint"
 SERIES_STATE_SCHEMA = "series string, total double, count bigint"
@@ -228,6 +230,42 @@ def token_history_result(spark: SparkSession, state_dir: str) -> DataFrame:
     return read_committed(spark, f"{state_dir}/published", PUBLISHED_TOTALS_SCHEMA)
 
 
+def start_arrival_log(
+    spark: SparkSession, landing: str, state_dir: str, trigger: dict | None = None, max_files: int | None = MAX_FILES
+) -> StreamingQuery:
+    """Pass landing text lines on to a table, and log the size of every arrival.
+
+    The lines of one arrival share their ``loaded_at``.  A batch first stores its
+    lines and then logs what it has stored, one row per arrival.  A file always
+    falls in one batch, so the parts of an arrival that lands over several
+    batches add up.
+    """
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        path = write_attempt(batch, f"{state_dir}/table/batch_id={batch_id}")
+        length = F.length("value")
+        per_file = session.read.schema(batch.schema).parquet(path).groupBy("loaded_at", "source_file").agg(
+            F.count(F.lit(1)).alias("n_lines"), F.count_if(length == 0).alias("n_empty"), F.max(length).alias("longest")
+        )
+        arrivals = per_file.groupBy("loaded_at").agg(F.count(F.lit(1)).alias("n_files"), *_arrival_figures())
+        write_attempt(arrivals, f"{state_dir}/log/batch_id={batch_id}")
+
+    stream = table_stream(spark, landing, "text_lines", max_files)
+    return _start(stream, per_batch, state_dir, trigger, "arrival_log")
+
+
+def arrival_log_result(spark: SparkSession, state_dir: str) -> DataFrame:
+    """loaded_at, n_files, n_lines, n_empty and longest (in characters) of every arrival."""
+    log = read_committed(spark, f"{state_dir}/log", ARRIVAL_LOG_SCHEMA)
+    return log.groupBy("loaded_at").agg(F.sum("n_files").alias("n_files"), *_arrival_figures())
+
+
+def arrival_lines_result(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Every line that a :func:`start_arrival_log` job has passed on, unchanged."""
+    return read_committed(spark, f"{state_dir}/table", SCHEMAS["text_lines"])
+
+
 def start_token_frequencies(
     spark: SparkSession, landing: str, state_dir: str, trigger: dict | None = None, max_files: int | None = MAX_FILES
 ) -> StreamingQuery:
@@ -246,6 +284,12 @@ def token_frequencies_result(spark: SparkSession, state_dir: str) -> DataFrame:
     return AdditiveTable(f"{state_dir}/counts", ["token"], ["n"], TOKEN_COUNTS_SCHEMA).read(spark)
 
 
+def _arrival_figures() -> list:
+    """Figures of an arrival added up from those of its files or parts."""
+    added = [F.sum(c).cast("bigint").alias(c) for c in ("n_lines", "n_empty")]
+    return [*added, F.max("longest").cast("bigint").alias("longest")]
+
+
 def _sum_count() -> list:
     """Partial state of a mean: sum and count of the non-null values."""
     v = F.col("value")

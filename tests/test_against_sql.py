@@ -14,7 +14,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from linewise.plans import attendance, dept, exports, numbers, readings, tokens
+from linewise.plans import attendance, dept, events, exports, numbers, readings, tokens
 from linewise.plans.sql import load
 from linewise.sources.tables import read_table
 
@@ -38,6 +38,7 @@ CASES = [
     (attendance.dept_attendance_load, "attendance_rows"),
     (attendance.dept_attendance_runs, "attendance_runs"),
     (attendance.dept_holiday_attendance, "holiday_attendance"),
+    (events.events_active_users, "active_users"),
     (exports.export_lines_sharded, "note_lines"),
     (exports.export_lines_single, "note_lines"),
     (exports.export_score_lines, "score_line_values"),

@@ -246,3 +246,17 @@ def test_command_line_runs_a_stream(spark, out_dir, capsys):
         spark.createDataFrame(rows, SCHEMAS["text_lines"]).coalesce(1).write.mode("append").parquet(landing)
     assert main(["stream", "token_count", landing, f"{out_dir}/state"]) == 0
     assert "14" in capsys.readouterr().out
+
+
+def test_arrivals_are_logged_and_lines_passed_on(spark, out_dir):
+    per_wave, all_rows = split_line_waves([["a b", "", "ä\r"], [""], ["x" * 40_000, "a b"]])
+    # The last arrival brings a second file, in a wave of its own.
+    late = [(90 + i, "late.txt", i + 1, all_rows[-1][3], v) for i, v in enumerate(["", "y"])]
+    state = run_waves(spark, out_dir, "text_lines", [*per_wave, late], streams.start_arrival_log)
+    log = {tuple(r) for r in streams.arrival_log_result(spark, state).collect()}
+    assert log == {
+        (dt.datetime(2024, 1, 1), 1, 3, 1, 3),
+        (dt.datetime(2024, 1, 2), 1, 1, 1, 0),
+        (dt.datetime(2024, 1, 3), 2, 4, 1, 40_000),
+    }
+    assert Counter(map(tuple, streams.arrival_lines_result(spark, state).collect())) == Counter(all_rows + late)
