@@ -10,12 +10,13 @@ of that kind that no format covers.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linewise.llm.spans import let, match_spans, replace_matches
+from linewise.llm.spans import let, match_spans, replace_spans
 from linewise.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -31,7 +32,7 @@ FORMATS = {
 HINTS = {"email": "@", "ip": "[0-9][.]", "card": "[0-9]", "phone": "[+]"}
 IP_PARTS = r"^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])){3}$"
 #: A word and the identifier after it: a phone number, or a word with digits.
-MENTION = r"(?<!\S)\S{1,40}+[\x20\t]{1,3}+(?:\+[0-9][\x20().0-9-]{6,24}[0-9]|(?=\S{0,80}?[0-9])\S{5,80}+)"
+MENTION = r"(?<!\S)\S{1,40}+[\x20\t]{1,3}+(?:\+[0-9][\x20().0-9-]{6,24}[0-9]|(?=\S*?[0-9])\S{5,}+)"
 MENTION_PARTS = r"^(\S+)\s+([^A-Za-z0-9+]*)(.*[A-Za-z0-9])"
 #: The word before a known identifier, at the end of the text that leads to it.
 LEAD = r"(?<!\S)([^\s\x00]{1,40})[\x20\t]{1,3}[^\sA-Za-z0-9+\x00]*$"
@@ -43,6 +44,8 @@ ROUNDS = 3
 MIN_CONFIDENCE = 0.8
 #: Known identifiers that a word needs, however large the corpus.
 MIN_SUPPORT = 5
+#: Trusted words that travel with the plan, about 50 bytes each.
+LOOKUP_WORDS = 50_000
 
 
 def _digits(value: Column) -> Column:
@@ -173,39 +176,67 @@ def learn_patterns(docs: DataFrame, rounds: int = ROUNDS) -> dict[str, list[str]
     return {k: [r["context"] for r in rows if r["kind"] == k] for k in KINDS} if rows else {}
 
 
-def _with_told(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """``docs`` as the column doc, and told: the trusted words before identifiers of its text.
+def _with_lookup(docs: DataFrame, trusted: DataFrame) -> tuple[DataFrame, Callable[[Column], Column]]:
+    """``docs`` and a function from a word to the kinds it tells, array<int>.
 
-    told is array<struct<kind_no, context>> in order, or null without any.
-    Words are looked up once for all documents with the same text.
+    ``docs`` has ``mentions``.  Up to ``LOOKUP_WORDS`` trusted words are part of
+    the plan, as a table of slots by hash, so that no document moves.  Beyond
+    that the words are joined, once for all documents with the same ones.
     """
     kind_no = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int") - 1
-    words = (
-        docs.select(F.md5("text").alias("key"), F.explode(_mentions(F.col("text"))["context"]).alias("context"))
+    words = trusted.select("context", kind_no.alias("kind_no"))
+    n = words.count()
+
+    def kinds(told: Column, context: Column) -> Column:
+        return F.transform(F.filter(told, lambda t: t["context"] == context), lambda t: t["kind_no"])
+
+    if n <= LOOKUP_WORDS:
+        slots: list[list[dict]] = [[] for _ in range(n)]
+        for r in words.withColumn("slot", F.pmod(F.xxhash64("context"), F.lit(n))).collect():
+            slots[r["slot"]].append({"context": r["context"], "kind_no": r["kind_no"]})
+        table = F.from_json(F.lit(json.dumps(slots)), "array<array<struct<context:string,kind_no:int>>>")
+        return docs, lambda context: kinds(F.get(table, F.pmod(F.xxhash64(context), F.lit(n))), context)
+    own = F.array_sort(F.array_distinct(F.col("mentions")["context"]))
+    key = F.when(F.size("mentions") > 0, F.md5(F.to_json(own)))
+    keyed = docs.withColumns({"_key": F.coalesce(key, F.monotonically_increasing_id().cast("string"))})
+    told = (
+        keyed.where(F.size("mentions") > 0)
+        .select("_key", F.explode(own).alias("context"))
         .distinct()
-        .join(trusted.select("context", kind_no.alias("kind_no")), "context")
-        .groupBy("key")
-        .agg(F.array_sort(F.collect_set(F.struct("kind_no", "context"))).alias("told"))
+        .join(words, "context")
+        .groupBy("_key")
+        .agg(F.collect_set(F.struct("context", "kind_no")).alias("_told"))
     )
-    keyed = docs.select(F.struct("*").alias("doc"), F.md5("text").alias("key"))
-    return keyed.join(words, "key", "left").drop("key")
+    return keyed.join(told, "_key", "left").drop("_key"), lambda context: kinds(F.col("_told"), context)
 
 
-def context_spans(text: Column, told: Column, known: Column) -> Column:
-    """Identifiers after the words of ``told`` that overlap no span of ``known``."""
+def context_spans(mentions: Column, known: Column, kinds: Callable[[Column], Column]) -> Column:
+    """Identifiers whose word before tells a kind and that overlap no span of ``known``."""
 
     def of(mention: Column) -> Column:
         return F.transform(
-            F.filter(told, lambda t: t["context"] == mention["context"]),
-            lambda t: F.struct(mention["start"].alias("start"), t["kind_no"].alias("kind_no"), mention["end"].alias("end")),
+            F.coalesce(kinds(mention["context"]), F.array().cast("array<int>")),
+            lambda k: F.struct(mention["start"].alias("start"), k.alias("kind_no"), mention["end"].alias("end")),
         )
 
     return F.filter(
-        F.flatten(F.transform(_mentions(text), of)),
+        F.flatten(F.transform(mentions, of)),
         lambda s: ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])),
     )
 
 
+def _with_spans(docs: DataFrame, text: Column) -> DataFrame:
+    """``docs`` with ``known`` and ``found``, the spans by format and all spans."""
+    trusted = trusted_words(docs.select(text.alias("text")))
+    known = docs.withColumn("known", format_spans(text))
+    if trusted.isEmpty():
+        return known.withColumn("found", F.col("known"))
+    placed = F.transform(_mentions(text), lambda m: F.struct(m["context"], m["start"], m["end"]))
+    looked, kinds = _with_lookup(known.withColumn("mentions", F.coalesce(placed, F.array())), trusted)
+    found = F.array_sort(F.concat("known", context_spans(F.col("mentions"), F.col("known"), kinds)))
+    return looked.withColumn("found", found)
+
+
 def _listed(spans: Column) -> Column:
     kinds = F.array(*map(F.lit, KINDS))
     return F.array_join(
@@ -224,45 +255,22 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     array<struct<start, kind_no, end>> in order, positions in code points and
     kind_no the place in ``KINDS``.  Null and empty texts have none.
     """
-    trusted = trusted_words(docs)
-    spans = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("known", format_spans(F.col("text")))
-    if trusted.isEmpty():
-        return spans.select("doc_id", "known", F.col("known").alias("found"))
-    by_context = F.when(F.col("told").isNotNull(), context_spans(F.col("doc.text"), F.col("told"), F.col("doc.known")))
-    found = F.coalesce(F.array_sort(F.concat("doc.known", by_context)), "doc.known")
-    return _with_told(spans, trusted).select("doc.doc_id", "doc.known", found.alias("found"))
+    return _with_spans(docs.select("doc_id", "text"), F.coalesce("text", F.lit(""))).select("doc_id", "known", "found")
 
 
 def redact(docs: DataFrame) -> DataFrame:
     """The documents with personal data replaced by its kind, such as ``<EMAIL>``.
 
-    All columns are kept and only ``text`` changes; null texts stay null.
+    All spans are found in the text as it was, and spans that overlap are
+    replaced together, so that no character of any is left.  All columns are
+    kept and only ``text`` changes; null texts stay null.
     """
-
-    def by_format(kind: str) -> Callable[[Column], Column]:
-        return lambda value: F.when(is_valid(kind, value), F.lit(f"<{kind.upper()}>")).otherwise(value)
-
-    def by_context(value: Column) -> Column:
-        word = F.lower(F.regexp_extract(value, r"^\S+", 0))
-        kind_no = F.get(F.filter("told", lambda t: t["context"] == word), F.lit(0))["kind_no"]
-        mark = F.concat(F.lit("$1 $2<"), F.upper(F.get(F.array(*map(F.lit, KINDS)), kind_no)), F.lit(">"))
-        enough = F.length(_digits(value)) >= MIN_DIGITS
-        return F.when(enough & kind_no.isNotNull(), F.regexp_replace(value, F.lit(MENTION_PARTS), mark)).otherwise(value)
-
-    def hidden(text: Column, hint: str, pattern: str, new: Callable[[Column], Column]) -> Column:
-        return let(text, lambda t: F.when(t.rlike(hint), replace_matches(t, pattern, new)).otherwise(t))
-
-    text = F.col("text")
-    for kind in KINDS:
-        text = hidden(text, HINTS[kind], FORMATS[kind], by_format(kind))
-    trusted, docs = trusted_words(docs), docs.withColumn("text", text)
-    if trusted.isEmpty():
-        return docs
-    text = F.col("doc.text")
-    told = F.when(F.col("told").isNotNull(), replace_matches(text, MENTION, by_context)).otherwise(text)
-    return _with_told(docs, trusted).select(
-        *(told.alias(name) if name == "text" else F.col("doc")[name].alias(name) for name in docs.columns)
-    )
+    marks = F.array(*(F.lit(f"<{kind.upper()}>") for kind in KINDS))
+    whole = docs.select(F.struct("*").alias("doc"))  # whatever its columns are called
+    found = _with_spans(whole, F.col("doc.text"))
+    marked = F.transform("found", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.get(marks, s["kind_no"]).alias("mark")))
+    text = replace_spans(F.col("doc.text"), marked)
+    return found.select(*(text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns))
 
 
 def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:

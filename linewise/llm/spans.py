@@ -20,29 +20,33 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def _totals(lengths: Column) -> Column:
+def _totals(values: Column, add: Callable[[Column, Column], Column]) -> Column:
     """0 and the running totals of a short array of bigints."""
     start = F.array(F.lit(0).cast("long"))
     return F.aggregate(
-        lengths, start, lambda sums, n: F.concat(sums, F.array(F.element_at(sums, -1) + n))
+        values, start, lambda sums, n: F.concat(sums, F.array(add(F.element_at(sums, -1), n)))
     )
 
 
-def starts(lengths: Column) -> Column:
-    """For each element of an array of bigints, the sum of those before it."""
+def starts(values: Column, add: Callable[[Column, Column], Column] = Column.__add__) -> Column:
+    """For each element of an array of bigints, the sum of those before it.
+
+    ``add`` may be another associative function that leaves a number as it is
+    when the other one is 0, such as the greatest of positive numbers.
+    """
     runs = F.transform(
-        F.sequence(F.lit(0), F.greatest(F.floor((F.size(lengths) - 1) / RUN), F.lit(0)).cast("int")),
-        lambda i: _totals(F.slice(lengths, i * RUN + 1, RUN)),
+        F.sequence(F.lit(0), F.greatest(F.floor((F.size(values) - 1) / RUN), F.lit(0)).cast("int")),
+        lambda i: _totals(F.slice(values, i * RUN + 1, RUN), add),
     )
 
     def shifted(runs: Column) -> Column:
         return let(
-            _totals(F.transform(runs, lambda run: F.element_at(run, -1))),
+            _totals(F.transform(runs, lambda run: F.element_at(run, -1)), add),
             lambda before: F.flatten(
                 F.transform(
                     runs,
                     lambda run, i: F.transform(
-                        F.slice(run, F.lit(1), F.size(run) - 1), lambda at: at + F.get(before, i)
+                        F.slice(run, F.lit(1), F.size(run) - 1), lambda at: add(at, F.get(before, i))
                     ),
                 )
             ),
@@ -100,19 +104,30 @@ def match_spans(text: Column, pattern: str | Column) -> Column:
     return let(found, lambda found: F.when(F.size(found) > 0, located(found)).otherwise(none))
 
 
-def replace_matches(text: Column, pattern: str, new: Callable[[Column], Column]) -> Column:
-    """``text`` with every match of ``pattern`` put through ``new``, in one pass."""
+def replace_spans(text: Column, spans: Column) -> Column:
+    """``text`` with every span replaced once by its ``mark``; spans that overlap become one.
+
+    ``spans`` is an array of structs with start, end and mark in order of their
+    starts.  The first of overlapping spans gives the mark.
+    """
+
+    def replaced(spans: Column) -> Column:
+        ends = F.transform(spans, lambda s: s["end"].cast("long"))
+        covered = starts(ends, F.greatest)  # how far the spans before each one reach
+        joint = F.zip_with(spans, covered, lambda s, at: F.struct(s["start"].alias("start"), s["mark"].alias("mark"), at.alias("before")))
+        first = F.filter(joint, lambda s: s["start"] >= s["before"])
+        return let(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{RUN}}}"), F.lit(0)), lambda parts: joined(parts, first, F.array_max(ends)))
+
+    def joined(parts: Column, first: Column, last: Column) -> Column:
+        pieces = F.transform(first, lambda s: F.array(_cut(parts, s["before"], s["start"]), s["mark"]))
+        return F.concat(F.array_join(F.flatten(pieces), ""), _cut(parts, last, F.size(parts).cast("long") * RUN))
 
-    def replaced(text: Column) -> Column:
-        def joined(found: Column) -> Column:
-            gaps = F.split(text, pattern, -1)
-            changed = F.concat(F.transform(found, new), F.array(F.lit("")))
-            return F.array_join(
-                F.flatten(F.zip_with(gaps, changed, lambda gap, value: F.array(gap, value))), ""
-            )
+    return F.when(F.size(spans) > 0, let(spans, replaced)).otherwise(text)
 
-        found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-        return let(found, lambda found: F.when(F.size(found) > 0, joined(found)).otherwise(text))
 
-    # Without this, a text that is itself an expression would be computed at every mention.
-    return let(text, replaced)
+def _cut(parts: Column, start: Column, end: Column) -> Column:
+    """Code points ``start`` to ``end`` of a text that comes in parts of ``RUN``."""
+    skipped = F.floor(start / RUN)
+    held = F.slice(parts, (skipped + 1).cast("int"), (F.ceil(end / RUN) - skipped).cast("int"))
+    length = F.greatest(end - start, F.lit(0)).cast("int")
+    return F.substring(F.array_join(held, ""), (start - skipped * RUN + 1).cast("int"), length)
