@@ -14,11 +14,14 @@ Global aggregates follow two conventions:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linewise.operators.custom import udtf_per_key
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -66,6 +69,48 @@ def mean_per_key(
     return agg.select(*keys, F.col(count_name), mean.alias(name))
 
 
+def _scaled_by_power(x: Column, power: Column) -> Column:
+    """``x`` times 2 to ``power``, in two steps so that neither factor leaves the range of doubles."""
+    half = F.floor(power / 2)
+    return x * F.pow(F.lit(2.0), half) * F.pow(F.lit(2.0), power - half)
+
+
+def exact_sum_per_key(df: DataFrame, keys: Sequence[str], value: str, name: str = "total", count_name: str = "n") -> DataFrame:
+    """Per-key count and sum of the non-null doubles, the same however the rows are dealt or ordered.
+
+    Every double is a whole number of at most 55 bits times a power of two.  The
+    whole numbers are added exactly for each power, and the few sums of a key are
+    then joined and rounded once, to the nearest double.  NaN and infinities
+    give what a plain sum gives; a key without values sums to 0.
+    """
+    x = F.col(value).cast("double")
+    finite = F.abs(x) < float("inf")
+    power = F.when(finite & (x != 0), F.floor(F.log2(F.abs(x))) - 53)
+    whole = _scaled_by_power(x, -power).cast("bigint").cast("decimal(20,0)")
+    parts = df.groupBy(*keys, power.alias("_power")).agg(
+        F.count(x).alias("_count"), F.sum(whole).alias("_whole"), F.sum(F.when(~finite, x)).alias("_odd")
+    )
+
+    def joined(rows: Iterator[tuple]) -> Iterator[tuple]:
+        count, total, odd = 0, Fraction(0), None
+        for *key, power, n, whole, other in rows:
+            count += n
+            if whole is not None:
+                total += int(whole) * Fraction(2) ** power
+            odd = other if other is not None else odd
+        yield *key, count, _nearest(total) if odd is None else odd
+
+    types = [f"{field.name} {field.dataType.simpleString()}" for field in df.select(*keys).schema]
+    return udtf_per_key(parts, joined, ", ".join([*types, f"{count_name} bigint", f"{name} double"]), keys, ["_power"])
+
+
+def _nearest(total: Fraction) -> float:
+    try:
+        return float(total)
+    except OverflowError:
+        return float("inf") if total > 0 else float("-inf")
+
+
 def without_default(agg: DataFrame, count_col: str = "_n") -> DataFrame:
     """Drop the single row of a global aggregate when it saw no input.
 

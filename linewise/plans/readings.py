@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.functions.render import double_text
-from linewise.operators.aggregates import mean_global
+from linewise.operators.aggregates import exact_sum_per_key, mean_global
 from linewise.operators.custom import MEAN_EXPRESSION, SUMMARY_CALLBACKS
 from linewise.plans.publish import publish, write_table
 from linewise.sources.paths import fresh_dir
@@ -35,6 +35,13 @@ def series_means_job(readings: DataFrame) -> DataFrame:
     return MEAN_EXPRESSION.run(readings, "value", ["series"])
 
 
+def series_means_exact_job(readings: DataFrame) -> DataFrame:
+    """series, n, mean per series, equal to the last bit in every run; NaN where no value is present."""
+    sums = exact_sum_per_key(readings, ["series"], "value")
+    mean = F.when(F.col("n") > 0, F.col("total") / F.col("n")).otherwise(F.lit(float("nan")))
+    return sums.select("series", "n", mean.alias("mean"))
+
+
 def series_value_sums_job(readings: DataFrame) -> DataFrame:
     """series, total (0.0 when all null), n_rows per series."""
     return readings.groupBy("series").agg(
@@ -90,6 +97,11 @@ def series_means(spark: SparkSession, base_dir: str) -> DataFrame:
     return series_means_job(_readings(spark, base_dir, ["series", "value"]))
 
 
+def series_means_exact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean reading per series that does not depend on the order of the readings, for audits and comparisons."""
+    return series_means_exact_job(_readings(spark, base_dir, ["series", "value"]))
+
+
 def series_value_sums(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sum of reading values per series."""
     return series_value_sums_job(_readings(spark, base_dir, ["series", "value"]))

@@ -15,8 +15,9 @@ one row per split:
    count;
 3. a window over the splits of each file turns the counts into the number of
    lines before each split;
-4. join that split table back and add the position within the split.  The
-   split table is stored too, so Spark knows its size and picks the join.
+4. send that split table to the lines and add the position within the split, so
+   that no line moves.  Of a table of very many splits, the lines are read once
+   for each part that fits.
 
 Lines end at a line feed only.  A carriage return just before the line feed is
 dropped, other carriage returns stay part of the line.
@@ -24,6 +25,8 @@ dropped, other carriage returns stay part of the line.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +34,8 @@ from linewise.functions.text import strip_final_cr
 from linewise.sources.paths import fresh_dir
 
 TEXT_SCHEMA = "value string"
+#: Splits sent to all executors together, about 200 bytes each; with splits of 128 MB these are 25 TB of text.
+SPLITS_AT_ONCE = 200_000
 
 
 def read_lines(spark: SparkSession, path: str, strip_cr: bool = False) -> DataFrame:
@@ -48,7 +53,7 @@ def _stored(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def number_lines(tagged: DataFrame) -> DataFrame:
+def number_lines(tagged: DataFrame, splits_at_once: int = SPLITS_AT_ONCE) -> DataFrame:
     """Add ``line_no`` to lines tagged with ``_file``, ``_block`` and ``_rid``.
 
     ``_rid`` must be consecutive within each (``_file``, ``_block``) split, in
@@ -67,9 +72,12 @@ def number_lines(tagged: DataFrame) -> DataFrame:
         .withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
         .drop("_n")
     )
-    return lines.join(_stored(splits, f"{out}/splits"), ["_file", "_block"]).withColumn(
-        "line_no", F.col("_offset") + (F.col("_rid") - F.col("_first_rid")) + 1
-    )
+    splits = _stored(splits, f"{out}/splits")
+    parts = -(-splits.count() // splits_at_once) or 1
+    part = F.pmod(F.xxhash64("_file", "_block"), F.lit(parts))
+    sent = [F.broadcast(splits.where(part == i)) for i in range(parts)]
+    placed = reduce(DataFrame.unionAll, [lines.join(s, ["_file", "_block"]) for s in sent])
+    return placed.withColumn("line_no", F.col("_offset") + (F.col("_rid") - F.col("_first_rid")) + 1)
 
 
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:

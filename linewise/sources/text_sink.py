@@ -37,13 +37,21 @@ def _line_frame(df: DataFrame, line: Column | str, nulls: str) -> DataFrame:
     return lines.where(F.when(F.col("value").isNull(), F.raise_error(message)).otherwise(F.lit(True)))
 
 
-def write_text_shards(df: DataFrame, line: Column | str, out_dir: str, nulls: str = "fail") -> str:
+def write_text_shards(
+    df: DataFrame, line: Column | str, out_dir: str, nulls: str = "fail", even: bool = False
+) -> str:
     """Write column ``line`` of ``df`` as ``.txt`` shards in ``out_dir``.
 
     A null line fails the job (``nulls="fail"``) or is left out (``"skip"``);
     it is never written as a blank line that would read back as a value.
+    ``even`` deals the lines out anew, so that shards get about the size that
+    ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` asks for, however
+    unequal the partitions of ``df`` are; that shuffles all lines once.
     """
-    _line_frame(df, line, nulls).write.option("lineSep", "\n").mode("errorifexists").text(out_dir)
+    lines = _line_frame(df, line, nulls)
+    if even:
+        lines = lines.hint("rebalance")
+    lines.write.option("lineSep", "\n").mode("errorifexists").text(out_dir)
     return out_dir
 
 

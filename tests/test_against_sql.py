@@ -46,6 +46,7 @@ CASES = [
     (exports.export_int_values, "integer_lines"),
     (readings.mean_report, "reading_mean"),
     (readings.series_means, "series_mean"),
+    (readings.series_means_exact, "series_mean"),
     (readings.series_value_sums, "series_sum"),
     (readings.custom_mergeable_aggregate, "series_summary"),
     (readings.events_value_mean, "event_value_mean"),

@@ -7,7 +7,7 @@ from collections import Counter
 from contextlib import contextmanager
 
 from linewise.sources.inline import inline_table, integer_range
-from linewise.sources.text_files import read_lines, read_numbered_lines
+from linewise.sources.text_files import number_lines, read_lines, read_numbered_lines
 from linewise.sources.text_sink import write_text_shards, write_text_single
 
 
@@ -219,3 +219,31 @@ def test_collections_are_exported_in_shards(spark, out_dir):
         ("int_values", "-5"), ("int_values", "7"),
         ("score_lines", ""), ("score_lines", "maths, 5"), ("score_lines", "maths, 5"),
     ]
+
+
+def test_numbering_moves_no_lines(spark, out_dir):
+    """Many made-up splits, numbered in one and in several parts; only the splits are sent around."""
+    lines = [(f"f{f}", 100 * b, (f * 10 + b) * 1000 + i, f"{f}.{b}.{i}") for f in range(6) for b in range(5) for i in range(f + b)]
+    tagged = spark.createDataFrame(lines, "_file string, _block bigint, _rid bigint, value string").repartition(4)
+    for at_once in (1000, 7):
+        found = number_lines(tagged, at_once)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan and "hashpartitioning" not in plan
+        numbers = {}
+        for r in sorted(found.collect(), key=lambda r: (r._file, r._block, r._rid)):
+            numbers.setdefault(r._file, []).append(r.line_no)
+        assert all(own == list(range(1, len(own) + 1)) for own in numbers.values())
+        assert sum(map(len, numbers.values())) == len(lines)
+
+
+def test_even_shards_split_a_hot_partition(spark, out_dir):
+    """A made-up table with nearly all lines in one partition."""
+    lines = spark.range(0, 40_000, 1, 1).selectExpr("repeat(cast(id as string), 20) as line")
+    old = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    try:
+        write_text_shards(lines, "line", f"{out_dir}/even", even=True)
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", old)
+    sizes = [r.n for r in spark.read.text(f"{out_dir}/even").groupBy(F.input_file_name()).agg(F.count("*").alias("n")).collect()]
+    assert sum(sizes) == 40_000 and len(sizes) > 4 and max(sizes) < 10_000
