@@ -133,8 +133,8 @@ GENERAL = (
 ).split() + ["cc by", "cc-by", "do what"]
 
 PASSAGE = 2000
-#: Longest match looked for; passages reach this far into their neighbours.
-REACH = 300
+#: Letters that a rule's word of open length may have at a passage's border.
+OPEN_WORD = 100
 
 #: What separates words: all of ASCII but letters and digits.
 BETWEEN = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
@@ -179,6 +179,14 @@ def signature_rules() -> list[tuple[str, str, str, int, float]]:
     return rules
 
 
+def longest_match(pattern: str) -> int:
+    """At least as many characters as a match of a rule's pattern can have.
+
+    A plain character matches one, and a repeated one as often as its largest count.
+    """
+    return len(pattern) + sum(map(int, re.findall(r"\{\d+,(\d+)\}", pattern))) + OPEN_WORD * pattern.count(r"\w+")
+
+
 def _holds_general(text: Column) -> Column:
     return let(
         F.lower(text), lambda t: reduce(or_, (F.contains(t, F.lit(word)) for word in GENERAL))
@@ -230,11 +238,13 @@ def _detections(passage: Column, rules: Column) -> Column:
 def license_detections(text: Column) -> Column:
     """License statements of a text, by place: array<struct<start, end, label, priority, confidence>>."""
     rules = _rule_table()
+    # Passages reach into their neighbours as far as a match can.
+    reach = F.lit(max(longest_match(pattern) for _, _, pattern, _, _ in signature_rules()))
 
     def detect(passages: Column) -> Column:
         def one(passage: Column, i: Column) -> Column:
-            before = F.coalesce(F.right(F.get(passages, i - 1), F.lit(REACH)), F.lit(""))
-            after = F.coalesce(F.left(F.get(passages, i + 1), F.lit(REACH)), F.lit(""))
+            before = F.coalesce(F.right(F.get(passages, i - 1), reach), F.lit(""))
+            after = F.coalesce(F.left(F.get(passages, i + 1), reach), F.lit(""))
             own = F.length(before)
 
             def placed(found: Column) -> Column:

@@ -61,6 +61,9 @@ LASTING_NAMES = re.compile(
 LAYOUT_NAMES = re.compile(r"(?<!\S)(?:has|with|no|without)[_-]\S+", re.I)
 WRAPPED_LAYOUT_NAMES = re.compile(r"(?<!\S)(?:left|right|one|two|both)[_-]\S+", re.I)
 WRAPPER_NAMES = re.compile(r"(?<!\S)(?:(?:page|site|main|content)[_-]?)?(?:wrap|wrapper|container|layout|page|site)(?!\S)", re.I)
+#: The header of an article, which holds its headline; a plain header is one inside an article.
+HEADLINE_NAMES = re.compile(r"(?<!\S)(?:entry|post|article|story)[_-]+header(?![a-z])\S*", re.I)
+INNER_HEADLINE_NAMES = re.compile(r"(?<!\S)(?:content[_-]+)?header(?!\S)", re.I)
 CONTENT_NAMES = re.compile(
     r"(?:^|[\s_-])(?:article|content|post|story|entry|main|body|text)(?:$|[\s_-]|\d)", re.I
 )
@@ -68,6 +71,8 @@ CONTENT_NAMES = re.compile(
 #: Costs of neighbours with different labels: next to each other, and also under one parent.
 NEIGHBOUR_COST = 0.5
 SIBLING_COST = 1.0
+#: Capacity that counts as none.
+TINY = 1e-9
 
 
 @dataclass
@@ -158,7 +163,9 @@ def _lean(tag: str, attributes: str, around: float) -> tuple[float, bool]:
             if name not in ("class", "id", "role"):
                 continue
             if tag not in ("html", "body"):
-                kept = LAYOUT_NAMES.sub("", value)
+                kept = HEADLINE_NAMES.sub("", LAYOUT_NAMES.sub("", value))
+                if around > 0:
+                    kept = INNER_HEADLINE_NAMES.sub("", kept)
                 if WRAPPER_NAMES.search(kept):
                     kept = WRAPPED_LAYOUT_NAMES.sub("", kept)
                 if LASTING_NAMES.search(kept):
@@ -181,39 +188,70 @@ def minimum_cut(leans: list[float], smooth: dict[tuple[int, int], float]) -> lis
 
     ``leans`` are the terminal capacities, towards content if positive and
     boilerplate if negative; ``smooth`` holds the capacity between two blocks.
-    Flow is pushed along shortest paths until none is left; blocks that the
-    content terminal still reaches are content.
+    Flow is pushed in turns.  Each one numbers the blocks by their distance from
+    the content terminal and fills every path that leads away from it, so that
+    long pages take few turns.  Blocks that the terminal still reaches when no
+    path is left are content.
     """
     left = [abs(x) for x in leans]
     room: list[dict[int, float]] = [{} for _ in leans]
     for (i, j), capacity in smooth.items():
         room[i][j] = room[i].get(j, 0) + capacity
         room[j][i] = room[j].get(i, 0) + capacity
-    tiny = 1e-9
+    near = [list(r) for r in room]
     while True:
-        sources = [i for i, x in enumerate(leans) if x > 0 and left[i] > tiny]
-        came = dict.fromkeys(sources, -1)
-        queue, sink = deque(sources), None
-        while queue and sink is None:
-            i = queue.popleft()
-            for j, capacity in room[i].items():
-                if capacity > tiny and j not in came:
-                    came[j] = i
-                    if leans[j] < 0 and left[j] > tiny:
-                        sink = j
-                        break
-                    queue.append(j)
-        if sink is None:
-            return [i in came for i in range(len(leans))]
-        path = [sink]
-        while came[path[-1]] >= 0:
-            path.append(came[path[-1]])
-        flow = min(left[sink], left[path[-1]], *(room[i][j] for j, i in zip(path, path[1:], strict=False)))
-        left[sink] -= flow
-        left[path[-1]] -= flow
-        for j, i in zip(path, path[1:], strict=False):
-            room[i][j] -= flow
-            room[j][i] += flow
+        distance, open_sink = _distances(leans, left, room)
+        if not open_sink:
+            return [d >= 0 for d in distance]
+        tried = [0] * len(leans)
+        for source, lean in enumerate(leans):
+            while lean > 0 and left[source] > TINY and (path := _path(source, leans, left, room, near, distance, tried)):
+                steps = list(zip(path, path[1:], strict=False))
+                flow = min(left[source], left[path[-1]], *(room[i][j] for i, j in steps))
+                left[source] -= flow
+                left[path[-1]] -= flow
+                for i, j in steps:
+                    room[i][j] -= flow
+                    room[j][i] += flow
+
+
+def _distances(leans: list[float], left: list[float], room: list[dict[int, float]]) -> tuple[list[int], bool]:
+    """Steps from the content terminal to every block, -1 if out of reach; whether boilerplate is in reach."""
+    queue = deque(i for i, x in enumerate(leans) if x > 0 and left[i] > TINY)
+    distance, open_sink = [-1] * len(leans), False
+    for i in queue:
+        distance[i] = 0
+    while queue:
+        i = queue.popleft()
+        open_sink = open_sink or (leans[i] < 0 and left[i] > TINY)
+        for j, capacity in room[i].items():
+            if capacity > TINY and distance[j] < 0:
+                distance[j] = distance[i] + 1
+                queue.append(j)
+    return distance, open_sink
+
+
+def _path(source: int, leans: list, left: list, room: list, near: list, distance: list, tried: list) -> list[int]:
+    """Blocks from ``source`` to one that boilerplate still takes flow from, each a step further; empty if none.
+
+    ``tried`` counts each block's neighbours that lead nowhere in this turn.
+    """
+    path = [source]
+    while path:
+        i = path[-1]
+        if leans[i] < 0 and left[i] > TINY:
+            return path
+        while tried[i] < len(near[i]):
+            j = near[i][tried[i]]
+            if distance[j] == distance[i] + 1 and room[i][j] > TINY:
+                path.append(j)
+                break
+            tried[i] += 1
+        else:
+            path.pop()
+            if path:
+                tried[path[-1]] += 1
+    return path
 
 
 def main_text(html: str | None) -> str:
