@@ -16,12 +16,12 @@ import argparse
 import inspect
 import sys
 
-from linewise.plans import attendance, dept, events, exports, numbers, readings, tokens
+from linewise.plans import attendance, dept, events, exports, names, numbers, readings, tokens
 from linewise.streaming import jobs as streams
 
 JOBS = {
     name: fn
-    for module in (attendance, dept, events, exports, numbers, readings, tokens)
+    for module in (attendance, dept, events, exports, names, numbers, readings, tokens)
     for name, fn in vars(module).items()
     if inspect.isfunction(fn)
     and fn.__module__ == module.__name__

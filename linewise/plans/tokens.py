@@ -15,7 +15,7 @@ common word from piling up in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linewise.functions.text import token_count, tokens
@@ -93,3 +93,29 @@ def token_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
 def file_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines and tokens per note file."""
     return file_token_counts_job(_lines(spark, base_dir, ["source_file", "value"]))
+
+
+KEYWORDS = 10
+
+
+def file_keywords_job(lines: DataFrame, keywords: int = KEYWORDS) -> DataFrame:
+    """source_file, rank, token, n, n_files and score: the tokens that set each file apart.
+
+    A token scores its occurrences in the file times the logarithm of how many
+    times fewer files hold it than there are.  Empty tokens are skipped.  Equal
+    scores go by token in code point order.
+    """
+    files = lines.agg(F.count_distinct("source_file")).first()[0]
+    found = flat_map_tokens(lines, "value", keep=("source_file",)).where("token != ''")
+    counts = count_per_key(found, ["source_file", "token"])
+    scored = counts.join(count_per_key(counts, ["token"], "n_files"), "token")
+    scored = scored.withColumn("score", F.col("n") * F.log(F.lit(float(files)) / F.col("n_files")))
+    # Rounded, since equal scores may differ in the last bits.
+    best = Window.partitionBy("source_file").orderBy(F.round("score", 9).desc(), "token")
+    ranked = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= keywords)
+    return ranked.select("source_file", "rank", "token", "n", "n_files", "score")
+
+
+def file_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten tokens that set each note file apart."""
+    return file_keywords_job(read_table(spark, base_dir, "text_lines", ["source_file", "value"]))

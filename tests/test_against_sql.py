@@ -58,6 +58,7 @@ CASES = [
     (tokens.total_token_count, "total_tokens"),
     (tokens.token_rows, "token_positions"),
     (tokens.token_frequencies, "token_occurrences"),
+    (tokens.file_keywords, "file_keywords"),
     (tokens.line_token_counts, "tokens_per_line"),
     (tokens.file_token_counts, "tokens_per_file"),
 ]

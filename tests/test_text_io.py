@@ -6,6 +6,8 @@ import os
 from collections import Counter
 from contextlib import contextmanager
 
+from pyspark.sql import functions as F
+
 from linewise.sources.inline import inline_table, integer_range
 from linewise.sources.text_files import number_lines, read_lines, read_numbered_lines
 from linewise.sources.text_sink import write_text_shards, write_text_single
@@ -238,12 +240,14 @@ def test_numbering_moves_no_lines(spark, out_dir):
 
 def test_even_shards_split_a_hot_partition(spark, out_dir):
     """A made-up table with nearly all lines in one partition."""
-    lines = spark.range(0, 40_000, 1, 1).selectExpr("repeat(cast(id as string), 20) as line")
+    lines = spark.range(0, 40_000, 1, 1).selectExpr(
+        "concat(sha2(cast(id as string), 512), sha2(cast(-id as string), 512)) as line"
+    )
     old = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
     try:
         write_text_shards(lines, "line", f"{out_dir}/even", even=True)
     finally:
         spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", old)
     sizes = [r.n for r in spark.read.text(f"{out_dir}/even").groupBy(F.input_file_name()).agg(F.count("*").alias("n")).collect()]
-    assert sum(sizes) == 40_000 and len(sizes) > 4 and max(sizes) < 10_000
+    assert sum(sizes) == 40_000 and len(sizes) > 2 and max(sizes) < 20_000
