@@ -2,8 +2,9 @@
 
 Every message names the one it answers.  Repeated self-joins, each spanning
 twice as many replies as the last, walk from the leaves to the root of each
-tree.  The branches of a tree are ranked by the mean score of their messages,
-and the chosen ones become one formatted conversation each.
+tree.  They first add up the scores on the way, one row per leaf, so that the
+branches of a tree can be ranked by the mean score of their messages.  Only the
+chosen branches are then written out, as one formatted conversation each.
 """
 
 from __future__ import annotations
@@ -52,6 +53,34 @@ def _jumps(nodes: DataFrame) -> list[DataFrame]:
     return steps
 
 
+def _ranked_leaves(leaves: DataFrame, steps: list[DataFrame], nodes: DataFrame, branches: int) -> DataFrame:
+    """The leaves of the best ``branches`` paths of each tree, with their rank.
+
+    Each leaf takes the widest jumps first and so lands on its root.  Leaves
+    below messages that answer each other in a circle have none and drop out.
+    """
+    found = leaves.selectExpr("tree_id", "node as leaf_id", "node as at", "0L as height", "double(0) as below")
+    for i, step in reversed(list(enumerate(steps))):
+        found = found.join(step.withColumnRenamed("node", "at"), ["tree_id", "at"], "left").selectExpr(
+            "tree_id",
+            "leaf_id",
+            "coalesce(up, at) as at",
+            f"height + if(up is null, 0L, {1 << i}L) as height",
+            "below + coalesce(total, 0) as below",
+        )
+    parents = nodes.select("tree_id", F.col("node").alias("parent"))
+    roots = nodes.join(parents, ["tree_id", "parent"], "left_anti")
+    mean = (F.col("below") + F.col("score")) / (F.col("height") + 1)
+    best = Window.partitionBy("tree_id").orderBy(F.desc("mean"), F.desc("height"), "leaf_id")
+    return (
+        found.join(roots.select("tree_id", F.col("node").alias("at"), "score"), ["tree_id", "at"])
+        .withColumn("mean", mean)
+        .withColumn("branch", F.row_number().over(best))
+        .where(F.col("branch") <= branches)
+        .select("tree_id", "leaf_id", "branch")
+    )
+
+
 def reply_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     """The messages on the best ``branches`` root-to-leaf paths of each tree.
 
@@ -72,26 +101,15 @@ def reply_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     leaves = nodes.join(
         nodes.select("tree_id", F.col("parent").alias("node")), ["tree_id", "node"], "left_anti"
     )
-    if steps and 1 << (len(steps) - 1) > nodes.count():
-        leaves = leaves.join(steps[-1], ["tree_id", "node"], "left_anti")
-    paths = leaves.selectExpr(
-        "tree_id", "node as leaf_id", "node as message_id", "0L as height", "double(0) as below"
-    )
+    chosen = _ranked_leaves(leaves, steps, nodes, branches)
+    reached = chosen.selectExpr("tree_id", "leaf_id", "branch", "leaf_id as message_id", "0L as height").checkpoint()
     for i, step in enumerate(steps):
-        higher = step.withColumnRenamed("node", "message_id")
-        moved = paths.join(higher, ["tree_id", "message_id"]).selectExpr(
-            "tree_id", "leaf_id", "up as message_id", f"height + {1 << i}L as height", "below + total as below"
+        higher = step.selectExpr("tree_id", "node as message_id", "up")
+        moved = reached.join(higher, ["tree_id", "message_id"]).selectExpr(
+            "tree_id", "leaf_id", "branch", "up as message_id", f"height + {1 << i}L as height"
         )
-        paths = paths.unionByName(moved).checkpoint()
-    scores = nodes.withColumnRenamed("node", "message_id").drop("parent")
-    leaf = (
-        paths.join(scores, ["tree_id", "message_id"])
-        .groupBy("tree_id", "leaf_id")
-        .agg(F.avg("score").alias("mean"), F.count("*").alias("length"))
-    )
-    best = Window.partitionBy("tree_id").orderBy(F.desc("mean"), F.desc("length"), "leaf_id")
-    chosen = leaf.withColumn("branch", F.row_number().over(best)).where(F.col("branch") <= branches)
-    return paths.join(chosen.select("tree_id", "leaf_id", "branch"), ["tree_id", "leaf_id"]).drop("below")
+        reached = reached.unionByName(moved).checkpoint()
+    return reached
 
 
 def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
