@@ -11,6 +11,7 @@ the edits.  Items too short for edits are looked up as they are, on whole words.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -31,6 +32,11 @@ EDIT_SHARE = 0.1
 SEGMENT, STEP = 60, 20
 #: Items with fewer letters are too short for edits and searched for as they are.
 MIN_LETTERS = 40
+#: Letters a benchmark item needs so that a document is dropped for holding it: a
+#: common word or number standing alone doesn't show that a text quotes the item.
+EVIDENCE_LETTERS = 20
+#: Segments aligned together, few enough for the processor's cache.
+ALIGNED = 1024
 #: Letters of benchmark items indexed, broadcast and searched for at a time.
 BLOCK_LETTERS = 2_500_000
 FILTER_BITS = 22
@@ -44,18 +50,18 @@ _BASE = 0x100000001B3
 
 @cache
 def _plain() -> np.ndarray:
-    """Which of the first 65,536 code points are kept: letters, digits and the mark 0."""
-    return np.array([chr(code).isalnum() or code == 0 for code in range(1 << 16)])
+    """Which code points are kept: letters, digits and the mark 0."""
+    return np.array([chr(code).isalnum() or code == 0 for code in range(sys.maxunicode + 1)])
 
 
 def letters_and_starts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Code points of the letters and digits of ``text`` in lower case, and which start a word.
 
-    Code points beyond 65,535 all count as letters.  Marks count as starts, and
+    Marks count as starts, and
     so does the end of the text, one place after the last letter.
     """
     codes = np.frombuffer((text or "").lower().encode("utf-32-le", "replace"), np.uint32)
-    kept = np.take(_plain(), codes, mode="clip")
+    kept = _plain()[codes]
     starts = np.ones(len(codes), bool)
     starts[1:] = ~kept[:-1] | (codes[:-1] == 0) | (codes[1:] == 0)
     return codes[kept], np.append(starts[kept], True)
@@ -89,7 +95,9 @@ class Index:
     """Segments of benchmark items, and where each of their q-grams stands."""
 
     item: np.ndarray
-    segments: list[np.ndarray]
+    #: One segment a row, filled up with marks.
+    segments: np.ndarray
+    size: np.ndarray
     edits: np.ndarray
     needed: np.ndarray
     hashes: np.ndarray
@@ -122,10 +130,14 @@ class Index:
         seen = np.zeros(1 << FILTER_BITS, bool)
         seen[hashes >> np.uint64(64 - FILTER_BITS)] = True
         size = np.array([len(s) for s in segments], int)
+        table = np.zeros((len(segments), SEGMENT), np.uint32)
+        for row, segment in zip(table, segments, strict=True):
+            row[: len(segment)] = segment
         edits = (size * EDIT_SHARE).astype(int)
         return cls(
             np.array(ids),
-            segments,
+            table,
+            size,
             edits,
             np.maximum(size + 1 - GRAM * (edits + 1), 1),
             hashes[order],
@@ -144,14 +156,19 @@ class Index:
         codes, starts = letters_and_starts(("\0" * GAP).join((t or "").replace("\0", "") for t in texts))
         ends = np.append(np.flatnonzero(codes == 0)[::GAP], len(codes))
         costs: list[dict[int, int]] = [{} for _ in texts]
-        for s, start in self._regions(codes):
-            edits = int(self.edits[s])
-            width = 2 * (edits + 1)
-            found = costs[np.searchsorted(ends, start - width // 2, "right")]
-            if found.get(s) != 0:
-                cost = align(self.segments[s], codes, start, width, edits)
-                if cost <= edits:
-                    found[s] = min(cost, found.get(s, cost))
+        segment, start = self._regions(codes)
+        text = np.searchsorted(ends, start - self.edits[segment] - 1, "right")
+        for size in np.unique(self.size[segment]):
+            same = np.flatnonzero(self.size[segment] == size)
+            edits = int(size * EDIT_SHARE)
+            for at in range(0, len(same), ALIGNED):
+                part = same[at : at + ALIGNED]
+                rows = self.segments[segment[part], :size]
+                cost = align(rows, codes, start[part], 2 * (edits + 1), edits)
+                near = cost <= edits
+                part = part[near]
+                for t, s, c in zip(text[part].tolist(), segment[part].tolist(), cost[near].tolist(), strict=True):
+                    costs[t][s] = min(c, costs[t].get(s, c))
         best: list[dict[int, int]] = [{} for _ in texts]
         for items, found in zip(best, costs, strict=True):
             for s, cost in found.items():
@@ -171,8 +188,8 @@ class Index:
                 for item in known.get(codes[i : i + size].tobytes(), ()):
                     yield item, i
 
-    def _regions(self, codes: np.ndarray) -> list[tuple[int, int]]:
-        """(segment, first diagonal) of the bands that share enough q-grams."""
+    def _regions(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Segment and first diagonal of the bands that share enough q-grams."""
         hashes = grams(codes)
         at = np.flatnonzero(self.seen[hashes >> np.uint64(64 - FILTER_BITS)])
         wanted = hashes[at]
@@ -189,44 +206,47 @@ class Index:
         )
         keys = keys[shared >= self.needed[keys // width]]
         segment, band = keys // width, keys % width
-        first = (band - 1) * (self.edits[segment] + 1) - SEGMENT
-        return list(zip(segment.tolist(), first.tolist(), strict=True))
+        return segment, (band - 1) * (self.edits[segment] + 1) - SEGMENT
 
 
-def align(segment: np.ndarray, codes: np.ndarray, start: int, width: int, most: int | None = None) -> int:
-    """Fewest edits that turn ``segment`` into a part of ``codes``.
+def align(
+    segments: np.ndarray, codes: np.ndarray, starts: np.ndarray | int, width: int, most: int | None = None
+) -> np.ndarray:
+    """Fewest edits that turn each of ``segments`` into a part of ``codes``.
 
-    Only the ``width`` diagonals from ``start`` on, and as many on either side
-    as edits could shift, are looked at; the part may begin and end anywhere there.
-    Once more than ``most`` edits are sure, the count so far is returned.
+    The segments, one a row, have the same length.  Only the ``width`` diagonals
+    from each one's start on, and as many on either side as edits could shift, are
+    looked at; the part may begin and end anywhere there.  All segments advance
+    together, one letter at a time.  Those sure to need more than ``most`` edits
+    are given up, with a count above ``most``.
     """
-    low, width = start - width // 2, 2 * width
-    within = codes[max(0, low) : max(0, low + len(segment) + width)].tobytes()
-    at = within.find(segment.tobytes())
-    if at >= 0 and at % codes.itemsize == 0:
-        return 0
-    far = len(segment) + 1
-    padded = np.full(len(segment) + width, 0xFFFFFFFF, np.uint32)
-    begin, end = max(0, low), min(len(codes), low + len(padded))
-    if end > begin:
-        padded[begin - low : end - low] = codes[begin:end]
-    slope = np.arange(width)
-    cost = np.zeros(width, np.int64)
-    for i, letter in enumerate(segment):
-        step = cost + (padded[i : i + width] != letter)
-        step[:-1] = np.minimum(step[:-1], cost[1:] + 1)
-        cost = np.minimum.accumulate(step - slope) + slope
-        if most is not None and i % 4 == 3 and cost.min() > most:
-            break
-    return int(min(cost.min(), far))
-
-
-def _blocks(items: DataFrame) -> Iterator[list[tuple[int, np.ndarray]]]:
-    """Items with letters, in blocks of bounded size."""
+    letters_of = np.atleast_2d(segments).T
+    size, width = len(letters_of), 2 * width
+    at = np.atleast_1d(starts) - width // 4 + np.arange(size + width)[:, None]
+    near = np.where((at >= 0) & (at < len(codes)), np.take(codes, at, mode="clip"), 0xFFFFFFFF)
+    found = np.full(at.shape[1], size + 1)
+    live = np.arange(at.shape[1])
+    slope = np.arange(width, dtype=np.int16)[:, None]
+    cost = np.zeros((width, len(live)), np.int16)
+    for i in range(size):
+        step = cost + (near[i : i + width] != letters_of[i])
+        np.minimum(step[:-1], cost[1:] + 1, out=step[:-1])
+        cost = np.minimum.accumulate(step - slope, axis=0) + slope
+        if most is not None and i % 8 == 7:
+            hopeful = cost.min(axis=0) <= most
+            if not hopeful.all():
+                live, cost = live[hopeful], cost[:, hopeful]
+                near, letters_of = near[:, hopeful], letters_of[:, hopeful]
+    found[live] = cost.min(axis=0)
+    return found
+
+
+def _blocks(items: DataFrame, least: int) -> Iterator[list[tuple[int, np.ndarray]]]:
+    """Items of ``least`` letters or more, in blocks of bounded size."""
     block, size = [], 0
     for row in items.where("item_id is not null and text is not null").toLocalIterator():
         codes = letters(row["text"])
-        if len(codes):
+        if len(codes) >= least:
             block.append((row["item_id"], codes))
             size += len(codes)
         if size >= BLOCK_LETTERS:
@@ -236,8 +256,11 @@ def _blocks(items: DataFrame) -> Iterator[list[tuple[int, np.ndarray]]]:
         yield block
 
 
-def _searches(items: DataFrame) -> list[Column]:
-    """For each block of items, a column of its matches in the column ``text``."""
+def _searches(items: DataFrame, least: int = 1) -> list[Column]:
+    """For each block of items, a column of its matches in the column ``text``.
+
+    Items with fewer than ``least`` letters are left out.
+    """
     context = items.sparkSession.sparkContext
 
     def search(index: Broadcast) -> Column:
@@ -258,7 +281,7 @@ def _searches(items: DataFrame) -> list[Column]:
 
         return found("text")
 
-    return [search(context.broadcast(Index.of(b))) for b in _blocks(items.select("item_id", "text"))]
+    return [search(context.broadcast(Index.of(b))) for b in _blocks(items.select("item_id", "text"), least)]
 
 
 def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -278,9 +301,15 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     return found
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that contain no benchmark item; all columns stay."""
-    for matches in _searches(items):
+def drop_contaminated(
+    docs: DataFrame, items: DataFrame, evidence_letters: int = EVIDENCE_LETTERS
+) -> DataFrame:
+    """The documents that contain no benchmark item; all columns stay.
+
+    Items with fewer than ``evidence_letters`` letters don't count; with 1, every
+    item does, even one that is a common word.  Null and empty texts stay.
+    """
+    for matches in _searches(items, max(1, evidence_letters)):
         marked = docs.select(F.struct("*").alias("doc"), "text").select("doc", matches.alias("found"))
         docs = marked.where(F.size("found") == 0).select("doc.*")
     return docs
