@@ -3,12 +3,15 @@
 A linear chain labels every line of a text good or bad, from what the line and
 its neighbours look like and from the label of the lines beside it.  The
 chance of being good, averaged over the lines by length, is the document's
-score.  Training lines take the quality label of their document.
+score.  Training lines take the quality label of their document.  Within a
+document that label never changes, so the chain learns how labels change from
+further chains, in which passages of good and bad documents take turns.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -21,6 +24,11 @@ from linewise.sources.tables import read_table
 #: Labelled documents used for training at most, the first by hash of doc_id.
 TRAINING_DOCUMENTS = 3000
 TRAINING_STEPS = 250
+#: Characters of the longest text used for training; longer ones are only scored.
+TRAINING_CHARS = 50_000
+#: Lines in the passages that take turns, and how many lines each side gives at most.
+PASSAGES = (1, 2, 4, 8)
+SPLICED_LINES = 30
 #: Bytes of text whose lines are measured and labelled together.
 BLOCK_BYTES = 1 << 21
 FEATURES = 11
@@ -109,15 +117,44 @@ class LineModel:
         return np.add.reduceat(good, first[:-1]) / np.add.reduceat(weight, first[:-1])
 
 
+def splice(good: str, bad: str, shift: int = 0) -> tuple[str, list[int]]:
+    """A text in which passages of ``good`` and ``bad`` take turns, and its line labels.
+
+    ``shift`` says which side begins and how long the first passage is.
+    """
+    sides = [iter(text.split("\n")[:SPLICED_LINES]) for text in (bad, good)]
+    lines, labels, turn = [], [], shift
+    done = [False, False]
+    while not all(done):
+        side, n = turn % 2, PASSAGES[turn // 2 % len(PASSAGES)]
+        passage = list(islice(sides[side], n))
+        done[side] = len(passage) < n
+        lines += passage
+        labels += [side] * len(passage)
+        turn += 1
+    return "\n".join(lines), labels
+
+
 def fit_lines(texts: list[str], labels: list[int], steps: int = TRAINING_STEPS) -> LineModel:
-    """Maximise the chains' likelihood by gradient ascent with momentum (Adam)."""
+    """Maximise the chains' likelihood by gradient ascent with momentum (Adam).
+
+    Learns from the labelled texts and, where both labels occur, from as many
+    spliced ones.
+    """
     if not texts:
         return LineModel(np.zeros(3 * FEATURES + 1), 0.0)
+    sides = [[t for t, label in zip(texts, labels, strict=True) if label == side] for side in (0, 1)]
+    line_labels = [[label] * (text.count("\n") + 1) for text, label in zip(texts, labels, strict=True)]
+    if all(sides):
+        spliced = [splice(sides[1][i % len(sides[1])], sides[0][i % len(sides[0])], i) for i in range(len(texts))]
+        texts = texts + [text for text, _ in spliced]
+        line_labels += [marks for _, marks in spliced]
     features, _, first = line_features(texts)
     size = np.diff(first)
-    target = np.repeat(np.asarray(labels, float), size)
-    weight = np.repeat(1 / size, size)  # documents count alike, however many lines they have
+    target = np.concatenate(line_labels).astype(float)
+    weight = np.repeat(1 / size, size)  # texts count alike, however many lines they have
     inner = np.setdiff1d(np.arange(len(target)), first[:-1])
+    same = target[inner] == target[inner - 1]
     params = np.zeros(features.shape[1] + 1)
     mean, square = np.zeros_like(params), np.zeros_like(params)
     for step in range(1, steps + 1):
@@ -126,13 +163,13 @@ def fit_lines(texts: list[str], labels: list[int], steps: int = TRAINING_STEPS)
         missed = weight * (target - 1 / (1 + np.exp(-odds)))
         left, right = (odds - backward)[inner - 1], (odds - forward)[inner]
         alike = params[-1] + np.logaddexp(0, left + right) - np.logaddexp(left, right)
-        pulled = weight[inner] / (1 + np.exp(alike))  # neighbours always share a label here
+        pulled = weight[inner] * (same - 1 / (1 + np.exp(-alike)))
         gradient = np.append(features.T @ missed, pulled.sum()) / len(texts) - 1e-4 * params
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.999 * square + 0.001 * gradient**2
         rate = 0.1 * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
         params += rate * mean / (np.sqrt(square) + 1e-8)
-        params[-1] = np.clip(params[-1], 0, 3)
+        params[-1] = max(params[-1], 0)
     return LineModel(params[:-1], float(params[-1]))
 
 
@@ -146,7 +183,8 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) ->
 
     ``labels`` has doc_id and quality (0 or 1); rows with a null in either are
     left out.  With more than ``most`` labelled documents, those first by the
-    hash of their id are used.  Without any, every score is one half.
+    hash of their id are used.  Texts of more than ``TRAINING_CHARS`` characters
+    are not learnt from.  Without any labelled text, every score is one half.
     """
     known = labels.where(F.col("quality").isin(0, 1) & ~held_out(F.col("doc_id")))
     chosen = known.select(F.col("doc_id").alias("_id"), "quality")
@@ -155,6 +193,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) ->
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
         .select("doc_id", "quality", F.coalesce("text", F.lit("")).alias("text"))
+        .where(F.length("text") <= TRAINING_CHARS)
         .toPandas()
         .sort_values(["doc_id", "quality", "text"])
     )
