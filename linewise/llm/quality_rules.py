@@ -4,9 +4,11 @@ Every text is counted once: its words, repeated lines and word windows, and
 histograms of character classes, of common words, and of common against all other
 words.  The references are the typical histograms of each language's documents:
 the median share of every character class and of all common words, which odd
-documents hardly move, and the mean share of every common word.  A text is kept if it passes
-the base rules and its histograms lie close to the reference of its language,
-measured by Jensen-Shannon distance.
+documents hardly move, and the mean share of every common word.  The character
+classes of a rare language lean on those of the whole table, so that its few
+documents aren't measured by themselves.  A text is kept if it passes the base
+rules and its histograms lie close to the reference of its language, measured
+by Jensen-Shannon distance.
 """
 
 from __future__ import annotations
@@ -36,6 +38,8 @@ MAX_WORD_DISTANCE = 0.75
 MAX_SHARE_DISTANCE = 0.2
 #: Common words a text needs before their spread says anything about it.
 MIN_COMMON_WORDS = 20
+#: Documents of a language that weigh as much in its reference as the whole table does.
+EQUAL_WEIGHT_DOCUMENTS = 20
 
 #: Byte classes: 0 lower case, 1 upper case, 2 digits, 3 white space, 4 sentence
 #: punctuation, 5 other ASCII, 6 and 7 first and later bytes of other characters.
@@ -123,6 +127,27 @@ def jensen_shannon(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(total / 2, F.lit(0.0)))
 
 
+def _typical_classes() -> Column:
+    return F.array(*(F.percentile_approx(F.get("classes", F.lit(i)), 0.5) for i in range(N_CLASSES)))
+
+
+def _lean(own: Column, whole: Column, n: Column) -> Column:
+    """The classes of a language of ``n`` documents, drawn towards those of the whole table.
+
+    The fewer documents, the stronger the pull.  Letters count together in the
+    whole table's shares and divide between plain and other ones as in the
+    language itself, since that depends on its script alone.
+    """
+    plain, other = F.get(own, F.lit(0)), F.get(own, F.lit(N_CLASSES - 1))
+    letters = F.get(whole, F.lit(0)) + F.get(whole, F.lit(N_CLASSES - 1))
+    part = F.when(plain + other > 0, plain / (plain + other)).otherwise(1.0)
+    adapted = F.array(
+        letters * part, *(F.get(whole, F.lit(i)) for i in range(1, N_CLASSES - 1)), letters * (1 - part)
+    )
+    weight = n / (n + EQUAL_WEIGHT_DOCUMENTS)
+    return F.zip_with(own, adapted, lambda a, b: weight * a + (1 - weight) * b)
+
+
 def score_documents(docs: DataFrame) -> DataFrame:
     """Judge every document of ``docs`` (doc_id, text, lang).
 
@@ -146,9 +171,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
     )
     sized = measured.where(F.col("n_words") >= MIN_WORDS)
     reference = sized.groupBy(F.col("lang").alias("_lang")).agg(
-        F.array(
-            *(F.percentile_approx(F.get("classes", F.lit(i)), 0.5) for i in range(N_CLASSES))
-        ).alias("_classes"),
+        F.count("*").alias("_n"),
+        _typical_classes().alias("_own_classes"),
         F.array(
             *(
                 F.avg(F.when(F.col("n_common") > 0, F.get("common", F.lit(i))))
@@ -157,6 +181,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
         ).alias("_common"),
         F.percentile_approx("common_share", 0.5).alias("_common_share"),
     )
+    whole = F.array(*(F.lit(share).cast("double") for share in sized.agg(_typical_classes()).first()[0]))
+    reference = reference.withColumn("_classes", _lean(F.col("_own_classes"), whole, F.col("_n")))
     base_failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     )
