@@ -16,6 +16,10 @@ way leaves an attempt no marker names, which readers never see, and a batch
 already in the ledger is skipped, so merging it twice changes nothing.
 Nothing is overwritten or deleted.
 
+Every merge rewrites the table, so batches that have piled up are merged together
+(:meth:`CountTable.merge_backlog`): one version takes them all in, and a list
+stored beside it records each of them as merged.
+
 The merge is an upsert written as one aggregation: the current rows and the
 batch counts (one row per name and arrival time) are unioned and summed per
 name.  Names only in the batch are inserted, names in both get the counts
@@ -28,7 +32,7 @@ from __future__ import annotations
 import time
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.functions.text import field_at
@@ -36,6 +40,9 @@ from linewise.plans.dept import ACCOUNTS, QUARANTINE_COLUMNS, QUARANTINE_SCHEMA,
 from linewise.sources.attempts import ATTEMPT, new_attempt_id, write_attempt
 
 TABLE_SCHEMA = "name string, n bigint, last_loaded_at timestamp_ntz"
+#: Stands in a marker for the batches that a backlog's stored list names.
+BACKLOG = "*"
+BATCH_IDS_SCHEMA = "batch string"
 ROUTED_SCHEMA = f"_kind string, name string, loaded_at timestamp_ntz, {QUARANTINE_SCHEMA}, n bigint"
 
 
@@ -49,7 +56,8 @@ class CountTable:
     """Stored per-name counts with a ledger of merged batches.
 
     Markers never change, so each one is read once per ``CountTable``;
-    checking and recording a batch costs no Spark job.
+    checking and recording a batch costs no Spark job until a backlog has been
+    merged, whose list is looked up with Spark.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -63,7 +71,7 @@ class CountTable:
         return hpath, hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
     def ledger(self) -> list[tuple[int, str, str]]:
-        """(version, attempt, batch) of every merged batch, oldest first."""
+        """(version, attempt, batch) of every merge, oldest first; ``BACKLOG`` for many batches."""
         while True:
             version = len(self._entries)
             marker, fs = self._fs(f"{self.path}/ledger/{version:012d}")
@@ -89,7 +97,7 @@ class CountTable:
             if fs.exists(marker):
                 return False
             raise
-        stream.write(bytearray(f"{attempt}.{_safe(batch)}\n".encode()))
+        stream.write(bytearray(f"{attempt}.{batch}\n".encode()))
         stream.close()
         return True
 
@@ -100,7 +108,26 @@ class CountTable:
 
     def merged(self, batch: str) -> bool:
         """Whether ``batch`` is already in the ledger."""
-        return any(b == _safe(batch) for _, _, b in self.ledger())
+        if any(b == _safe(batch) for _, _, b in self.ledger()):
+            return True
+        lists = self._backlogs("ids")
+        return bool(lists) and not self._listed(lists).where(F.col("batch") == batch).isEmpty()
+
+    def _backlogs(self, part: str) -> list[str]:
+        """Folders with one ``part`` (``ids`` or ``routed``) of every merged backlog."""
+        return [f"{self.path}/backlogs/{part}/{ATTEMPT}{a}" for _, a, batch in self.ledger() if batch == BACKLOG]
+
+    def _listed(self, lists: list[str]) -> DataFrame:
+        return self.spark.read.schema(BATCH_IDS_SCHEMA).parquet(*lists)
+
+    def merged_batches(self) -> DataFrame:
+        """The id of every merged batch, as ``batch``."""
+        single = [(bytes.fromhex(b).decode(),) for _, _, b in self.ledger() if b != BACKLOG]
+        lists = self._backlogs("ids")
+        if lists and not single:
+            return self._listed(lists)
+        ids = self.spark.createDataFrame(single, BATCH_IDS_SCHEMA)
+        return ids.unionByName(self._listed(lists)) if lists else ids
 
     def read(self) -> DataFrame:
         """The current counts: name, n, last_loaded_at."""
@@ -118,28 +145,52 @@ class CountTable:
             return False
         attempt = new_attempt_id()
         path = write_attempt(routed_batch(lines, department), f"{self.path}/batches/batch={_safe(batch)}", attempt)
-        stored = self.spark.read.schema(ROUTED_SCHEMA).parquet(path).where(F.col("_kind") == "count")
-        counts = stored.select("name", "n", F.col("loaded_at").alias("last_loaded_at"))
         while not self.merged(batch):
-            new_version = len(self.ledger())
-            merged = (
-                self.read()
-                .unionByName(counts)
-                .groupBy("name")
-                .agg(
-                    F.sum("n").cast("bigint").alias("n"),
-                    F.max("last_loaded_at").alias("last_loaded_at"),
-                )
-            )
-            write_attempt(merged, f"{self.path}/versions/v={new_version}", attempt)
-            if self._claim(new_version, attempt, batch):
+            if self._add(path, attempt, len(self.ledger()), _safe(batch)):
                 return True
         return False
 
+    def merge_backlog(self, lines: DataFrame, batch: Column, department: str = ACCOUNTS) -> bool:
+        """Merge all batches in ``lines`` that were not merged before; False when there are none.
+
+        ``batch`` gives the id of each line's batch; lines without one belong to
+        no batch and are left out.  The lines are counted in one pass, so the
+        work depends on their number and not on that of the batches.
+        """
+        landed = lines.withColumn("batch", batch.cast("string")).where("batch is not null")
+        while True:
+            version, attempt = len(self.ledger()), new_attempt_id()
+            ids = landed.select("batch").distinct().join(self.merged_batches(), "batch", "left_anti")
+            ids = self._listed([write_attempt(ids, f"{self.path}/backlogs/ids", attempt)])
+            if ids.isEmpty():
+                return False
+            routed = routed_batch(landed.join(ids, "batch", "left_semi"), department)
+            path = write_attempt(routed, f"{self.path}/backlogs/routed", attempt)
+            if self._add(path, attempt, version, BACKLOG):
+                return True
+
+    def _add(self, routed: str, attempt: str, version: int, batch: str) -> bool:
+        """Write ``version`` from the one before and the counts in ``routed``; False if it is taken."""
+        stored = self.spark.read.schema(ROUTED_SCHEMA).parquet(routed).where(F.col("_kind") == "count")
+        counts = stored.select("name", "n", F.col("loaded_at").alias("last_loaded_at"))
+        merged = (
+            self.read()
+            .unionByName(counts)
+            .groupBy("name")
+            .agg(
+                F.sum("n").cast("bigint").alias("n"),
+                F.max("last_loaded_at").alias("last_loaded_at"),
+            )
+        )
+        write_attempt(merged, f"{self.path}/versions/v={version}", attempt)
+        return self._claim(version, attempt, batch)
+
     def quarantine(self) -> DataFrame:
         """Short lines of every merged batch, from the attempts the ledger names."""
-        paths = [
-            f"{self.path}/batches/batch={batch}/{ATTEMPT}{attempt}" for _, attempt, batch in self.ledger()
+        paths = self._backlogs("routed") + [
+            f"{self.path}/batches/batch={batch}/{ATTEMPT}{attempt}"
+            for _, attempt, batch in self.ledger()
+            if batch != BACKLOG
         ]
         if not paths:
             return self.spark.createDataFrame([], QUARANTINE_SCHEMA)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from linewise.plans.merge import CountTable
 
 SCHEMA = "line_id bigint, source_file string, line_no bigint, loaded_at timestamp_ntz, value string"
@@ -69,3 +71,36 @@ def test_a_merge_that_finds_its_version_taken_starts_again(spark, out_dir, monke
     monkeypatch.setattr(first, "_claim", late)
     assert first.merge(batch_frame(spark, 0, BATCHES[0]), "b0")
     assert {r.name: r.n for r in first.read().collect()} == {"Ada": 2, "Bo": 1, "Cy": 1, " Ada": 1}
+
+
+def test_a_backlog_is_merged_in_one_version_and_each_batch_once(spark, out_dir):
+    table = CountTable(spark, f"{out_dir}/counts")
+    batch = F.date_format("loaded_at", "'b'd")
+    first, second = (batch_frame(spark, k, BATCHES[k]) for k in (0, 1))
+    third = batch_frame(spark, 2, ["7,Bo,x,HR"])  # nothing to count, but merged all the same
+    assert table.merge(first, "b1")
+    assert table.merge_backlog(first.union(second).union(third), batch)
+    assert table.current_version() == 1
+    for again in ("b1", "b2", "b3"):
+        assert not table.merge(second, again)
+    assert not table.merge_backlog(first.union(third), batch)
+    got = {r.name: (r.n, r.last_loaded_at.day) for r in table.read().collect()}
+    assert got == {"Ada": (2, 2), "Bo": (1, 1), "Cy": (1, 2), " Ada": (1, 2)}
+    assert sorted(r.value for r in table.quarantine().collect()) == ["", "a,b"]
+    assert table.merge(batch_frame(spark, 3, BATCHES[0]), "b4")
+    assert {r.name: r.n for r in table.read().collect()} == {"Ada": 3, "Bo": 2, "Cy": 1, " Ada": 1}
+
+
+def test_a_backlog_that_finds_its_version_taken_leaves_out_what_was_merged(spark, out_dir, monkeypatch):
+    first, second = (CountTable(spark, f"{out_dir}/counts") for _ in range(2))
+    claim = first._claim
+
+    def late(*args):
+        monkeypatch.setattr(first, "_claim", claim)
+        assert second.merge(batch_frame(spark, 1, BATCHES[1]), "b2")
+        return claim(*args)
+
+    monkeypatch.setattr(first, "_claim", late)
+    both = batch_frame(spark, 0, BATCHES[0]).union(batch_frame(spark, 1, BATCHES[1]))
+    assert first.merge_backlog(both, F.date_format("loaded_at", "'b'd"))
+    assert {r.name: r.n for r in first.read().collect()} == {"Ada": 2, "Bo": 1, "Cy": 1, " Ada": 1}
