@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,13 +46,19 @@ def attendance_rows_job(lines: DataFrame) -> DataFrame:
     readable = F.col("_day").isNotNull()
     fields = [F.when(readable, field(i)).alias(k) for i, k in enumerate(ATTENDANCE_KEYS[:4])]
     tagged = parsed.select(
-        F.when(readable, "attendance").otherwise("short").alias("_kind"),
         *fields,
         F.col("_day").alias("day"),
-        *[F.when(~readable, F.col(c)).alias(c) for c in QUARANTINE_COLUMNS],
+        F.when(~readable, F.struct(*QUARANTINE_COLUMNS)).alias("_line"),
         "loaded_at",
     )
-    return tagged.groupBy("_kind", *ATTENDANCE_KEYS, *QUARANTINE_COLUMNS).agg(F.min("loaded_at").alias("first_loaded_at"))
+    # Nearly every row is a group of its own, so the keys stay narrow: one null stands for all columns of a line.
+    rows = tagged.groupBy(*ATTENDANCE_KEYS, "_line").agg(F.min("loaded_at").alias("first_loaded_at"))
+    return rows.select(
+        F.when(F.col("_line").isNull(), "attendance").otherwise("short").alias("_kind"),
+        *ATTENDANCE_KEYS,
+        *[F.col(f"_line.{c}").alias(c) for c in QUARANTINE_COLUMNS],
+        "first_loaded_at",
+    )
 
 
 def attendance_runs_job(lines: DataFrame) -> DataFrame:
@@ -117,6 +124,22 @@ def holiday_attendance_job(lines: DataFrame) -> DataFrame:
     return days.join(F.broadcast(holidays(lines.sparkSession)), "day").select("employee", "day", "holiday").distinct()
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession, folders: int) -> Iterator[None]:
+    """Let tasks write to up to ``folders`` partition folders at once.
+
+    Otherwise each task first sorts its rows by folder, which takes as much
+    memory again as its aggregation.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, folders)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def dept_attendance_load(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The typed attendance table; unreadable lines are stored beside it for review.
 
@@ -124,7 +147,8 @@ def dept_attendance_load(spark: SparkSession, base_dir: str, out_dir: str | None
     """
     out = out_dir or fresh_dir(spark, "dept_attendance_load")
     rows = attendance_rows_job(read_table(spark, base_dir, "dept_lines"))
-    rows.write.partitionBy("_kind").mode("errorifexists").parquet(f"{out}/routed")
+    with unsorted_writes(spark, 2):
+        rows.write.partitionBy("_kind").mode("errorifexists").parquet(f"{out}/routed")
     return read_routed(spark, out, "attendance", rows.schema).select(*ATTENDANCE_KEYS, "first_loaded_at")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections import Counter
 
 import pytest
@@ -114,3 +115,18 @@ def test_row_generator_per_key(spark):
     assert sorted(map(tuple, found)) == [(1, 50), (2, 50)]
     empty = udtf_per_key(df.where("i < 0"), steps, "k int, n int", ["x"], ["i"])
     assert empty.count() == 0
+
+
+def test_attendance_rows_are_grouped_by_narrow_keys(spark):
+    lines = line_table(spark, [])
+    plan = attendance.attendance_rows_job(lines)._jdf.queryExecution().optimizedPlan().toString()
+    keys = re.search(r"Aggregate \[([^\]]*)\]", plan)[1].split(", ")
+    assert len(keys) == len(attendance.ATTENDANCE_KEYS) + 1
+
+
+def test_unsorted_writes_puts_the_setting_back(spark):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    with attendance.unsorted_writes(spark, 2):
+        assert spark.conf.get(setting) == "2"
+    assert spark.conf.get(setting) == before
