@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 
@@ -41,3 +42,16 @@ def test_splicing_keeps_every_line_and_its_label():
         lines = mixed.split("\n")
         assert [x for x in lines if x[0] == "g"] == good and [x for x in lines if x[0] == "b"] == bad
         assert labels == [int(x[0] == "g") for x in lines]
+
+
+def test_training_measures_texts_in_blocks(monkeypatch):
+    texts = [f"{word} " * 4000 for word in ("good", "poor") * 25]
+    monkeypatch.setattr(quality_model, "BLOCK_BYTES", 1 << 16)
+    tracemalloc.start()
+    model = quality_model.fit_lines(texts, [1, 0] * 25, steps=2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 10 * sum(map(len, texts))
+    monkeypatch.setattr(quality_model, "BLOCK_BYTES", 1 << 30)
+    whole = quality_model.fit_lines(texts, [1, 0] * 25, steps=2)
+    assert model.pull == whole.pull and (model.weights == whole.weights).all()
