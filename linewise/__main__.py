@@ -72,7 +72,8 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"linewise-{args.job}").getOrCreate()
     if args.command == "stream":
         start, result_of = STREAMS[args.job]
-        streams.run_to_end(start(spark, args.landing, args.state_dir))
+        with streams.grouped_listing(spark):
+            streams.run_to_end(start(spark, args.landing, args.state_dir))
         if args.show:
             result_of(spark, args.state_dir).show(args.show, truncate=False)
         return 0

@@ -133,6 +133,22 @@ def test_line_export_and_file_ingest_streams(spark, out_dir):
     assert got == want
 
 
+def test_files_of_a_batch_are_looked_up_together(spark, out_dir):
+    lines = spark.createDataFrame([(f"line {i}",) for i in range(40)], "value string")
+    lines.repartitionByRange(40, "value").write.text(f"{out_dir}/files")
+    before = spark.conf.get(streams.LISTING_TASKS)
+    with streams.grouped_listing(spark, 4):
+        query = streams.start_file_ingest(spark, f"{out_dir}/files", f"{out_dir}/state")
+        streams.run_to_end(query)
+    assert spark.conf.get(streams.LISTING_TASKS) == before
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    n_tasks = [info.numTasks for info in map(tracker.getStageInfo, stages) if info]
+    assert n_tasks and max(n_tasks) < 40
+    got = Counter(r.value for r in streams.file_ingest_result(spark, f"{out_dir}/state").collect())
+    assert got == Counter(f"line {i}" for i in range(40))
+
+
 def test_replayed_batch_counts_once(spark, out_dir):
     table = AdditiveTable(f"{out_dir}/t", ["k"], ["n"], "k string, n bigint")
     part = spark.createDataFrame([("a", 2), ("b", 1)], "k string, n bigint")
