@@ -209,6 +209,26 @@ def test_numbering_survives_a_change_of_cores(spark, out_dir):
     assert got == {i + 1: f"l{i}" for i in range(20_000)}
 
 
+def test_small_files_are_read_by_few_tasks(spark, out_dir, monkeypatch):
+    from linewise.sources import text_files
+
+    write_files(f"{out_dir}/in", {f"f{i}.txt": b"a\nb\n" for i in range(200)})
+    parts, stored = [], text_files._stored
+
+    def counted(df, path):
+        parts.append(df.rdd.getNumPartitions())
+        return stored(df, path)
+
+    monkeypatch.setattr(text_files, "_stored", counted)
+    spark.conf.unset("spark.sql.files.openCostInBytes")  # other tests may have set it
+    got = read_numbered_lines(spark, f"{out_dir}/in").collect()
+    assert parts[0] <= spark.sparkContext.defaultParallelism + 1
+    assert sorted((r.source_file, r.line_no, r.value) for r in got) == sorted(
+        (f"f{i}.txt", n, v) for i in range(200) for n, v in ((1, "a"), (2, "b"))
+    )
+    assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
 def test_collections_are_exported_in_shards(spark, out_dir):
     from linewise.plans.exports import export_collections_sharded
 
